@@ -102,3 +102,39 @@ def copy_table(df: DataFrame, target: str) -> str:
         raise FileExistsError(target)
     commit_segment(df, target, "base")
     return target
+
+
+def commit_per_key(rows: DataFrame, ledger: DataFrame, table: str, key: str = "batch_id",
+                   max_records_per_file: int | None = None) -> list[int]:
+    """Append ``rows`` to ``table`` as one segment per ``key`` value, committed in
+    ascending key order, each all or nothing.
+
+    One distributed write stages every group (``partitionBy(key)``); each group's
+    ledger row is moved into its staged folder, and the folder is then renamed
+    into the table, so data and ledger of a group appear together. Groups whose
+    segment already exists are left alone. Returns the committed key values.
+    ``rows`` must not contain ``key`` among the table columns it writes.
+    """
+    spark = rows.sparkSession
+    table = table.rstrip("/")
+    stage = f"{table}/_staging-{key}-{_stage_id()}"
+    writer = rows.write.mode("errorifexists").partitionBy(key)
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
+    writer.parquet(f"{stage}/data")
+    ledger.withColumn(f"ledger_{key}", ledger[key]).write.mode("errorifexists") \
+        .partitionBy(key).parquet(f"{stage}/ledger")
+    prefix = f"{key}="
+    values = sorted(int(n[len(prefix):]) for n in files.list_names(spark, f"{stage}/data")
+                    if n.startswith(prefix))
+    committed = []
+    for value in values:
+        final = f"{table}/seg-{key}-{value}"
+        if files.exists(spark, final):
+            continue
+        group = f"{stage}/data/{prefix}{value}"
+        files.rename(spark, f"{stage}/ledger/{prefix}{value}", f"{group}/{LEDGER}")
+        files.rename(spark, group, final)
+        committed.append(value)
+    files.delete_own(spark, stage)
+    return committed
