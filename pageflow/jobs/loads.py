@@ -305,3 +305,8 @@ def jdbc_batch_append(spark: SparkSession, root: str, url: str | None = None,
 JDBC_BATCH_APPEND_SQL = """
 SELECT DISTINCT id, user_id, page_id, country, device_id, created_at, duration_ms FROM pageview_fact
 """
+
+# Verdict per batch as the streaming ingest records it.
+STREAM_INGEST_VERDICTS_SQL = f"""
+SELECT batch_id, row_count, accepted AS committed FROM ({VALIDATE_PAGEVIEW_BATCHES_SQL})
+"""

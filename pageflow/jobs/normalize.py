@@ -170,3 +170,9 @@ SELECT f.id, f.user_id, p.url_text AS url, f.country, d.name AS device,
 FROM (SELECT DISTINCT * FROM pageview_fact) f JOIN page_dim p ON p.id = f.page_id
 LEFT JOIN device_lookup d ON d.id = f.device_id
 """
+
+# Outcome per raw id as the streaming conversion records it (one micro-batch).
+STREAM_NORMALIZE_OUTCOME_SQL = f"""
+SELECT id, page_id, country, device_id, created_at, len(reasons) = 0 AS accepted
+FROM ({NORMALIZE_PAGEVIEWS_SQL})
+"""

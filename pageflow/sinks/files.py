@@ -76,3 +76,8 @@ def data_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     """Visible data files directly inside a folder."""
     return [f"{path.rstrip('/')}/{n}" for n in list_names(spark, path)
             if not n.startswith(("_", ".")) and n.endswith(suffix)]
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    return exists(spark, path) and bool(
+        _fs(spark, path).getFileStatus(_path(spark, path)).isDirectory())
