@@ -25,16 +25,26 @@ def parse_datetime(text: Column | str) -> Column:
     names an impossible date or time (31 September, hour 24, second 60) gives
     NULL instead of failing. A date alone means midnight. The result does not
     depend on the session time zone.
+
+    Once the pattern has checked the shape, the fields are cut out with
+    ``substring_index``, which needs no pattern and builds no array: Catalyst
+    copies this expression into every predicate that uses the parsed time, so
+    it has to be cheap.
     """
     c = _col(text)
-    parts = F.split(c, "[- :]")
+    date, clock = F.substring_index(c, " ", 1), F.substring_index(c, " ", -1)
+    has_clock = F.instr(c, " ") > 0
+
+    def nth(part: Column, sep: str, i: int) -> Column:
+        return F.substring_index(F.substring_index(part, sep, i), sep, -1).try_cast("int")
 
-    def field(i: int) -> Column:
-        return F.coalesce(F.get(parts, i).cast("int"), F.lit(0))
+    def clock_field(i: int) -> Column:
+        return F.when(has_clock, nth(clock, ":", i)).otherwise(F.lit(0))
 
-    hour, minute, second = field(3), field(4), field(5)
+    hour, minute, second = clock_field(1), clock_field(2), clock_field(3)
     real_clock = (hour < 24) & (minute < 60) & (second < 60)
-    stamp = F.try_make_timestamp_ntz(field(0), field(1), field(2), hour, minute, second)
+    stamp = F.try_make_timestamp_ntz(nth(date, "-", 1), nth(date, "-", 2), nth(date, "-", 3),
+                                     hour, minute, second)
     return F.when(c.rlike(TEXT_TIME_PATTERN) & real_clock, stamp)
 
 

@@ -41,9 +41,13 @@ def broken_rules(rules: list[tuple[str, Column]]) -> Column:
 
 
 def domain_violations(df: DataFrame, key: str, rules: list[tuple[str, Column]]) -> DataFrame:
-    """One row per (key, broken rule). Only violating rows are shuffled, to
-    collapse copies of the same row."""
-    return (df.select(key, F.explode(broken_rules(rules)).alias("rule"))
+    """One row per (key, broken rule). Rows breaking nothing are dropped before
+    any rule list is built, and only violating rows are shuffled, to collapse
+    copies of the same row."""
+    broken = F.lit(False)
+    for _, cond in rules:
+        broken = broken | cond
+    return (df.where(broken).select(key, F.explode(broken_rules(rules)).alias("rule"))
             .distinct())
 
 

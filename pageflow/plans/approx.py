@@ -1,10 +1,13 @@
 """Approximate distinct counts and quantiles.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``): each task keeps
-one fixed-size sketch per group and only sketches are shuffled, so a page
-with a third of all views costs the same as any other. With a relative
-standard deviation of 1%, an error above 5% is a five-sigma event. Quantiles
-use ``percentile_approx``, whose rank error is at most n / accuracy.
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``, Apache
+DataSketches): each task keeps one bounded sketch per group and only sketches
+are shuffled, so a page with a third of all views costs the same as any
+other. Small groups stay in the sketch's exact list and set modes. With
+2^14 buckets the relative standard error is about 0.8%, so an error above 5%
+is a six-sigma event. Sketches can also be stored and merged later with
+``hll_union_agg``. Quantiles use ``percentile_approx``, whose rank error is at
+most n / accuracy.
 """
 
 from __future__ import annotations
@@ -19,13 +22,15 @@ from pageflow.operators.ranking import top_k
 from pageflow.plans.pageviews import DEFAULT_COUNTRY, DEFAULT_RANGE, TimeBound, in_time_range
 from pageflow.schemas import UINT32_MAX
 
-DISTINCT_RSD = 0.01
+SKETCH_LG_K = 14
 QUANTILE_ACCURACY = 10000
 QUANTILES = [0.5, 0.9, 0.99]
 
 
-def approx_distinct(col: str, nulls_as_one: bool, rsd: float = DISTINCT_RSD) -> Column:
-    estimate = F.approx_count_distinct(col, rsd).cast("double")
+def approx_distinct(col: str, nulls_as_one: bool, lg_k: int = SKETCH_LG_K) -> Column:
+    """Estimated distinct non-NULL values (plus one when ``nulls_as_one`` and the
+    group has a NULL); 0 for a group of NULLs only."""
+    estimate = F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("double")
     if nulls_as_one:
         estimate = estimate + F.max(F.col(col).isNull().cast("double"))
     return estimate

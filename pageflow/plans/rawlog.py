@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageflow.functions import parse_datetime, timestamp_literal, url_hash
+from pageflow.functions import equals_ignore_case, parse_datetime, timestamp_literal, url_hash
 from pageflow.operators.counting import count_distinct_values
 from pageflow.operators.dedupe import distinct_by
 from pageflow.operators.ranking import top_k
@@ -49,8 +49,8 @@ def unique_users_by_url(raw: DataFrame) -> DataFrame:
 
 
 def _country_time_views(raw: DataFrame, country: str, lo: TimeBound, hi: TimeBound) -> DataFrame:
-    return (with_event_time(raw)
-            .where((F.lower("country") == F.lit(country.lower())) & _in_range("event_time", lo, hi)))
+    return (with_event_time(raw.where(equals_ignore_case("country", country)))
+            .where(_in_range("event_time", lo, hi)))
 
 
 def top_pages_raw(raw: DataFrame, country: str = DEFAULT_COUNTRY, lo: TimeBound = RAW_RANGE[0],
