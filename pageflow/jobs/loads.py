@@ -66,7 +66,7 @@ def validate_pageview_batches(spark: SparkSession, root: str,
     wh = warehouse_for(spark, "validate-pageview-batches", warehouse)
     checked = loads.checked_rows(_batches(spark, root), read_table(spark, root, "page_dim"))
     checked = checked.checkpoint(eager=True)
-    verdicts = loads.batch_verdicts(checked).checkpoint(eager=True)
+    verdicts = loads.batch_verdicts(checked)
     commit_segment(loads.quarantine_rows(checked, verdicts),
                    table_path(wh, "pageview_batch_quarantine"), f"check-{uuid.uuid4().hex[:8]}")
     return verdicts

@@ -117,17 +117,18 @@ def normalize_pageviews(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
         read_table(spark, root, "raw_pageview"), pages, read_table(spark, root, "device_lookup"),
         as_of)
     rows = rows.checkpoint(eager=True)
-    accepted = rows.where(F.size("reasons") == 0)
-    rejected = rows.where(F.size("reasons") > 0)
+    fact_path, rejects_path = table_path(wh, "pageview_fact"), table_path(wh, "pageview_rejects")
     commit_segment(new_pages, pages_path, "normalize")
-    commit_segment(accepted.select(*FACT_COLUMNS), table_path(wh, "pageview_fact"), "normalize")
-    commit_segment(rejected, table_path(wh, "pageview_rejects"), "normalize")
-    total = rows.count()
-    written = (read_parquet(spark, table_path(wh, "pageview_fact"), PAGEVIEW_FACT).count()
-               + read_parquet(spark, table_path(wh, "pageview_rejects"), rows.schema).count())
-    if written != total:
-        raise RuntimeError(f"accepted + rejected = {written}, expected {total}")
-    return rows
+    commit_segment(rows.where(F.size("reasons") == 0).select(*FACT_COLUMNS), fact_path, "normalize")
+    commit_segment(rows.where(F.size("reasons") > 0), rejects_path, "normalize")
+    accepted = read_parquet(spark, fact_path, PAGEVIEW_FACT).withColumn(
+        "reasons", F.array().cast("array<string>"))
+    outcome = accepted.unionByName(read_parquet(spark, rejects_path, rows.schema))
+    expected = rows.count()
+    written = outcome.count()
+    if written != expected:
+        raise RuntimeError(f"accepted + rejected = {written}, expected {expected}")
+    return outcome
 
 
 NORMALIZE_PAGEVIEWS_SQL = f"""

@@ -110,7 +110,7 @@ def normalize_pageviews(raw: DataFrame, pages: DataFrame, devices: DataFrame, as
     the page table."""
     rows = normalized_rows(raw, devices).checkpoint(eager=True)
     accepted_urls = rows.where(F.size("reasons") == 0).select("url").distinct()
-    new_pages = new_page_rows(accepted_urls, pages, as_of).checkpoint(eager=True)
+    new_pages = new_page_rows(accepted_urls, pages, as_of)
     lookup = (pages.select("id", "url_text").unionByName(new_pages.select("id", "url_text"))
               .select(F.col("id").alias("page_id"), F.col("url_text").alias("url")))
     accepted = F.size("reasons") == 0
