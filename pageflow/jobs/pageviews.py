@@ -182,3 +182,48 @@ FROM (SELECT DISTINCT id, user_id, page_id, country, device_id, created_at, dura
 JOIN page_dim p ON p.id = f.page_id
 LEFT JOIN device_lookup d ON d.id = f.device_id
 """
+
+
+def filter_country(spark: SparkSession, root: str) -> DataFrame:
+    """UA views at any time, one row per id."""
+    return pv.filter_country(_fact(spark, root))
+
+
+FILTER_COUNTRY_SQL = """
+SELECT DISTINCT id, user_id, page_id, country, device_id, created_at, duration_ms
+FROM pageview_fact WHERE lower(country) = 'ua'
+"""
+
+
+def filter_time_range(spark: SparkSession, root: str) -> DataFrame:
+    """Views from 15 to 18 Sep 2025, one row per id."""
+    return pv.filter_time_range(_fact(spark, root))
+
+
+FILTER_TIME_RANGE_SQL = """
+SELECT DISTINCT id, user_id, page_id, country, device_id, created_at, duration_ms
+FROM pageview_fact
+WHERE created_at BETWEEN TIMESTAMP '2025-09-15 00:00:00' AND TIMESTAMP '2025-09-18 23:59:59'
+"""
+
+
+def join_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Views of existing pages with URL text and hash."""
+    return pv.views_with_pages(_fact(spark, root), _pages(spark, root))
+
+
+JOIN_PAGES_SQL = """
+SELECT DISTINCT f.id, f.page_id, p.url_text, p.url_hash
+FROM pageview_fact f JOIN page_dim p ON p.id = f.page_id
+"""
+
+
+def left_join_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Every view with its device name, NULL for NULL or unknown device ids."""
+    return pv.views_with_devices(_fact(spark, root), _devices(spark, root))
+
+
+LEFT_JOIN_DEVICES_SQL = """
+SELECT DISTINCT f.id, f.device_id, d.name AS device_name
+FROM pageview_fact f LEFT JOIN device_lookup d ON d.id = f.device_id
+"""

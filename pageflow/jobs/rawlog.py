@@ -88,3 +88,16 @@ SELECT url, count(DISTINCT user_id) AS legacy_users,
        bool_or(user_id IS NULL) AS has_anonymous
 FROM v GROUP BY url
 """
+
+
+TOP_PAGES_RAW_CASE_INSENSITIVE_SQL = f"""
+WITH v AS (
+  SELECT lower(url) AS url_key, url, user_id
+  FROM (SELECT *, {text_time('created_at')} AS t FROM raw_pageview)
+  WHERE lower(country) = 'ua'
+    AND t BETWEEN TIMESTAMP '2025-09-14 00:00:00' AND TIMESTAMP '2025-09-16 23:59:59'),
+c AS (SELECT url_key, min(url) AS url, count(DISTINCT user_id) AS unique_users FROM v GROUP BY url_key)
+SELECT url, unique_users, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (ORDER BY unique_users DESC, url_key ASC NULLS LAST) AS rank FROM c)
+WHERE rank <= 5
+"""

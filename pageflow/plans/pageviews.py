@@ -161,3 +161,28 @@ def export_flat_pageviews(fact: DataFrame, pages: DataFrame, devices: DataFrame)
     return enriched.select(
         "id", "user_id", "url", "country", F.col("device_name").alias("device"),
         F.date_format("created_at", "yyyy-MM-dd HH:mm:ss").alias("created_at"), "duration_ms")
+
+
+def filter_country(fact: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Views of one country (ignoring case) at any time, one row per id."""
+    return distinct_by(fact.where(equals_ignore_case("country", country)).select(*FACT_COLUMNS),
+                       ["id"])
+
+
+def filter_time_range(fact: DataFrame, lo: TimeBound = DEFAULT_RANGE[0],
+                      hi: TimeBound = DEFAULT_RANGE[1]) -> DataFrame:
+    """Views inside an inclusive time range, one row per id."""
+    return distinct_by(fact.where(in_time_range("created_at", lo, hi)).select(*FACT_COLUMNS), ["id"])
+
+
+def views_with_pages(fact: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every view of an existing page with its URL text and hash (inner join)."""
+    views = distinct_by(fact.select("id", "page_id"), ["id"])
+    page = pages.select(F.col("id").alias("page_id"), "url_text", "url_hash")
+    return views.join(page, "page_id").select("id", "page_id", "url_text", "url_hash")
+
+
+def views_with_devices(fact: DataFrame, devices: DataFrame) -> DataFrame:
+    """Every view with its device name; NULL or unknown device ids keep the row."""
+    views = distinct_by(fact.select("id", "device_id"), ["id"])
+    return with_device_name(views, devices).select("id", "device_id", "device_name")

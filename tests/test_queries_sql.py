@@ -28,6 +28,11 @@ CASES = [
     (rawlog.unique_users_by_url, rawlog.UNIQUE_USERS_BY_URL_SQL),
     (rawlog.top_pages_raw, rawlog.TOP_PAGES_RAW_SQL),
     (rawlog.compare_top_pages_models, rawlog.COMPARE_TOP_PAGES_MODELS_SQL),
+    (rawlog.top_pages_raw_case_insensitive, rawlog.TOP_PAGES_RAW_CASE_INSENSITIVE_SQL),
+    (pageviews.filter_country, pageviews.FILTER_COUNTRY_SQL),
+    (pageviews.filter_time_range, pageviews.FILTER_TIME_RANGE_SQL),
+    (pageviews.join_pages, pageviews.JOIN_PAGES_SQL),
+    (pageviews.left_join_devices, pageviews.LEFT_JOIN_DEVICES_SQL),
     (orders.filter_paid, orders.FILTER_PAID_SQL),
     (orders.numeric_amount, orders.NUMERIC_AMOUNT_SQL),
     (orders.format_amount, orders.FORMAT_AMOUNT_SQL),
