@@ -21,11 +21,22 @@ _SEQ = "_pf_sequence"
 _BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
+# Target size of one range partition, from the optimizer's size estimate.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
 def _partitions(df: DataFrame, partitions: int | None) -> int:
+    """Number of range partitions: enough for about 256 MB each by Catalyst's
+    size estimate, and never fewer than the session's shuffle partitions."""
     if partitions:
         return partitions
     spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    configured = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    try:
+        estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return configured
+    return max(configured, -(-estimate // TARGET_PARTITION_BYTES))
 
 
 def number_rows(df: DataFrame, order_by: list[str | Column], start: int = 0,
