@@ -16,7 +16,7 @@ from pageflow.jobs.sqltext import FACT_RULES_SQL
 from pageflow.jobs.workspace import warehouse_for, working_copy
 from pageflow.operators.dedupe import distinct_by
 from pageflow.operators.integrity import insert_ignore
-from pageflow.operators.numbering import max_or_zero
+from pageflow.operators.numbering import max_or_zero, number_rows
 from pageflow.plans import generate, loads
 from pageflow.schemas import (
     DEVICE_LOOKUP,
@@ -118,7 +118,8 @@ FROM pageview_batch
 """
 
 
-def _append_accepted(spark: SparkSession, root: str, path: str) -> DataFrame:
+def _append_accepted(spark: SparkSession, root: str, path: str
+                     ) -> tuple[DataFrame, DataFrame]:
     """Append the accepted, not yet committed batches to the fact table at
     ``path``, one all-or-nothing segment per batch in batch order. Returns the
     verdict of every batch with the ledger of the committed ones."""
@@ -179,13 +180,16 @@ def replay_batches_in_order(spark: SparkSession, root: str,
     _append_accepted(spark, root, path)
     ledger = read_ledgers(spark, path, LEDGER_SCHEMA).select(
         F.col("ledger_batch_id").alias("batch_id"), "first_id")
-    rows = loads.distinct_batch_rows(_batches(spark, root)).select(*loads.BATCH_KEY)
-    ranked = rows.join(ledger, "batch_id")
-    # Ids run consecutively over a committed batch in row_no order.
-    from pyspark.sql import Window
-    w = Window.partitionBy("batch_id").orderBy("row_no")
-    return ranked.select("batch_id", "row_no",
-                         (F.col("first_id") + F.row_number().over(w) - 1).alias("id"))
+    rows = (loads.distinct_batch_rows(_batches(spark, root)).select(*loads.BATCH_KEY)
+            .join(ledger.select("batch_id"), "batch_id", "left_semi"))
+    # Ids run consecutively over a committed batch in row_no order: a global
+    # ordinal minus the ordinal of the batch's first row, so no batch has to
+    # fit in one task.
+    ordinal = number_rows(rows, loads.BATCH_KEY, name="ordinal")
+    firsts = ordinal.groupBy("batch_id").agg(F.min("ordinal").alias("first_ordinal"))
+    return (ordinal.join(firsts, "batch_id").join(ledger, "batch_id")
+            .select("batch_id", "row_no",
+                    (F.col("first_id") + F.col("ordinal") - F.col("first_ordinal")).alias("id")))
 
 
 REPLAY_BATCHES_IN_ORDER_SQL = _ACCEPTED_ROWS_SQL

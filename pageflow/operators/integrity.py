@@ -3,7 +3,7 @@ domains, restricted deletes and insert-if-absent."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageflow.schemas import UINT8_MAX, UINT32_MAX
@@ -111,11 +111,15 @@ def insert_ignore(table: DataFrame, candidates: DataFrame, keys: list[str],
         remaining = remaining.checkpoint(eager=True)
         if remaining.isEmpty():
             break
-        first = remaining
+        winners = remaining
         for key in keys:
-            w = Window.partitionBy(key).orderBy(order_col)
-            first = first.withColumn(f"_pf_first_{key}", F.row_number().over(w) == 1)
-        winners = first.where(" AND ".join(f"_pf_first_{k}" for k in keys)).select(*rows.columns)
+            # The earliest candidate of each key value; min is combined on the
+            # map side, so many candidates sharing a value never meet in one task.
+            firsts = remaining.groupBy(F.col(key).alias("_pf_key")).agg(
+                F.min(order_col).alias("_pf_first"))
+            winners = (winners.join(firsts, F.col(key).eqNullSafe(F.col("_pf_key")))
+                       .where(F.col(order_col) == F.col("_pf_first"))
+                       .drop("_pf_key", "_pf_first"))
         winners = winners.checkpoint(eager=True)
         inserted = winners if inserted is None else inserted.unionByName(winners)
         for key in keys:

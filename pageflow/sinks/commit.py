@@ -87,12 +87,12 @@ def commit_segment(df: DataFrame, table: str, segment: str,
 
 
 def read_ledgers(spark: SparkSession, table: str, schema) -> DataFrame:
-    """All ledger rows of the committed segments of ``table``."""
-    paths = [f"{table.rstrip('/')}/{seg}/{LEDGER}" for seg in committed_segments(spark, table)
-             if files.exists(spark, f"{table.rstrip('/')}/{seg}/{LEDGER}")]
-    if not paths:
+    """All ledger rows of the committed segments of ``table``, found with one
+    glob listing rather than one call per segment."""
+    pattern = f"{table.rstrip('/')}/seg-*/{LEDGER}"
+    if not files.glob_exists(spark, pattern):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).parquet(pattern)
 
 
 def copy_table(df: DataFrame, target: str) -> str:

@@ -81,3 +81,9 @@ def data_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
 def is_dir(spark: SparkSession, path: str) -> bool:
     return exists(spark, path) and bool(
         _fs(spark, path).getFileStatus(_path(spark, path)).isDirectory())
+
+
+def glob_exists(spark: SparkSession, pattern: str) -> bool:
+    """True when the glob ``pattern`` matches at least one path."""
+    matches = _fs(spark, pattern).globStatus(_path(spark, pattern))
+    return matches is not None and len(matches) > 0

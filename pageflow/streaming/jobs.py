@@ -30,7 +30,6 @@ from pageflow.streaming.runtime import (
     epoch_writer,
     latest_epoch,
     latest_per_key,
-    read_epochs,
     run_until_caught_up,
     stream_table,
 )

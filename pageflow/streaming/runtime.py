@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
@@ -61,11 +61,13 @@ def read_epochs(spark: SparkSession, table: str, schema: T.StructType) -> DataFr
 
 def latest_per_key(spark: SparkSession, table: str, schema: T.StructType,
                    keys: list[str]) -> DataFrame:
-    """Current value of every key: the row of the latest epoch that emitted it."""
+    """Current value of every key: the row of the latest epoch that emitted it.
+    ``max_by`` is combined on the map side, so a key emitted by many epochs
+    costs one partial row per task."""
     rows = read_epochs(spark, table, schema)
-    w = Window.partitionBy(*keys).orderBy(F.desc(EPOCH))
-    return (rows.withColumn("_pf_n", F.row_number().over(w)).where("_pf_n = 1")
-            .drop("_pf_n", EPOCH))
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), EPOCH).alias("_pf_latest"))
+    return latest.select(*keys, *[F.col("_pf_latest")[v].alias(v) for v in values])
 
 
 def latest_epoch(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
