@@ -177,3 +177,16 @@ STREAM_NORMALIZE_OUTCOME_SQL = f"""
 SELECT id, page_id, country, device_id, created_at, len(reasons) = 0 AS accepted
 FROM ({NORMALIZE_PAGEVIEWS_SQL})
 """
+
+
+def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """Number of flat-log rows failing each rule of the star schema."""
+    return normalize.rejects_by_reason(read_table(spark, root, "raw_pageview"),
+                                       read_table(spark, root, "device_lookup"))
+
+
+REJECTS_BY_REASON_SQL = f"""
+SELECT reason, count(*) AS rows
+FROM (SELECT unnest(reasons) AS reason FROM ({NORMALIZE_PAGEVIEWS_SQL}))
+GROUP BY reason
+"""

@@ -154,3 +154,13 @@ SELECT * FROM (
               WHEN NOT ({_VALUE} > 0) THEN 'not_positive' END AS reason
   FROM {_ORDERS}) WHERE reason IS NOT NULL
 """
+
+
+def duplicate_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Order ids received more than once."""
+    return orders.duplicate_payments(_payment(spark, root))
+
+
+DUPLICATE_PAYMENTS_SQL = """
+SELECT id, count(*) AS copies FROM payment WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""

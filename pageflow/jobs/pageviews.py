@@ -227,3 +227,16 @@ LEFT_JOIN_DEVICES_SQL = """
 SELECT DISTINCT f.id, f.device_id, d.name AS device_name
 FROM pageview_fact f LEFT JOIN device_lookup d ON d.id = f.device_id
 """
+
+
+def user_activity_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per known visitor: views, distinct pages, first and last view."""
+    return pv.user_activity_summary(_fact(spark, root))
+
+
+USER_ACTIVITY_SUMMARY_SQL = """
+SELECT user_id, count(*) AS views, count(DISTINCT page_id) AS pages,
+       min(created_at) AS first_seen, max(created_at) AS last_seen
+FROM (SELECT DISTINCT id, user_id, page_id, created_at FROM pageview_fact WHERE user_id IS NOT NULL)
+GROUP BY user_id
+"""

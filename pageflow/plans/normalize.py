@@ -119,3 +119,11 @@ def normalize_pageviews(raw: DataFrame, pages: DataFrame, devices: DataFrame, as
         "id", "user_id", F.when(accepted, F.col("page_id")).alias("page_id"), "country",
         "device_id", "created_at", "duration_ms", "reasons")
     return out, new_pages
+
+
+def rejects_by_reason(raw: DataFrame, devices: DataFrame) -> DataFrame:
+    """How many distinct flat-log rows fail each rule of the star schema (a row
+    failing several rules counts once for each)."""
+    rows = normalized_rows(raw, devices)
+    return (rows.select(F.explode("reasons").alias("reason")).groupBy("reason")
+            .agg(F.count(F.lit(1)).alias("rows")))

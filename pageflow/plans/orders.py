@@ -18,6 +18,7 @@ from pageflow.functions import (
     plain_decimal_text,
 )
 from pageflow.operators.dedupe import distinct_by
+from pageflow.operators.integrity import duplicate_keys
 
 PAID = "paid"
 LEGACY_TOTAL_TYPE = "decimal(38,6)"
@@ -126,3 +127,8 @@ def payment_rejects(payment: DataFrame) -> DataFrame:
               .when(~(numeric_amount("amount") > 0), "not_positive"))
     return (orders.select("id", "amount", "status", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def duplicate_payments(payment: DataFrame) -> DataFrame:
+    """Order ids that arrived more than once, with the number of copies."""
+    return duplicate_keys(payment.select("id"), "id")

@@ -186,3 +186,16 @@ def views_with_devices(fact: DataFrame, devices: DataFrame) -> DataFrame:
     """Every view with its device name; NULL or unknown device ids keep the row."""
     views = distinct_by(fact.select("id", "device_id"), ["id"])
     return with_device_name(views, devices).select("id", "device_id", "device_name")
+
+
+def user_activity_summary(fact: DataFrame) -> DataFrame:
+    """Per known visitor: views (distinct ids), distinct pages, first and last view.
+
+    Counts are combined on the map side, and the distinct pages are counted
+    on (user, page) pairs, so a visitor with a large share of all views is
+    spread over many tasks."""
+    views = distinct_by(fact.select("id", "user_id", "page_id", "created_at")
+                        .where(F.col("user_id").isNotNull()), ["id"])
+    return views.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("views"), F.count_distinct("page_id").alias("pages"),
+        F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen"))

@@ -33,6 +33,9 @@ CASES = [
     (pageviews.filter_time_range, pageviews.FILTER_TIME_RANGE_SQL),
     (pageviews.join_pages, pageviews.JOIN_PAGES_SQL),
     (pageviews.left_join_devices, pageviews.LEFT_JOIN_DEVICES_SQL),
+    (pageviews.user_activity_summary, pageviews.USER_ACTIVITY_SUMMARY_SQL),
+    (normalize.rejects_by_reason, normalize.REJECTS_BY_REASON_SQL),
+    (orders.duplicate_payments, orders.DUPLICATE_PAYMENTS_SQL),
     (orders.filter_paid, orders.FILTER_PAID_SQL),
     (orders.numeric_amount, orders.NUMERIC_AMOUNT_SQL),
     (orders.format_amount, orders.FORMAT_AMOUNT_SQL),
