@@ -18,6 +18,8 @@ from pageflow.session import ensure_checkpoint_dir
 
 _PART = "_pf_partition"
 _SEQ = "_pf_sequence"
+_SALT = "_pf_salt"
+_SEED = 17
 _BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -50,8 +52,13 @@ def number_rows(df: DataFrame, order_by: list[str | Column], start: int = 0,
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = _partitions(df, partitions)
-    tagged = (df.repartitionByRange(n, *order_by)
-              .sortWithinPartitions(*order_by)
+    # A random last key lets range partitioning split a value shared by many
+    # rows (a hot key) over several partitions; tied rows are numbered in an
+    # arbitrary order anyway, and the checkpoint below fixes the assignment.
+    tagged = (df.withColumn(_SALT, F.rand(_SEED))
+              .repartitionByRange(n, *order_by, _SALT)
+              .sortWithinPartitions(*order_by, _SALT)
+              .drop(_SALT)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_SEQ, F.monotonically_increasing_id()))
     tagged = tagged.checkpoint(eager=True)

@@ -42,3 +42,43 @@ def test_results_do_not_depend_on_partition_count(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_hot_keys_give_exact_results(spark):
+    # Made-up views: page 1 holds a third of all rows, id 7 arrives 500 times,
+    # and a tenth of the visitors are anonymous.
+    import datetime as dt
+    import random
+    from pageflow.operators.numbering import number_rows
+    from pageflow.schemas import PAGEVIEW_FACT
+    rng = random.Random(11)
+    base = dt.datetime(2025, 9, 15)
+    rows = []
+    for i in range(3000):
+        page = 1 if i % 3 == 0 else rng.randint(2, 60)
+        user = None if i % 10 == 0 else rng.randint(1, 400)
+        rows.append((i, user, page, rng.choice(["UA", "ua", "PL"]), 1,
+                     base + dt.timedelta(seconds=rng.randint(0, 3 * 86400)), 10))
+    rows += [rows[7]] * 500
+    fact = spark.createDataFrame(rows, PAGEVIEW_FACT).repartition(6)
+    distinct = {r[0]: r for r in rows}
+    want = {}
+    for r in distinct.values():
+        want.setdefault(r[2], set()).add(r[1])
+    got = {r[0]: r[1] for r in pageviews.unique_users_by_page(fact).collect()}
+    assert got == {p: len(u) for p, u in want.items()}
+    order = sorted(distinct.values(), key=lambda r: (-r[5].timestamp(), r[0]))
+    positions = {r["id"]: r["position"] for r in pageviews.sort_recent_first(fact).collect()}
+    assert positions == {r[0]: n + 1 for n, r in enumerate(order)}
+    numbered = number_rows(fact.select("page_id"), ["page_id"], name="n", partitions=5)
+    assert sorted(r["n"] for r in numbered.collect()) == list(range(1, len(rows) + 1))
+
+
+def test_numbering_splits_a_hot_tied_value(spark):
+    from pageflow.operators.numbering import number_rows
+    # Two thirds of the rows share k = 0; they must not all land in one partition.
+    df = spark.range(0, 4000).select((F.col("id") % 3 == 0).cast("int").alias("k"))
+    numbered = number_rows(df, ["k"], name="n", partitions=6)
+    assert sorted(r["n"] for r in numbered.collect()) == list(range(1, 4001))
+    counts = [r[1] for r in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(counts) < 4000 * 2 / 3
