@@ -240,3 +240,19 @@ SELECT user_id, count(*) AS views, count(DISTINCT page_id) AS pages,
 FROM (SELECT DISTINCT id, user_id, page_id, created_at FROM pageview_fact WHERE user_id IS NOT NULL)
 GROUP BY user_id
 """
+
+
+def late_pageviews(spark: SparkSession, root: str) -> DataFrame:
+    """Views logged more than an hour behind the latest earlier view."""
+    return pv.late_pageviews(_fact(spark, root))
+
+
+LATE_PAGEVIEWS_SQL = """
+SELECT id, created_at, latest_before,
+       CAST(date_diff('second', created_at, latest_before) AS BIGINT) AS lag_seconds
+FROM (SELECT id, created_at,
+             max(created_at) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             AS latest_before
+      FROM (SELECT DISTINCT id, created_at FROM pageview_fact))
+WHERE date_diff('second', created_at, latest_before) > 3600
+"""

@@ -11,7 +11,7 @@ partition) give each partition its starting offset.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageflow.session import ensure_checkpoint_dir
@@ -41,14 +41,11 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return max(configured, -(-estimate // TARGET_PARTITION_BYTES))
 
 
-def number_rows(df: DataFrame, order_by: list[str | Column], start: int = 0,
-                name: str = "row_number", partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = start+1, start+2, ... following ``order_by``.
-
-    ``order_by`` should be a total order; rows that tie completely (exact
-    copies) receive consecutive numbers in an arbitrary order among
-    themselves. The numbering does not depend on how the input is split.
-    """
+def range_tagged(df: DataFrame, order_by: list[str | Column],
+                 partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned and sorted on ``order_by``, each row tagged with
+    its partition and its sequence number there, checkpointed so that the
+    assignment is fixed for every later use."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = _partitions(df, partitions)
@@ -61,19 +58,61 @@ def number_rows(df: DataFrame, order_by: list[str | Column], start: int = 0,
               .drop(_SALT)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_SEQ, F.monotonically_increasing_id()))
-    tagged = tagged.checkpoint(eager=True)
+    return tagged.checkpoint(eager=True)
+
+
+def local_index() -> Column:
+    """0-based position of a row inside its partition of :func:`range_tagged`."""
+    return F.col(_SEQ) - F.shiftleft(F.col(_PART).cast("long"), _BITS)
+
+
+def number_rows(df: DataFrame, order_by: list[str | Column], start: int = 0,
+                name: str = "row_number", partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = start+1, start+2, ... following ``order_by``.
+
+    ``order_by`` should be a total order; rows that tie completely (exact
+    copies) receive consecutive numbers in an arbitrary order among
+    themselves. The numbering does not depend on how the input is split.
+    """
+    spark = df.sparkSession
+    tagged = range_tagged(df, order_by, partitions)
     counts = tagged.groupBy(_PART).count().orderBy(_PART).collect()
     offsets, running = [], start
     for row in counts:
         offsets.append((int(row[_PART]), running))
         running += int(row["count"])
     offsets_df = spark.createDataFrame(offsets or [(0, start)], f"{_PART} int, _pf_offset long")
-    local_index = F.col(_SEQ) - F.shiftleft(F.col(_PART).cast("long"), _BITS)
     return (tagged.join(F.broadcast(offsets_df), _PART)
-            .withColumn(name, F.col("_pf_offset") + local_index + 1)
+            .withColumn(name, F.col("_pf_offset") + local_index() + 1)
             .drop(_PART, _SEQ, "_pf_offset"))
 
 
+def max_before(df: DataFrame, order_col: str, value_col: str, name: str,
+               partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = the largest ``value_col`` over all rows earlier in
+    ``order_col`` order (NULL for the first row); ``order_col`` must be unique.
+
+    Each range partition computes its running maximum locally; the maxima of
+    all earlier partitions (one small row per partition) are carried in.
+    """
+    spark = df.sparkSession
+    tagged = range_tagged(df, [order_col], partitions)
+    maxima = tagged.groupBy(_PART).agg(F.max(value_col).alias("m")).orderBy(_PART).collect()
+    carried, best = [], None
+    for row in maxima:
+        carried.append((int(row[_PART]), best))
+        if row["m"] is not None and (best is None or row["m"] > best):
+            best = row["m"]
+    value_type = df.schema[value_col].dataType.simpleString()
+    carry = spark.createDataFrame(carried or [(0, None)], f"{_PART} int, _pf_carry {value_type}")
+    w = (Window.partitionBy(_PART).orderBy(order_col)
+         .rowsBetween(Window.unboundedPreceding, -1))
+    local = F.max(value_col).over(w)
+    return (tagged.join(F.broadcast(carry), _PART)
+            .withColumn(name, F.greatest(local, F.col("_pf_carry")))
+            .drop(_PART, _SEQ, "_pf_carry"))
+
+
 def max_or_zero(df: DataFrame, col: str) -> int:
     """Largest value of an integer column, 0 for an empty table."""
     row = df.agg(F.max(F.col(col)).alias("m")).collect()[0]

@@ -15,6 +15,7 @@ from pageflow.functions import equals_ignore_case, timestamp_literal
 from pageflow.operators.counting import count_distinct_values, distinct_pairs
 from pageflow.operators.dedupe import distinct_by
 from pageflow.operators.lookups import page_urls, with_device_name
+from pageflow.operators.numbering import max_before
 from pageflow.operators.ranking import top_k, top_k_per_group, with_position
 from pageflow.schemas import FACT_COLUMNS, UINT32_MAX
 
@@ -199,3 +200,21 @@ def user_activity_summary(fact: DataFrame) -> DataFrame:
     return views.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("views"), F.count_distinct("page_id").alias("pages"),
         F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen"))
+
+
+LATE_AFTER_SECONDS = 3600
+
+
+def late_pageviews(fact: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Views logged late: their time lies more than ``late_after_seconds`` before
+    the latest time among all views with a smaller id (ids follow log order).
+
+    The running maximum is computed per range partition of ids, with the
+    maxima of earlier partitions carried in, so no task sees more than one
+    partition's rows."""
+    views = distinct_by(fact.select("id", "created_at"), ["id"])
+    with_latest = max_before(views, "id", "created_at", "latest_before")
+    lag = F.timestamp_diff("SECOND", F.col("created_at"), F.col("latest_before"))
+    return (with_latest.withColumn("lag_seconds", lag)
+            .where(F.col("lag_seconds") > late_after_seconds)
+            .select("id", "created_at", "latest_before", "lag_seconds"))

@@ -36,6 +36,7 @@ CASES = [
     (pageviews.user_activity_summary, pageviews.USER_ACTIVITY_SUMMARY_SQL),
     (normalize.rejects_by_reason, normalize.REJECTS_BY_REASON_SQL),
     (orders.duplicate_payments, orders.DUPLICATE_PAYMENTS_SQL),
+    (pageviews.late_pageviews, pageviews.LATE_PAGEVIEWS_SQL),
     (orders.filter_paid, orders.FILTER_PAID_SQL),
     (orders.numeric_amount, orders.NUMERIC_AMOUNT_SQL),
     (orders.format_amount, orders.FORMAT_AMOUNT_SQL),
