@@ -9,15 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pageflow.schemas import SCHEMAS
+from pageflow.sinks import files
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def is_partitioned(spark: SparkSession, path: str) -> bool:
+    """True when the folder holds ``column=value`` partition folders."""
+    return files.is_dir(spark, path) and any(
+        "=" in n for n in files.list_names(spark, path) if not n.startswith(("_", ".")))
+
+
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read Parquet with a declared schema; only the selected columns are read."""
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    """Read Parquet with a declared schema; only the selected columns are read.
+
+    A folder partitioned into ``column=value`` folders is read with partition
+    discovery, so filters on those columns prune folders; any other folder is
+    read recursively (committed segments and their files)."""
+    reader = spark.read.schema(schema)
+    if is_partitioned(spark, path):
+        return reader.parquet(path)
+    return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
 def read_table(spark: SparkSession, root: str, name: str,

@@ -73,3 +73,16 @@ def test_stream_ingest_ignores_replayed_input(spark, warehouse):
         .parquet(f"{warehouse}/pageview_fact.parquet")
     ids = [r.id for r in fact.select("id").collect()]
     assert len(ids) == len(set(ids)) == sum(r[1] for r in first if r[2])
+
+
+def test_country_time_query_reads_a_clustered_table(spark, warehouse):
+    from pageflow.jobs import pageviews as view_jobs
+    from pageflow.sources.tables import table_path
+    from tests.conftest import assert_same_as_sql, duck
+    root = data_dir("sf0.01")
+    clustered_write(read_table(spark, root, "pageview_fact"),
+                    table_path(warehouse, "pageview_fact"), partitions=4)
+    got = view_jobs.filter_country_time_range(spark, warehouse)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(country" in plan
+    assert_same_as_sql(got, duck(root), view_jobs.FILTER_COUNTRY_TIME_RANGE_SQL)
