@@ -40,11 +40,15 @@ def checked_rows(batch: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def batch_verdicts(checked: DataFrame) -> DataFrame:
-    """Per batch: distinct rows, how many times it arrived, bad rows, accepted."""
-    per = checked.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_distinct("row_no").alias("row_count"),
-        F.count_distinct(F.when(F.col("bad"), F.col("row_no"))).alias("bad_rows"))
+    """Per batch: distinct rows, how many times it arrived, bad rows, accepted.
+
+    Copies are counted while they are collapsed (combined on the map side), so
+    the per-batch figures need no distinct aggregates."""
+    rows = checked.groupBy(*BATCH_KEY, "bad").agg(F.count(F.lit(1)).alias("arrivals"))
+    per = rows.groupBy("batch_id").agg(
+        F.sum("arrivals").alias("total_rows"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col("bad")).alias("bad_rows"))
     return per.select(
         "batch_id", "row_count", (F.col("total_rows") / F.col("row_count")).cast("bigint")
         .alias("copies"), "bad_rows", (F.col("bad_rows") == 0).alias("accepted"))
