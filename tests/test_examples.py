@@ -1,5 +1,5 @@
-"""The small worked examples of the original application: its seed rows and
-its recorded report output."""
+"""Small worked examples with known answers: a handful of seed rows for each
+table and the report figures they must produce."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pageflow.plans import integrity, orders, pageviews, rawlog
 from pageflow.schemas import DEVICE_LOOKUP, DEVICE_NAMES, PAGE_DIM, PAGEVIEW_FACT, PAYMENT, RAW_PAGEVIEW
 
-# Order records of the original report script: (id, amount, status).
+# Made-up order records with known report figures: (id, amount, status).
 ORDERS = [(1, "100", "paid"), (2, "-50", "paid"), (3, "200", "pending"), (4, "300", "paid"),
           (5, "150", "paid"), (6, "0", "paid"), (7, "250", "paid"), (8, "120", "pending"),
           (9, "180", "paid"), (10, "-20", "paid"), (11, "90", "paid"), (12, "400", "paid"),
@@ -19,7 +19,7 @@ ORDERS = [(1, "100", "paid"), (2, "-50", "paid"), (3, "200", "pending"), (4, "30
 PAGES = ["/home", "/about", "/contact", "/product/42", "/product/7", "/category/electronics",
          "/category/books", "/search?q=shoes", "/cart", "/checkout"]
 
-# Seed views of the star schema: (id, user, page, country, device, time, duration).
+# Made-up seed views of the star schema: (id, user, page, country, device, time, duration).
 FACT = [(1, 1, 1, "UA", 1, "2025-09-15 10:11:12", 350), (2, 2, 4, "UA", 2, "2025-09-15 11:01:02", 900),
         (3, 7, 4, "UA", 2, "2025-09-15 11:01:02", 900), (4, 1, 2, "PL", 2, "2025-09-16 08:21:00", 120),
         (5, 3, 5, "UA", 1, "2025-09-16 09:01:00", 220), (6, 4, 4, "DE", 3, "2025-09-17 12:00:00", 460),
