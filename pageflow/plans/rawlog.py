@@ -54,11 +54,18 @@ def _country_time_views(raw: DataFrame, country: str, lo: TimeBound, hi: TimeBou
 
 
 def top_pages_raw(raw: DataFrame, country: str = DEFAULT_COUNTRY, lo: TimeBound = RAW_RANGE[0],
-                  hi: TimeBound = RAW_RANGE[1], k: int = 5,
-                  count_anonymous: bool = False) -> DataFrame:
+                  hi: TimeBound = RAW_RANGE[1], k: int = 5, count_anonymous: bool = False,
+                  case_insensitive: bool = False) -> DataFrame:
     """Top ``k`` URLs by distinct known visitors for one country (ignoring case)
     and time range, from the flat log. Times are parsed per row, so unlike the
-    star schema no filter reaches the scan except on the country column."""
+    star schema no filter reaches the scan except on the country column.
+
+    ``count_anonymous`` counts all anonymous views of a URL as one more visitor;
+    ``case_insensitive`` groups URLs that differ only by letter case."""
+    if case_insensitive:
+        if count_anonymous:
+            raise ValueError("case_insensitive grouping counts known visitors only")
+        return top_pages_raw_case_insensitive(raw, country, lo, hi, k)
     views = _country_time_views(raw, country, lo, hi)
     counts = count_distinct_values(views, ["url"], "user_id", "unique_users",
                                    nulls_as_one=count_anonymous)

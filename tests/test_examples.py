@@ -99,3 +99,18 @@ def test_device_names_survive_unknown_ids(spark):
                                    .cast("smallint"))
     got = pageviews.event_details(odd, pages, devices).collect()
     assert len(got) == 2 and all(r["device_name"] is None for r in got)
+
+
+def test_flat_top_pages_options(spark):
+    # Made-up flat rows: the same page in two spellings and an anonymous view.
+    rows = RAW + [(5, None, "/product/42", "UA", "mobile", "2025-09-15 12:00:00", 10),
+                  (6, 4, "/Product/42", "ua", "mobile", "2025-09-16 12:00:00", 10)]
+    raw = spark.createDataFrame(rows, RAW_PAGEVIEW)
+    plain = {r["url"]: r["unique_users"] for r in rawlog.top_pages_raw(raw).collect()}
+    assert plain == {"/product/42": 2, "/product/7": 1, "/Product/42": 1}
+    anon = {r["url"]: r["unique_users"] for r in rawlog.top_pages_raw(raw, count_anonymous=True)
+            .collect()}
+    assert anon["/product/42"] == 3
+    folded = {r["url"]: r["unique_users"] for r in
+              rawlog.top_pages_raw(raw, case_insensitive=True).collect()}
+    assert folded == {"/Product/42": 3, "/product/7": 1}
