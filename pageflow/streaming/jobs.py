@@ -1,7 +1,8 @@
 """Streaming jobs: ``(spark, tables_dir) -> DataFrame``.
 
 Each job reads its input table as a stream, processes everything available
-(``availableNow``) and returns its result table read back. Outputs and
+(``availableNow``, at most ``max_files_per_trigger`` new files per micro-batch
+when given) and returns its result table read back. Outputs and
 checkpoints live in a warehouse folder, by default a fresh folder under the
 session's shared root; passing the same ``warehouse`` again resumes from the
 saved progress.
@@ -27,6 +28,7 @@ from pageflow.sinks.commit import commit_per_key, commit_segment, read_ledgers
 from pageflow.sinks.report import publish_lines
 from pageflow.sources.tables import read_parquet, read_table, table_path
 from pageflow.streaming.runtime import (
+    earliest_per_key,
     epoch_writer,
     latest_epoch,
     latest_per_key,
@@ -40,8 +42,8 @@ def _paths(spark: SparkSession, label: str, warehouse: str | None) -> tuple[str,
     return wh, f"{wh}/_checkpoints"
 
 
-def stream_dedupe_pageviews(spark: SparkSession, root: str, warehouse: str | None = None
-                            ) -> DataFrame:
+def stream_dedupe_pageviews(spark: SparkSession, root: str, warehouse: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Pass each view id through once, however late its copies arrive.
 
     The seen ids are kept in the streaming state store (no watermark, so no
@@ -50,18 +52,19 @@ def stream_dedupe_pageviews(spark: SparkSession, root: str, warehouse: str | Non
     """
     wh, ck = _paths(spark, "stream-dedupe", warehouse)
     out = table_path(wh, "pageview_fact_deduped")
-    views = stream_table(spark, root, "pageview_fact").dropDuplicates(["id"])
+    views = stream_table(spark, root, "pageview_fact", max_files_per_trigger).dropDuplicates(
+        ["id"])
     run_until_caught_up(views.writeStream.format("parquet").option("path", out)
                         .outputMode("append"), f"{ck}/dedupe")
     return spark.read.schema(PAGEVIEW_FACT).parquet(out)
 
 
-def stream_domain_violations(spark: SparkSession, root: str, warehouse: str | None = None
-                             ) -> DataFrame:
+def stream_domain_violations(spark: SparkSession, root: str, warehouse: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Append every (id, broken rule) to a quarantine table once."""
     wh, ck = _paths(spark, "stream-violations", warehouse)
     out = table_path(wh, "pageview_quarantine")
-    violations = (stream_table(spark, root, "pageview_fact")
+    violations = (stream_table(spark, root, "pageview_fact", max_files_per_trigger)
                   .select("id", F.explode(broken_rules(fact_rules())).alias("rule"))
                   .dropDuplicates(["id", "rule"]))
     run_until_caught_up(violations.writeStream.format("parquet").option("path", out)
@@ -73,8 +76,8 @@ _PAGE_USERS = T.StructType([T.StructField("page_id", T.LongType()),
                             T.StructField("unique_users", T.LongType())])
 
 
-def stream_unique_users_by_page(spark: SparkSession, root: str, warehouse: str | None = None
-                                ) -> DataFrame:
+def stream_unique_users_by_page(spark: SparkSession, root: str, warehouse: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct visitors per page (anonymous as one), updated per micro-batch.
 
     State holds the distinct (page, user) pairs, keyed by both, so a hot page is
@@ -82,7 +85,8 @@ def stream_unique_users_by_page(spark: SparkSession, root: str, warehouse: str |
     """
     wh, ck = _paths(spark, "stream-unique-users", warehouse)
     out = table_path(wh, "unique_users_by_page")
-    counts = (stream_table(spark, root, "pageview_fact").dropDuplicates(["page_id", "user_id"])
+    counts = (stream_table(spark, root, "pageview_fact", max_files_per_trigger)
+              .dropDuplicates(["page_id", "user_id"])
               .groupBy("page_id").agg(F.count(F.lit(1)).alias("unique_users")))
     run_until_caught_up(counts.writeStream.outputMode("update").foreachBatch(epoch_writer(out)),
                         f"{ck}/unique-users")
@@ -97,8 +101,8 @@ _HOUR_USERS = T.StructType([T.StructField("hour_start", T.TimestampNTZType()),
                             T.StructField("unique_users", T.LongType())])
 
 
-def stream_hourly_page_views(spark: SparkSession, root: str, warehouse: str | None = None
-                             ) -> DataFrame:
+def stream_hourly_page_views(spark: SparkSession, root: str, warehouse: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Views and distinct visitors per page and event-time hour; late views
     update their own hour and none is dropped (no watermark).
 
@@ -109,7 +113,7 @@ def stream_hourly_page_views(spark: SparkSession, root: str, warehouse: str | No
     wh, ck = _paths(spark, "stream-hourly", warehouse)
     views_out, users_out = table_path(wh, "hourly_views"), table_path(wh, "hourly_users")
     hour = F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("hour_start")
-    source = stream_table(spark, root, "pageview_fact")
+    source = stream_table(spark, root, "pageview_fact", max_files_per_trigger)
     views = (source.select("id", hour, "page_id").dropDuplicates(["id"])
              .groupBy("hour_start", "page_id").agg(F.count(F.lit(1)).alias("views")))
     users = (source.select(hour, "page_id", "user_id")
@@ -133,13 +137,14 @@ _TOP = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("url"
 
 def stream_top_pages(spark: SparkSession, root: str, country: str = DEFAULT_COUNTRY,
                      lo: str = DEFAULT_RANGE[0], hi: str = DEFAULT_RANGE[1], k: int = 5,
-                     warehouse: str | None = None) -> DataFrame:
+                     warehouse: str | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Top ``k`` pages by distinct visitors for one country and range, re-ranked
     after every micro-batch from the running per-page counts."""
     wh, ck = _paths(spark, "stream-top-pages", warehouse)
     out = table_path(wh, "top_pages")
     pages = read_table(spark, root, "page_dim")
-    counts = (stream_table(spark, root, "pageview_fact")
+    counts = (stream_table(spark, root, "pageview_fact", max_files_per_trigger)
               .where(equals_ignore_case("country", country) & in_time_range("created_at", lo, hi))
               .dropDuplicates(["page_id", "user_id"])
               .groupBy("page_id").agg(F.count(F.lit(1)).alias("unique_users")))
@@ -161,14 +166,15 @@ _SUMMARY = T.StructType([T.StructField("orders_in", T.LongType()),
                          T.StructField("avg_amount", T.DoubleType())])
 
 
-def stream_paid_orders_summary(spark: SparkSession, root: str, warehouse: str | None = None
-                               ) -> DataFrame:
+def stream_paid_orders_summary(spark: SparkSession, root: str, warehouse: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """The paid-orders summary kept current as orders arrive; the four-line
     report is republished atomically after every micro-batch."""
     wh, ck = _paths(spark, "stream-paid-orders", warehouse)
     out, report = table_path(wh, "order_summary"), f"{wh}/report/report.txt"
     valid = orders.is_valid()
-    summary = (stream_table(spark, root, "payment").dropDuplicates(["id"])
+    summary = (stream_table(spark, root, "payment", max_files_per_trigger)
+               .dropDuplicates(["id"])
                .agg(F.count(F.lit(1)).alias("orders_in"),
                     F.count_if(valid).alias("valid_orders"),
                     F.coalesce(F.sum(F.when(valid, exact_amount("amount"))), F.lit(0))
@@ -196,8 +202,8 @@ _VERDICT = T.StructType([T.StructField("batch_id", T.LongType()),
                          T.StructField("committed", T.BooleanType())])
 
 
-def stream_ingest_pageview_batches(spark: SparkSession, root: str, warehouse: str | None = None
-                                   ) -> DataFrame:
+def stream_ingest_pageview_batches(spark: SparkSession, root: str, warehouse: str | None = None,
+                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Load incoming batches into the fact table as they arrive.
 
     Per micro-batch: check every batch, append each valid one not committed
@@ -230,9 +236,10 @@ def stream_ingest_pageview_batches(spark: SparkSession, root: str, warehouse: st
         write_verdicts(verdicts.select("batch_id", "row_count",
                                        F.col("accepted").alias("committed")), epoch_id)
 
-    source = stream_table(spark, root, "pageview_batch")
+    source = stream_table(spark, root, "pageview_batch", max_files_per_trigger)
     run_until_caught_up(source.writeStream.foreachBatch(ingest), f"{ck}/ingest")
-    return latest_per_key(spark, verdict_out, _VERDICT, ["batch_id"])
+    # A batch is judged when it first arrives; replays later cannot change that.
+    return earliest_per_key(spark, verdict_out, _VERDICT, ["batch_id"])
 
 
 _NORMALIZED = T.StructType([
@@ -242,7 +249,8 @@ _NORMALIZED = T.StructType([
 
 
 def stream_normalize_raw_pageviews(spark: SparkSession, root: str, warehouse: str | None = None,
-                                   as_of: str = "2025-10-01 00:00:00") -> DataFrame:
+                                   as_of: str = "2025-10-01 00:00:00",
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Convert arriving flat-log rows into fact rows and new pages.
 
     Raw ids are de-duplicated in the state store, so a repeated id is written
@@ -272,7 +280,8 @@ def stream_normalize_raw_pageviews(spark: SparkSession, root: str, warehouse: st
         commit_segment(rows.select("id", "page_id", "country", "device_id", "created_at",
                                    (F.size("reasons") == 0).alias("accepted")), outcome, segment)
 
-    source = stream_table(spark, root, "raw_pageview").dropDuplicates(["id"])
+    source = stream_table(spark, root, "raw_pageview", max_files_per_trigger).dropDuplicates(
+        ["id"])
     run_until_caught_up(source.writeStream.foreachBatch(convert), f"{ck}/normalize")
     return read_parquet(spark, outcome, _NORMALIZED)
 

@@ -70,6 +70,15 @@ def latest_per_key(spark: SparkSession, table: str, schema: T.StructType,
     return latest.select(*keys, *[F.col("_pf_latest")[v].alias(v) for v in values])
 
 
+def earliest_per_key(spark: SparkSession, table: str, schema: T.StructType,
+                     keys: list[str]) -> DataFrame:
+    """First value of every key: the row of the earliest epoch that emitted it."""
+    rows = read_epochs(spark, table, schema)
+    values = [f.name for f in schema.fields if f.name not in keys]
+    first = rows.groupBy(*keys).agg(F.min_by(F.struct(*values), EPOCH).alias("_pf_first"))
+    return first.select(*keys, *[F.col("_pf_first")[v].alias(v) for v in values])
+
+
 def latest_epoch(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """Rows of the latest epoch only (for results rewritten whole each time)."""
     rows = read_epochs(spark, table, schema)

@@ -54,3 +54,64 @@ def test_hourly_counts_keep_late_rows(spark, warehouse):
         .alias("unique_users")))
     assert got == want
     assert PAGEVIEW_FACT["created_at"].dataType.simpleString() == "timestamp_ntz"
+
+
+def _split_table(spark, source_root, root, name, key, parts):
+    """Copy table ``name`` into ``parts`` files split by ``key``; a last file
+    repeats every row of the smallest key, as a late replay."""
+    table = read_table(spark, source_root, name)
+    for p in range(parts):
+        table.where(F.abs(F.hash(key)) % parts == p).coalesce(1).write.mode("append") \
+            .parquet(table_path(root, name))
+    first = table.agg(F.min(key)).first()[0]
+    table.where(F.col(key) == first).coalesce(1).write.mode("append") \
+        .parquet(table_path(root, name))
+    for other in ("page_dim", "device_lookup"):
+        read_table(spark, source_root, other).write.parquet(table_path(root, other))
+    return table
+
+
+def test_normalize_stream_over_several_micro_batches(spark, warehouse):
+    from pageflow.plans import normalize
+    src = data_dir("odd")
+    root = f"{warehouse}/in"
+    raw = _split_table(spark, src, root, "raw_pageview", "id", 2)
+    out = jobs.stream_normalize_raw_pageviews(spark, root, warehouse=f"{warehouse}/wh",
+                                                   max_files_per_trigger=1)
+    got = {r["id"]: r for r in out.collect()}
+    assert len(got) == raw.select("id").distinct().count()
+    pages = read_table(spark, src, "page_dim")
+    batch, _ = normalize.normalize_pageviews(raw, pages, read_table(spark, src, "device_lookup"))
+    largest = max(r["id"] for r in pages.select("id").collect())
+    new_ids: dict[str, int] = {}
+    for r in batch.collect():
+        g = got[r["id"]]
+        assert g["accepted"] == (len(r["reasons"]) == 0)
+        assert (g["country"], g["device_id"], g["created_at"]) == (
+            r["country"], r["device_id"], r["created_at"])
+        if not g["accepted"]:
+            assert g["page_id"] is None
+            continue
+        if r["page_id"] <= largest:
+            assert g["page_id"] == r["page_id"]
+        else:
+            assert g["page_id"] > largest
+            new_ids.setdefault(r["page_id"], g["page_id"])
+            assert new_ids[r["page_id"]] == g["page_id"]
+    assert len(set(new_ids.values())) == len(new_ids)
+
+
+def test_ingest_stream_over_several_micro_batches(spark, warehouse):
+    from pageflow.jobs import loads
+    from tests.conftest import duck, sql_rows
+    src = data_dir("sf0.01")
+    root = f"{warehouse}/in"
+    _split_table(spark, src, root, "pageview_batch", "batch_id", 3)
+    got = rows_of(jobs.stream_ingest_pageview_batches(
+        spark, root, warehouse=f"{warehouse}/wh", max_files_per_trigger=1))
+    _, want = sql_rows(duck(src), loads.STREAM_INGEST_VERDICTS_SQL)
+    assert got == want
+    fact = spark.read.schema(PAGEVIEW_FACT).option("recursiveFileLookup", "true") \
+        .parquet(f"{warehouse}/wh/pageview_fact.parquet")
+    ids = [r.id for r in fact.select("id").collect()]
+    assert len(ids) == len(set(ids)) == sum(r[1] for r in got if r[2])
