@@ -25,6 +25,8 @@ _BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 # Target size of one range partition, from the optimizer's size estimate.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+# Catalyst reports a size it cannot estimate as (close to) Long.MaxValue.
+UNKNOWN_SIZE = 2 ** 62
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -34,9 +36,9 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
         return partitions
     spark = df.sparkSession
     configured = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    try:
-        estimate = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    estimate = size if isinstance(size, int) else int(size.toString())
+    if estimate >= UNKNOWN_SIZE:
         return configured
     return max(configured, -(-estimate // TARGET_PARTITION_BYTES))
 
