@@ -23,40 +23,26 @@ _SEED = 17
 _BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
-# Target size of one range partition, from the optimizer's size estimate.
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-# Catalyst reports a size it cannot estimate as (close to) Long.MaxValue.
-UNKNOWN_SIZE = 2 ** 62
-
-
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    """Number of range partitions: enough for about 256 MB each by Catalyst's
-    size estimate, and never fewer than the session's shuffle partitions."""
-    if partitions:
-        return partitions
-    spark = df.sparkSession
-    configured = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    estimate = size if isinstance(size, int) else int(size.toString())
-    if estimate >= UNKNOWN_SIZE:
-        return configured
-    return max(configured, -(-estimate // TARGET_PARTITION_BYTES))
-
-
 def range_tagged(df: DataFrame, order_by: list[str | Column],
                  partitions: int | None = None) -> DataFrame:
     """``df`` range-partitioned and sorted on ``order_by``, each row tagged with
     its partition and its sequence number there, checkpointed so that the
-    assignment is fixed for every later use."""
+    assignment is fixed for every later use.
+
+    Without ``partitions`` the range shuffle starts from the session's shuffle
+    partitions and adaptive execution merges neighbouring small partitions,
+    which keeps the order.
+    """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = _partitions(df, partitions)
     # A random last key lets range partitioning split a value shared by many
     # rows (a hot key) over several partitions; tied rows are numbered in an
     # arbitrary order anyway, and the checkpoint below fixes the assignment.
-    tagged = (df.withColumn(_SALT, F.rand(_SEED))
-              .repartitionByRange(n, *order_by, _SALT)
-              .sortWithinPartitions(*order_by, _SALT)
+    salted = df.withColumn(_SALT, F.rand(_SEED))
+    keys = [*order_by, _SALT]
+    ranged = (salted.repartitionByRange(partitions, *keys) if partitions
+              else salted.repartitionByRange(*keys))
+    tagged = (ranged.sortWithinPartitions(*keys)
               .drop(_SALT)
               .withColumn(_PART, F.spark_partition_id())
               .withColumn(_SEQ, F.monotonically_increasing_id()))
