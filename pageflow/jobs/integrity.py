@@ -15,6 +15,7 @@ from pageflow.sources.tables import read_parquet, read_table
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """View ids carried by more than one row."""
     return integrity.check_unique(read_table(spark, root, "pageview_fact"))
 
 
@@ -25,6 +26,7 @@ GROUP BY id HAVING count(*) > 1
 
 
 def check_foreign_key(spark: SparkSession, root: str) -> DataFrame:
+    """Views whose page is not in the page table."""
     return integrity.check_foreign_key(read_table(spark, root, "pageview_fact"),
                                        read_table(spark, root, "page_dim"))
 
@@ -36,6 +38,7 @@ WHERE f.page_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM page_dim p WHERE p.id
 
 
 def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Views breaking a declared column rule, one row per (id, rule)."""
     return integrity.check_domains(read_table(spark, root, "pageview_fact"))
 
 
@@ -44,6 +47,7 @@ CHECK_DOMAINS_SQL = "\nUNION\n".join(
 
 
 def check_page_hashes(spark: SparkSession, root: str) -> DataFrame:
+    """Pages whose stored hash is not the MD5 of their URL."""
     return integrity.check_page_hashes(read_table(spark, root, "page_dim"))
 
 
@@ -54,6 +58,7 @@ WHERE url_hash IS DISTINCT FROM md5(url_text)
 
 
 def check_unique_url_hash(spark: SparkSession, root: str) -> DataFrame:
+    """URL hashes carried by more than one page."""
     return integrity.check_unique_url_hash(read_table(spark, root, "page_dim"))
 
 
@@ -64,6 +69,7 @@ GROUP BY url_hash HAVING count(*) > 1
 
 
 def unused_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages no view refers to."""
     return integrity.unused_pages(read_table(spark, root, "page_dim"),
                                   read_table(spark, root, "pageview_fact"))
 

@@ -224,8 +224,8 @@ def reset_star_tables(spark: SparkSession, root: str, warehouse: str | None = No
     tables = {
         "page": (distinct_by(read_table(spark, root, "page_dim"), ["id"]), PAGE_DIM),
         "device": (devices, DEVICE_LOOKUP),
-        "fact": (distinct_by(read_table(spark, root, "pageview_fact").select(*FACT_COLUMNS), ["id"]),
-                 PAGEVIEW_FACT),
+        "fact": (distinct_by(read_table(spark, root, "pageview_fact").select(*FACT_COLUMNS),
+                             ["id"]), PAGEVIEW_FACT),
     }
     staged = {name: df.checkpoint(eager=True) for name, (df, _) in tables.items()}
     counts = []

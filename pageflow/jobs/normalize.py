@@ -21,6 +21,7 @@ DEFAULT_AS_OF = "2025-10-01 00:00:00"
 
 
 def encode_devices(spark: SparkSession, root: str) -> DataFrame:
+    """The flat log's device text as device lookup ids."""
     return normalize.encode_devices(read_table(spark, root, "raw_pageview"),
                                     read_table(spark, root, "device_lookup"))
 
@@ -81,7 +82,8 @@ def incremental_page_dim_by_day(spark: SparkSession, root: str,
     target = table_path(wh, "page_dim_by_day")
     pages = read_table(spark, root, "page_dim")
     if not files.exists(spark, target):
-        base = pages.select("id", "url_text", "url_hash", F.lit(None).cast("date").alias("first_day"))
+        base = pages.select("id", "url_text", "url_hash",
+                            F.lit(None).cast("date").alias("first_day"))
         commit_segment(base, target, "base")
     new_pages = normalize.incremental_new_pages(read_table(spark, root, "raw_pageview"), pages)
     new_pages = new_pages.checkpoint(eager=True)
@@ -154,7 +156,8 @@ LEFT JOIN device_lookup d ON d.name = e.dev
 """
 
 
-def export_flat_pageviews(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+def export_flat_pageviews(spark: SparkSession, root: str,
+                          warehouse: str | None = None) -> DataFrame:
     """Write the star schema back as a table in the flat log's format."""
     wh = warehouse_for(spark, "export-flat-pageviews", warehouse)
     flat = pageviews.export_flat_pageviews(read_table(spark, root, "pageview_fact"),

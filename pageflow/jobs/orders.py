@@ -23,6 +23,7 @@ _VALID = f"(status = 'paid' AND amount IS NOT NULL AND {numeric('amount')} AND {
 
 
 def filter_paid(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose status is exactly paid."""
     return orders.filter_paid(_payment(spark, root))
 
 
@@ -30,6 +31,7 @@ FILTER_PAID_SQL = f"SELECT id, user_name, amount, status FROM {_ORDERS} WHERE st
 
 
 def numeric_amount(spark: SparkSession, root: str) -> DataFrame:
+    """Each order's amount as a number, NULL when not numeric."""
     return orders.numeric_amounts(_payment(spark, root))
 
 
@@ -39,6 +41,7 @@ SELECT id, amount, CASE WHEN {numeric('amount')} THEN {_VALUE} END AS amount_val
 
 
 def format_amount(spark: SparkSession, root: str) -> DataFrame:
+    """Report text of every numeric order amount."""
     return orders.formatted_amounts(_payment(spark, root))
 
 
@@ -51,6 +54,7 @@ FROM {_ORDERS} WHERE {numeric('amount')}
 
 
 def filter_valid_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders the report counts: paid with a numeric amount above zero."""
     return orders.filter_valid_orders(_payment(spark, root))
 
 
@@ -60,6 +64,7 @@ SELECT id, user_name, amount, {_VALUE} AS amount_value FROM {_ORDERS} WHERE {_VA
 
 
 def total_paid_unvalidated(spark: SparkSession, root: str) -> DataFrame:
+    """Old-style total of every paid order's amount, negatives included."""
     return orders.total_paid_unvalidated(_payment(spark, root))
 
 
@@ -71,6 +76,7 @@ FROM {_ORDERS} WHERE status = 'paid'
 
 
 def order_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Orders in, and count, total and average of the valid paid ones."""
     return orders.order_summary(_payment(spark, root))
 
 

@@ -54,6 +54,7 @@ WHERE lower(country) = 'ua'
 
 
 def distinct_page_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct (page, visitor) pairs, anonymous as one visitor."""
     return pv.distinct_page_users(_fact(spark, root))
 
 
@@ -61,6 +62,7 @@ DISTINCT_PAGE_USERS_SQL = "SELECT DISTINCT page_id, user_id FROM pageview_fact"
 
 
 def unique_users_by_page(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visitors per page, anonymous views as one."""
     return pv.unique_users_by_page(_fact(spark, root))
 
 
@@ -121,6 +123,7 @@ FROM ranked r LEFT JOIN page_dim p ON p.id = r.page_id
 
 
 def daily_unique_users_by_page(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and page: views and distinct visitors."""
     return pv.daily_unique_users_by_page(_fact(spark, root))
 
 
@@ -132,6 +135,7 @@ FROM pageview_fact GROUP BY 1, 2
 
 
 def page_traffic_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per page: views, known visitors, anonymous views, total duration."""
     return pv.page_traffic_summary(_fact(spark, root), _pages(spark, root))
 
 
@@ -147,6 +151,7 @@ GROUP BY v.page_id, p.url_text
 
 
 def views_by_country_device(spark: SparkSession, root: str) -> DataFrame:
+    """Views and distinct known visitors per country and device."""
     return pv.views_by_country_device(_fact(spark, root), _devices(spark, root))
 
 
@@ -159,6 +164,7 @@ GROUP BY 1, 2
 
 
 def sort_recent_first(spark: SparkSession, root: str) -> DataFrame:
+    """All views, one per id, numbered newest first."""
     return pv.sort_recent_first(_fact(spark, root))
 
 
@@ -170,6 +176,7 @@ FROM (SELECT DISTINCT id, user_id, page_id, country, device_id, created_at, dura
 
 
 def event_details(spark: SparkSession, root: str) -> DataFrame:
+    """Every view with URL, hash and device name, numbered newest first."""
     return pv.event_details(_fact(spark, root), _pages(spark, root), _devices(spark, root))
 
 

@@ -14,6 +14,7 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_datetime(spark: SparkSession, root: str) -> DataFrame:
+    """The flat log's text times as timestamps, NULL for bad text."""
     return rawlog.parsed_times(_raw(spark, root))
 
 
@@ -36,6 +37,7 @@ WHERE event_time BETWEEN TIMESTAMP '2025-09-14 00:00:00' AND TIMESTAMP '2025-09-
 
 
 def url_hash(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct URL of the flat log with its MD5 hash key."""
     return rawlog.url_hashes(_raw(spark, root))
 
 
@@ -43,6 +45,7 @@ URL_HASH_SQL = "SELECT DISTINCT url, md5(url) AS url_hash FROM raw_pageview WHER
 
 
 def unique_users_by_url(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct known visitors per URL of the flat log."""
     return rawlog.unique_users_by_url(_raw(spark, root))
 
 
