@@ -6,6 +6,7 @@ Jobs that change tables work on copies in a writable warehouse folder (see
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,8 @@ from pageflow.sinks.jdbc import jdbc_append, jdbc_read
 from pageflow.sinks.layout import clustered_write
 from pageflow.sources.tables import read_parquet, read_table, scan_table, table_path
 
+LOG = logging.getLogger(__name__)
+
 FACT_CHUNK_ROWS = 200
 RAW_CHUNK_ROWS = 100
 
@@ -259,6 +262,7 @@ def load_raw_pageviews(spark: SparkSession, root: str, n: int = 500, seed: int =
     rows = generate.generate_raw_pageviews(spark, n, seed, start)
     segment = f"load-{uuid.uuid4().hex[:12]}"
     commit_segment(rows, path, segment, max_records_per_file=RAW_CHUNK_ROWS, expected_rows=n)
+    LOG.info("appended %d rows to %s", n, path)
     return read_parquet(spark, f"{path}/seg-{segment}", RAW_PAGEVIEW)
 
 
@@ -272,6 +276,7 @@ def load_fact_pageviews(spark: SparkSession, root: str, n: int = 1000, seed: int
     rows = generate.generate_pageview_events(spark, n, seed, as_of, start)
     segment = f"load-{uuid.uuid4().hex[:12]}"
     commit_segment(rows, path, segment, max_records_per_file=FACT_CHUNK_ROWS, expected_rows=n)
+    LOG.info("appended %d rows to %s", n, path)
     return read_parquet(spark, f"{path}/seg-{segment}", PAGEVIEW_FACT)
 
 
