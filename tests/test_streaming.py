@@ -115,3 +115,15 @@ def test_ingest_stream_over_several_micro_batches(spark, warehouse):
         .parquet(f"{warehouse}/wh/pageview_fact.parquet")
     ids = [r.id for r in fact.select("id").collect()]
     assert len(ids) == len(set(ids)) == sum(r[1] for r in got if r[2])
+
+
+def test_paid_orders_stream_publishes_the_report(spark, warehouse):
+    from pageflow.plans import orders
+    root = data_dir("odd")
+    wh = f"{warehouse}/wh"
+    summary = jobs.stream_paid_orders_summary(spark, root, warehouse=wh)
+    payment = read_table(spark, root, "payment")
+    assert rows_of(summary) == rows_of(orders.order_summary(payment))
+    lines = [r["line"] for r in orders.render_report(payment).orderBy("line_no").collect()]
+    with open(f"{wh}/report/report.txt") as report:
+        assert report.read() == "".join(f"{line}\n" for line in lines)
