@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from pageflow.plans import integrity, orders, pageviews, rawlog
+from pageflow.plans import integrity, normalize, orders, pageviews, rawlog
 from pageflow.schemas import DEVICE_LOOKUP, DEVICE_NAMES, PAGE_DIM, PAGEVIEW_FACT, PAYMENT, RAW_PAGEVIEW
 
 # Made-up order records with known report figures: (id, amount, status).
@@ -114,3 +114,35 @@ def test_flat_top_pages_options(spark):
     folded = {r["url"]: r["unique_users"] for r in
               rawlog.top_pages_raw(raw, case_insensitive=True).collect()}
     assert folded == {"/Product/42": 3, "/product/7": 1}
+
+
+def test_normalisation_rejects_rows_the_star_schema_forbids(spark):
+    # Made-up flat rows: a NULL URL, a 3-letter country, a negative duration,
+    # an unknown device name, and a clean row with odd spacing and case.
+    rows = [(1, 5, None, "UA", "desktop", "2025-09-15 10:00:00", 100),
+            (2, 5, "/a", "UKR", "mobile", "2025-09-15 10:00:00", 100),
+            (3, 5, "/b", "PL", "tablet", "2025-09-15 10:00:00", -1),
+            (4, 5, "/home", " ua", "smart-tv", "2025-9-15 1:2:3", 100),
+            (4, 5, "/home", " ua", "smart-tv", "2025-9-15 1:2:3", 100)]
+    raw = spark.createDataFrame(rows, RAW_PAGEVIEW)
+    _, pages, devices = star(spark)
+    out, new_pages = normalize.normalize_pageviews(raw, pages, devices, "2025-10-01 00:00:00")
+    got = {r["id"]: r for r in out.collect()}
+    assert len(got) == 4
+    assert got[1]["reasons"] == ["url"] and got[1]["page_id"] is None
+    assert got[2]["reasons"] == ["country"]
+    assert got[3]["reasons"] == ["duration_ms"]
+    assert got[4]["reasons"] == [] and got[4]["page_id"] == 1
+    assert (got[4]["country"], got[4]["device_id"]) == ("UA", 4)
+    assert got[4]["created_at"] == dt.datetime(2025, 9, 15, 1, 2, 3)
+    assert new_pages.count() == 0
+
+
+def test_generated_rows_do_not_depend_on_partitioning(spark):
+    from pageflow.plans import generate
+    a = generate.generate_pageview_events(spark, 500, 3, "2025-09-30 12:00:00", 10)
+    b = a.repartition(7)
+    assert sorted(a.collect()) == sorted(b.collect())
+    c = generate.generate_raw_pageviews(spark, 300, 3).coalesce(1)
+    d = generate.generate_raw_pageviews(spark, 300, 3).repartition(5)
+    assert sorted(c.collect()) == sorted(d.collect())
