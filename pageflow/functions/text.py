@@ -51,6 +51,9 @@ def equals_ignore_case(col: Column | str, value: str) -> Column:
     """
     c = _col(col)
     exact = F.lower(c) == F.lit(value.lower())
+    if not value.isascii():
+        # Outside ASCII one letter's case forms need not map one to one.
+        return exact
     variants = case_variants(value)
     if variants is None:
         return exact

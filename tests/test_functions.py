@@ -89,3 +89,8 @@ def test_equals_ignore_case(spark):
     assert sorted(case_variants("ua")) == ["UA", "Ua", "uA", "ua"]
     got = one_col(spark, ["UA", "ua", "Ua", " UA", None, "UKR"], lambda c: equals_ignore_case(c, "UA"))
     assert got == [True, True, True, False, None, False]
+
+
+def test_equals_ignore_case_outside_ascii(spark):
+    got = one_col(spark, ["STRASSE", "straße", "Straße"], lambda c: equals_ignore_case(c, "STRAßE"))
+    assert got == [False, True, True]
