@@ -35,3 +35,18 @@ def clustered_write(df: DataFrame, target: str, layout: str = "country_time",
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     clustered = df.repartitionByRange(n, *folders, *order).sortWithinPartitions(*folders, *order)
     return replace_table(clustered, target, partition_by=folders or None)
+
+
+def bucketed_write(df: DataFrame, table: str, key: str, buckets: int,
+                   sort_by: list[str] | None = None) -> str:
+    """Save ``df`` as catalog table ``table`` bucketed (and sorted) by ``key``.
+
+    Two tables bucketed the same way on their join key (for instance the fact
+    table on ``page_id`` and the page table on ``id``, with the same number of
+    buckets) are joined without shuffling either side: each task reads the
+    matching bucket of both. The table lives in the session catalog's
+    warehouse; the write fails if the table exists.
+    """
+    (df.write.mode("errorifexists").bucketBy(buckets, key)
+     .sortBy(*(sort_by or [key])).saveAsTable(table))
+    return table

@@ -24,7 +24,9 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="pageflow-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app_name="pageflow-tests", shuffle_partitions=8,
+                            extra={"spark.sql.warehouse.dir":
+                                   tempfile.mkdtemp(prefix="pageflow-warehouse-")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -86,3 +86,22 @@ def test_country_time_query_reads_a_clustered_table(spark, warehouse):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(country" in plan
     assert_same_as_sql(got, duck(root), view_jobs.FILTER_COUNTRY_TIME_RANGE_SQL)
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark):
+    from pageflow.sinks.layout import bucketed_write
+    root = data_dir("sf0.001")
+    suffix = uuid.uuid4().hex[:8]
+    fact = read_table(spark, root, "pageview_fact")
+    pages = read_table(spark, root, "page_dim").withColumnRenamed("id", "page_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        bucketed_write(fact, f"fact_{suffix}", "page_id", 8)
+        bucketed_write(pages, f"pages_{suffix}", "page_id", 8)
+        joined = spark.table(f"fact_{suffix}").join(spark.table(f"pages_{suffix}"), "page_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == fact.join(pages, "page_id").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
