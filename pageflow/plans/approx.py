@@ -50,7 +50,7 @@ def approx_top_pages(fact: DataFrame, pages: DataFrame, country: str = DEFAULT_C
         approx_distinct("user_id", True).alias("unique_users_est"))
     ranked = top_k(estimates, k, [F.desc("unique_users_est"), F.asc("page_id")])
     return (ranked.join(page_urls(pages), "page_id", "left")
-            .select("page_id", "url", "unique_users_est", "rank"))
+            .select("page_id", "url", "unique_users_est", "rank").orderBy("rank"))
 
 
 def approx_duration_quantiles(fact: DataFrame) -> DataFrame:

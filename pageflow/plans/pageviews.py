@@ -67,13 +67,14 @@ def top_pages(fact: DataFrame, pages: DataFrame, country: str = DEFAULT_COUNTRY,
                                    nulls_as_one=count_anonymous)
     ranked = top_k(counts, k, [F.desc("unique_users"), F.asc("page_id")])
     return (F.broadcast(ranked).join(page_urls(pages), "page_id")
-            .select("page_id", "url", "unique_users", "rank"))
+            .select("page_id", "url", "unique_users", "rank").orderBy("rank"))
 
 
 def top_pages_by_views(fact: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` pages with the most views (distinct ids), ties by page id."""
     views = count_distinct_values(fact, ["page_id"], "id", "views", nulls_as_one=False)
-    return top_k(views, k, [F.desc("views"), F.asc("page_id")]).select("page_id", "views", "rank")
+    return (top_k(views, k, [F.desc("views"), F.asc("page_id")])
+            .select("page_id", "views", "rank").orderBy("rank"))
 
 
 def top_pages_per_country(fact: DataFrame, pages: DataFrame, lo: TimeBound = MONTH_RANGE[0],

@@ -70,7 +70,7 @@ def top_pages_raw(raw: DataFrame, country: str = DEFAULT_COUNTRY, lo: TimeBound
     counts = count_distinct_values(views, ["url"], "user_id", "unique_users",
                                    nulls_as_one=count_anonymous)
     return (top_k(counts, k, [F.desc("unique_users"), F.asc_nulls_last("url")])
-            .select("url", "unique_users", "rank"))
+            .select("url", "unique_users", "rank").orderBy("rank"))
 
 
 def top_pages_raw_case_insensitive(raw: DataFrame, country: str = DEFAULT_COUNTRY,
@@ -84,7 +84,7 @@ def top_pages_raw_case_insensitive(raw: DataFrame, country: str = DEFAULT_COUNTR
               .agg(F.min("url").alias("url"),
                    F.count_distinct("user_id").alias("unique_users")))
     return (top_k(counts, k, [F.desc("unique_users"), F.asc_nulls_last("url_key")])
-            .select("url", "unique_users", "rank"))
+            .select("url", "unique_users", "rank").orderBy("rank"))
 
 
 def compare_top_pages_models(raw: DataFrame, country: str = DEFAULT_COUNTRY,
