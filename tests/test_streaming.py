@@ -127,3 +127,13 @@ def test_paid_orders_stream_publishes_the_report(spark, warehouse):
     lines = [r["line"] for r in orders.render_report(payment).orderBy("line_no").collect()]
     with open(f"{wh}/report/report.txt") as report:
         assert report.read() == "".join(f"{line}\n" for line in lines)
+
+
+def test_top_pages_stream_over_several_micro_batches(spark, warehouse):
+    from pageflow.plans import pageviews
+    src = data_dir("odd")
+    root = f"{warehouse}/in"
+    fact = _split_table(spark, src, root, "pageview_fact", "id", 3)
+    got = jobs.stream_top_pages(spark, root, warehouse=f"{warehouse}/wh", max_files_per_trigger=1)
+    want = pageviews.top_pages(fact, read_table(spark, src, "page_dim"))
+    assert rows_of(got) == rows_of(want)
