@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageflow.llm.packing import pack_documents
+from pageflow.llm.quality import judge_quality
 from pageflow.llm.shipping import ship_library
 from pageflow.llm.token_files import read_token_files, write_token_files
+from pageflow.llm.toxicity import judge_toxicity
 from pageflow.llm.tokens import decode_documents, encode_documents, load_tokenizer
 from pageflow.session import new_run_dir
 
@@ -55,3 +57,25 @@ def corpus_token_files(spark: SparkSession, root: str) -> DataFrame:
     write_token_files(read_documents(spark, root), tokenizer, folder, end_id=0)
     return read_token_files(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the measures behind the quality rules and whether it is kept."""
+    judged = judge_quality(read_documents(spark, root).select("doc_id", "text"))
+    return judged.select(
+        "doc_id", *(f"measures.{m}" for m in ("n_words", "word_chars", "n_symbols", "n_dup_lines",
+                                              "n_repeat_words")), "base_failed", "kept", "quality")
+
+
+def toxicity_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The labelled categories in the order of the chain: junk text, then toxic text."""
+    return read_documents(spark, root, "labels").select(
+        "doc_id", (1 - F.col("quality")).alias("junk"), F.col("toxic"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the probability of each category and whether it is toxic."""
+    judged = judge_toxicity(read_documents(spark, root).select("doc_id", "text"),
+                            toxicity_labels(spark, root), ["junk", "toxic"])
+    return judged.select("doc_id", F.col("probabilities.junk").alias("junk_probability"),
+                         F.col("probabilities.toxic").alias("toxic_probability"), "toxic")
