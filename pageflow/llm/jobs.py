@@ -15,6 +15,7 @@ from pageflow.llm.packing import pack_documents
 from pageflow.llm.quality import judge_quality
 from pageflow.llm.shipping import ship_library
 from pageflow.llm.token_files import read_token_files, write_token_files
+from pageflow.llm.topk import nearest
 from pageflow.llm.toxicity import judge_toxicity
 from pageflow.llm.tokens import decode_documents, encode_documents, load_tokenizer
 from pageflow.session import new_run_dir
@@ -79,3 +80,8 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
                             toxicity_labels(spark, root), ["junk", "toxic"])
     return judged.select("doc_id", F.col("probabilities.junk").alias("junk_probability"),
                          F.col("probabilities.toxic").alias("toxic_probability"), "toxic")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product."""
+    return nearest(read_documents(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
