@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageflow.llm.lattice import score_documents
 from pageflow.llm.packing import pack_documents
 from pageflow.llm.quality import judge_quality
 from pageflow.llm.shipping import ship_library
@@ -85,3 +86,10 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product."""
     return nearest(read_documents(spark, root, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document; a seventh, picked by a checksum of the id, is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    tokenizer = load_tokenizer(spark, tokenizer_file("word_bpe_49k.json"))
+    return score_documents(read_documents(spark, root), held_out, tokenizer)
