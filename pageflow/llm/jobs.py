@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pageflow.llm.lattice import score_documents
 from pageflow.llm.packing import pack_documents
+from pageflow.llm.passages import remove_repeated_passages
 from pageflow.llm.quality import judge_quality
 from pageflow.llm.shipping import ship_library
 from pageflow.llm.token_files import read_token_files, write_token_files
@@ -93,3 +94,8 @@ def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     tokenizer = load_tokenizer(spark, tokenizer_file("word_bpe_49k.json"))
     return score_documents(read_documents(spark, root), held_out, tokenizer)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its text without passages found earlier in the corpus."""
+    return remove_repeated_passages(read_documents(spark, root).select("doc_id", "text"))
