@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pageflow.llm.lattice import score_documents
+from pageflow.llm.near_duplicates import near_duplicates
 from pageflow.llm.packing import pack_documents
 from pageflow.llm.passages import remove_repeated_passages
 from pageflow.llm.quality import judge_quality
@@ -99,3 +100,9 @@ def scored_documents(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its text without passages found earlier in the corpus."""
     return remove_repeated_passages(read_documents(spark, root).select("doc_id", "text"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the size of its set of 4-word sequences and its group of near copies."""
+    found = near_duplicates(read_documents(spark, root).select("doc_id", "text"), words=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")
