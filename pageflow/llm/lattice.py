@@ -32,6 +32,8 @@ LANGUAGES = 5
 SETS = LANGUAGES + 1
 #: Longer words are followed letter by letter instead of side by side.
 SHORT = 48
+#: Text handled at once; a slice's words are held several times over.
+TEXT_BYTES = 8_000_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 DOCUMENT = ("row bigint, doc_id bigint, held_out boolean, n_tokens bigint, language bigint, known bigint, "
             "base double, score double, words array<bigint>, counts array<int>")
@@ -106,7 +108,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     columns = [_by_language(z) for z in range(SETS)]
 
     def count(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=TEXT_BYTES):
             words, bounds = _lower_words(batch)
             coded = words.dictionary_encode()
             size, owner = len(coded.dictionary), owners(bounds)
@@ -203,7 +205,7 @@ def score_documents(docs: DataFrame, held_out, tokenizer) -> DataFrame:
     def look_up(batches):
         keys, base, scores = table.value
         row = TaskContext.get().partitionId() << 33
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=TEXT_BYTES):
             found, bounds = _lower_words(batch)
             coded = found.dictionary_encode()
             own = hash_strings(coded.dictionary).view(np.int64)
