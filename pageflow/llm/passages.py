@@ -111,13 +111,14 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     becomes empty, and NULL and short texts stay as they are. ``docs`` must be a stored
     table, which gives each row the same number whenever it is read.
     """
-    numbered = docs.withColumn("row", F.monotonically_increasing_id())
-    spans = numbered.select(F.col("doc_id").cast("bigint").alias("doc_id"), "row", "text").mapInArrow(_spans, SPANS)
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    spans = (numbered.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("_row").alias("row"), "text")
+             .mapInArrow(_spans, SPANS))
     place = Window.partitionBy("span").orderBy("doc_id", "row", "begin")
     repeated = (spans.withColumn("place", F.row_number().over(place))
-                .where("later or place > 1")
-                .groupBy("row").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends")))
-    left = F.arrow_udf(_without, "struct<text: string, removed: bigint>")("text", "begins", "ends")
-    return (numbered.join(repeated, "row", "left").withColumn("left", left)
-            .select(*(F.col("left.text").alias("text") if c == "text" else F.col(c) for c in docs.columns
-                      if c != "removed_words"), F.col("left.removed").alias("removed_words")))
+                .where("later or place > 1").groupBy(F.col("row").alias("_row"))
+                .agg(F.collect_list("begin").alias("_begins"), F.collect_list("end").alias("_ends")))
+    left = F.arrow_udf(_without, "struct<text: string, removed: bigint>")("text", "_begins", "_ends")
+    return (numbered.join(repeated, "_row", "left").withColumn("_left", left)
+            .select(*(F.col("_left.text").alias("text") if c == "text" else F.col(c) for c in docs.columns
+                      if c != "removed_words"), F.col("_left.removed").alias("removed_words")))

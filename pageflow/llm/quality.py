@@ -139,7 +139,7 @@ def fit_rules(voted: DataFrame, column: str = "votes", rounds: int = 50) -> dict
     one made-up document for each class and vote, so rare votes stay possible.
     """
     table = voted.groupBy(column).count().collect()
-    cast = np.array([r[column] for r in table], int).reshape(len(table), -1)
+    cast = np.array([r[column] for r in table], int).reshape(len(table), VOTES)
     weight = np.array([r["count"] for r in table], float)
     good = np.where((cast < 0).any(axis=1), 0.1, 0.9)
     rates = np.full((2, VOTES, 3), 1 / 3)
