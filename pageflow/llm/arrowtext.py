@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 24_000_000
+SLICE_BYTES = 8_000_000
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
