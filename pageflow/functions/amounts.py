@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A number: optional spaces, optional sign, digits with an optional point and
 # fraction or a point and digits, an optional exponent, optional spaces.
 # NaN, Infinity, hex, commas and empty text do not match.
-NUMERIC_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+NUMERIC_PATTERN = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 # Exact amounts are carried as decimals wide enough for the sums of a very
 # large table; 12 places keep sub-cent amounts exact.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # year-month-day, optionally one space and hour:minute:second; fields other
 # than the year may be unpadded (2025-9-5 1:2:3).
-TEXT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?$"
+TEXT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?\z"
 
 TEXT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 

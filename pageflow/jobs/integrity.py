@@ -109,7 +109,7 @@ s AS (
          (SELECT count(DISTINCT f.id) FROM pageview_fact f WHERE f.page_id = r.page_id) AS views
   FROM req r)
 SELECT page_id, found, views,
-       found AND (SELECT coalesce(sum(views) FILTER (WHERE found), 0) FROM s) = 0 AS deleted
+       found AND (SELECT coalesce(sum(views), 0) FROM s) = 0 AS deleted
 FROM s
 """
 

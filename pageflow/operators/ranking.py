@@ -12,13 +12,12 @@ def top_k(df: DataFrame, k: int, order_by: list[Column], rank_name: str = "rank"
     """The first ``k`` rows in ``order_by`` order with their 1-based rank.
 
     ``order_by`` must be a total order (end with a unique key) so that ties
-    are cut reproducibly. Spark plans the filtered ``row_number`` as
-    ``TakeOrderedAndProject``: each task keeps only its own best ``k`` rows and
-    just those are merged.
+    are cut reproducibly. Sorting and limiting come first, so each task forwards
+    at most ``k`` rows and only the ``k`` winners are numbered.
     """
     w = Window.orderBy(*order_by)
-    return (df.withColumn(rank_name, F.row_number().over(w).cast("int"))
-            .where(F.col(rank_name) <= k))
+    return (df.orderBy(*order_by).limit(k)
+            .withColumn(rank_name, F.row_number().over(w).cast("int")))
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], k: int, order_by: list[Column],

@@ -50,8 +50,8 @@ def delete_restrict_plan(spark: SparkSession, pages: DataFrame, fact: DataFrame,
                          page_ids: Iterable[int]) -> DataFrame:
     """Per requested page: found, views referring to it, and whether it is deleted.
 
-    The delete happens only when none of the found pages has views; otherwise
-    nothing is deleted. The requested ids are a caller-supplied list.
+    The delete happens only when none of the requested pages has views, pages
+    missing from the dimension included; otherwise nothing is deleted. The requested ids are a caller-supplied list.
     """
     requested = spark.createDataFrame([(int(i),) for i in sorted(set(page_ids))], "page_id bigint")
     found = requested.join(pages.select(F.col("id").alias("page_id")).distinct(), "page_id",
@@ -60,8 +60,8 @@ def delete_restrict_plan(spark: SparkSession, pages: DataFrame, fact: DataFrame,
     status = (views.join(found, "page_id", "left")
               .withColumn("found", F.coalesce("found", F.lit(False))))
     status = status.checkpoint(eager=True)
-    # One scalar decides for the whole request: are there views on any found page?
-    blocking = status.agg(F.sum(F.when(F.col("found"), F.col("views")).otherwise(0))).first()[0]
+    # One scalar decides for the whole request: are there views on any requested page?
+    blocking = status.agg(F.sum("views")).first()[0]
     return (status.withColumn("deleted", F.col("found") & F.lit(not blocking))
             .select("page_id", "found", "views", "deleted"))
 

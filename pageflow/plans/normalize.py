@@ -92,7 +92,7 @@ def normalized_rows(raw: DataFrame, devices: DataFrame) -> DataFrame:
         "id", "user_id", "url", clean_country("country").alias("country"), "device_id",
         parse_datetime("created_at").alias("created_at"), "duration_ms")
     checks = {
-        "country": ~F.coalesce(F.col("country").rlike("^[A-Z]{2}$"), F.lit(False)),
+        "country": ~F.coalesce(F.col("country").rlike(r"^[A-Z]{2}\z"), F.lit(False)),
         "created_at": F.col("created_at").isNull(),
         "duration_ms": outside("duration_ms", 0, UINT32_MAX),
         "url": ~usable_url(),

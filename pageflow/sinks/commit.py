@@ -45,9 +45,15 @@ def replace_table(df: DataFrame, target: str, max_records_per_file: int | None =
             spark.read.parquet(stage).count()
         if written != expected_rows:
             raise RuntimeError(f"staged {written} rows for {target}, expected {expected_rows}")
-    if files.exists(spark, target):
-        files.rename(spark, target, f"{target}.replaced-{_stage_id()}")
-    files.rename(spark, stage, target)
+    previous = f"{target}.replaced-{_stage_id()}" if files.exists(spark, target) else None
+    if previous:
+        files.rename(spark, target, previous)
+    try:
+        files.rename(spark, stage, target)
+    except Exception:
+        if previous:  # readers get the old table back
+            files.rename(spark, previous, target)
+        raise
     return target
 
 
