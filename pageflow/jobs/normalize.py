@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +14,12 @@ from pageflow.operators.integrity import duplicate_keys
 from pageflow.plans import normalize, pageviews
 from pageflow.schemas import FACT_COLUMNS, PAGE_DIM, PAGEVIEW_FACT, RAW_PAGEVIEW
 from pageflow.sinks import files
-from pageflow.sinks.commit import commit_segment, replace_table
+from pageflow.sinks.commit import (
+    commit_per_key,
+    commit_segment,
+    committed_segments,
+    replace_table,
+)
 from pageflow.sources.tables import read_parquet, read_table, table_path
 
 # Load time stamped on new pages when the caller gives none, so that reruns
@@ -74,24 +81,29 @@ def incremental_page_dim_by_day(spark: SparkSession, root: str,
                                 warehouse: str | None = None) -> DataFrame:
     """Grow the page table one log day at a time, committing each day.
 
-    The new pages of all days are numbered in one distributed pass; each day's
-    pages are then committed as their own segment in day order. A restart skips
-    the days already committed and continues with the first missing one.
+    The URLs that the table lacks are numbered in one distributed pass and written
+    once; each day's pages then become visible in day order. A restart continues with
+    the URLs still missing. A URL that turns up late for a day already committed gets
+    the next free id and keeps its own first day.
     """
     wh = warehouse_for(spark, "incremental-page-dim", warehouse)
     target = table_path(wh, "page_dim_by_day")
-    pages = read_table(spark, root, "page_dim")
     if not files.exists(spark, target):
-        base = pages.select("id", "url_text", "url_hash",
-                            F.lit(None).cast("date").alias("first_day"))
+        base = read_table(spark, root, "page_dim").select(
+            "id", "url_text", "url_hash", F.lit(None).cast("date").alias("first_day"))
         commit_segment(base, target, "base")
-    new_pages = normalize.incremental_new_pages(read_table(spark, root, "raw_pageview"), pages)
+    new_pages = normalize.incremental_new_pages(read_table(spark, root, "raw_pageview"),
+                                                read_parquet(spark, target, _BY_DAY))
     new_pages = new_pages.checkpoint(eager=True)
-    days = [r["first_day"] for r in new_pages.select("first_day").distinct().orderBy("first_day")
-            .collect()]
-    for day in days:
-        commit_segment(new_pages.where(F.col("first_day") == F.lit(day)), target,
-                       f"day-{day.isoformat()}")
+    days = new_pages.select("first_day").distinct().orderBy("first_day").collect()
+    if days:
+        done = len(committed_segments(spark, target))
+        steps = spark.createDataFrame([(r["first_day"], done + k) for k, r in enumerate(days)],
+                                      "first_day date, step long")
+        stepped = new_pages.join(F.broadcast(steps), "first_day")
+        ledger = stepped.groupBy("step").agg(F.min("first_day").alias("first_day"),
+                                             F.count(F.lit(1)).alias("pages"))
+        commit_per_key(stepped.select("step", *_BY_DAY.names), ledger, target, key="step")
     return read_parquet(spark, target, _BY_DAY)
 
 
@@ -107,30 +119,35 @@ SELECT (SELECT coalesce(max(id), 0) FROM page_dim) + row_number() OVER (ORDER BY
 """
 
 
+_RAW_ID = T.StructType([T.StructField("id", T.LongType())])
+
+
 def normalize_pageviews(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                         warehouse: str | None = None) -> DataFrame:
     """Flat log to star schema: new pages are appended to the page table,
     accepted rows written as fact rows and rejected rows, with their reasons,
-    to a rejects table. Returns every distinct raw id with its outcome."""
+    to a rejects table. Returns every distinct raw id with its outcome.
+
+    Several loads may go into one ``warehouse``: raw ids that it already holds are
+    skipped, so replaying a load, or repeating one that stopped halfway, adds only
+    what is missing. The result covers all loads."""
     wh = warehouse_for(spark, "normalize-pageviews", warehouse)
     pages_path = working_copy(spark, root, "page_dim", wh)
-    pages = read_parquet(spark, pages_path, PAGE_DIM)
+    fact_path, rejects_path = table_path(wh, "pageview_fact"), table_path(wh, "pageview_rejects")
+    raw = read_table(spark, root, "raw_pageview")
+    for path in (fact_path, rejects_path):
+        if files.exists(spark, path):
+            raw = raw.join(read_parquet(spark, path, _RAW_ID), "id", "left_anti")
     rows, new_pages = normalize.normalize_pageviews(
-        read_table(spark, root, "raw_pageview"), pages, read_table(spark, root, "device_lookup"),
+        raw, read_parquet(spark, pages_path, PAGE_DIM), read_table(spark, root, "device_lookup"),
         as_of)
-    rows = rows.checkpoint(eager=True)
-    fact_path, rejects_path = table_path(wh, "pageview_fact"), table_path(wh, "pageview_rejects")
-    commit_segment(new_pages, pages_path, "normalize")
-    commit_segment(rows.where(F.size("reasons") == 0).select(*FACT_COLUMNS), fact_path, "normalize")
-    commit_segment(rows.where(F.size("reasons") > 0), rejects_path, "normalize")
+    load = f"load-{uuid.uuid4().hex}"
+    commit_segment(new_pages, pages_path, load)
+    commit_segment(rows.where(F.size("reasons") == 0).select(*FACT_COLUMNS), fact_path, load)
+    commit_segment(rows.where(F.size("reasons") > 0), rejects_path, load)
     accepted = read_parquet(spark, fact_path, PAGEVIEW_FACT).withColumn(
         "reasons", F.array().cast("array<string>"))
-    outcome = accepted.unionByName(read_parquet(spark, rejects_path, rows.schema))
-    expected = rows.count()
-    written = outcome.count()
-    if written != expected:
-        raise RuntimeError(f"accepted + rejected = {written}, expected {expected}")
-    return outcome
+    return accepted.unionByName(read_parquet(spark, rejects_path, rows.schema))
 
 
 NORMALIZE_PAGEVIEWS_SQL = f"""

@@ -66,6 +66,15 @@ def quarantine_rows(checked: DataFrame, verdicts: DataFrame) -> DataFrame:
             .select(*BATCH_KEY, *FACT_VALUES, "reasons"))
 
 
+def late_rows(checked: DataFrame, judged: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Rows of already judged batches that are no copies of ``earlier`` arrivals, with
+    the reason ``late`` after any rules they break."""
+    rows = distinct_by(checked.join(judged, "batch_id", "left_semi"), BATCH_KEY)
+    return (rows.join(earlier, BATCH_KEY, "left_anti")
+            .select(*BATCH_KEY, *FACT_VALUES,
+                    F.array_append("reasons", F.lit("late")).alias("reasons")))
+
+
 def distinct_batch_rows(batch: DataFrame) -> DataFrame:
     """One row per (batch_id, row_no): replayed copies count once."""
     return distinct_by(batch, BATCH_KEY)

@@ -70,9 +70,9 @@ def build_page_dim(raw: DataFrame, pages: DataFrame, as_of=None) -> DataFrame:
 
 def incremental_new_pages(raw: DataFrame, pages: DataFrame) -> DataFrame:
     """New pages as the log is replayed day by day: each URL first seen on a day
-    (not in ``pages``) gets an id after those of earlier days, in binary URL
-    order within the day. Numbering on (first_day, url) gives exactly the ids
-    that processing the days one after another would give."""
+    (not in ``pages``, which needs ``id`` and ``url_text``) gets an id after those of
+    earlier days, in binary URL order within the day. Numbering on (first_day, url)
+    gives exactly the ids that processing the days one after another would give."""
     dated = (raw.select("url", F.to_date(parse_datetime("created_at")).alias("day"))
              .where(usable_url() & F.col("day").isNotNull()))
     first = dated.groupBy("url").agg(F.min("day").alias("first_day"))
@@ -109,15 +109,17 @@ def normalize_pageviews(raw: DataFrame, pages: DataFrame, devices: DataFrame, as
     ``new_pages`` the page rows to append for URLs of accepted rows not yet in
     the page table."""
     rows = normalized_rows(raw, devices).checkpoint(eager=True)
-    accepted_urls = rows.where(F.size("reasons") == 0).select("url").distinct()
-    new_pages = new_page_rows(accepted_urls, pages, as_of)
-    lookup = (pages.select("id", "url_text").unionByName(new_pages.select("id", "url_text"))
-              .select(F.col("id").alias("page_id"), F.col("url_text").alias("url")))
-    accepted = F.size("reasons") == 0
-    joined = rows.join(lookup, "url", "left")
-    out = joined.select(
-        "id", "user_id", F.when(accepted, F.col("page_id")).alias("page_id"), "country",
-        "device_id", "created_at", "duration_ms", "reasons")
+    accepted = rows.where(F.size("reasons") == 0)
+    new_pages = new_page_rows(accepted.select("url").distinct(), pages, as_of)
+    # Should two pages share a URL, the one with the smaller id counts.
+    known = pages.groupBy(F.col("url_text").alias("url")).agg(F.min("id").alias("page_id"))
+    lookup = known.unionByName(
+        new_pages.select(F.col("url_text").alias("url"), F.col("id").alias("page_id")))
+    columns = ["id", "user_id", "page_id", "country", "device_id", "created_at", "duration_ms",
+               "reasons"]
+    rejected = rows.where(F.size("reasons") > 0).withColumn("page_id", F.lit(None).cast("long"))
+    out = accepted.join(lookup, "url", "left").select(*columns).unionByName(
+        rejected.select(*columns))
     return out, new_pages
 
 

@@ -22,17 +22,19 @@ from pageflow.operators.ranking import top_k
 from pageflow.plans import loads, normalize, orders
 from pageflow.plans.pageviews import DEFAULT_COUNTRY, DEFAULT_RANGE, in_time_range
 from pageflow.functions import equals_ignore_case, exact_amount
-from pageflow.schemas import FACT_COLUMNS, PAGE_DIM, PAGEVIEW_FACT
+from pageflow.schemas import FACT_COLUMNS, PAGE_DIM, PAGEVIEW_BATCH, PAGEVIEW_FACT
 from pageflow.sinks import files
 from pageflow.sinks.commit import commit_per_key, commit_segment, read_ledgers
 from pageflow.sinks.report import publish_lines
 from pageflow.sources.tables import read_parquet, read_table, table_path
 from pageflow.streaming.runtime import (
-    earliest_per_key,
+    epoch_segment,
     epoch_writer,
     latest_epoch,
     latest_per_key,
+    read_segments,
     run_until_caught_up,
+    segment_epochs,
     stream_table,
 )
 
@@ -204,42 +206,73 @@ _VERDICT = T.StructType([T.StructField("batch_id", T.LongType()),
 
 def stream_ingest_pageview_batches(spark: SparkSession, root: str, warehouse: str | None = None,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Load incoming batches into the fact table as they arrive.
+    """Load incoming batches into the fact table, each batch all or nothing.
 
-    Per micro-batch: check every batch, append each valid one not committed
-    before as its own all-or-nothing segment (ids after the current largest),
-    quarantine the bad rows of rejected batches, and record the verdicts. A
-    replayed batch finds its ledger entry and adds nothing.
+    The stream only stores arriving rows, since a batch may be spread over many
+    micro-batches. Once it has caught up, :func:`settle_batches` judges every new
+    batch on all its rows. A batch is judged once: a replay adds nothing, and rows
+    that first arrive after their batch was judged go to the quarantine table with
+    the reason ``late``, whatever the verdict was.
     """
     wh, ck = _paths(spark, "stream-ingest", warehouse)
-    fact = table_path(wh, "pageview_fact")
-    verdict_out = table_path(wh, "batch_verdicts")
-    quarantine = table_path(wh, "pageview_batch_quarantine")
-    pages = read_table(spark, root, "page_dim")
-    write_verdicts = epoch_writer(verdict_out)
-
-    def ingest(batch: DataFrame, epoch_id: int) -> None:
-        checked = loads.checked_rows(batch, pages).checkpoint(eager=True)
-        verdicts = loads.batch_verdicts(checked).checkpoint(eager=True)
-        done = read_ledgers(spark, fact, LEDGER_SCHEMA).select(
-            F.col("ledger_batch_id").alias("batch_id"))
-        todo = verdicts.where("accepted").select("batch_id").join(done, "batch_id", "left_anti")
-        rows = loads.distinct_batch_rows(checked).join(todo, "batch_id", "left_semi")
-        start = (max_or_zero(read_parquet(spark, fact, PAGEVIEW_FACT), "id")
-                 if files.exists(spark, fact) else 0)
-        numbered = loads.numbered_rows(rows, start)
-        if not numbered.isEmpty():
-            commit_per_key(numbered.select("batch_id", *FACT_COLUMNS), loads.batch_ledger(numbered),
-                           fact, max_records_per_file=200)
-        commit_segment(loads.quarantine_rows(checked, verdicts), quarantine,
-                       f"epoch-{epoch_id:012d}")
-        write_verdicts(verdicts.select("batch_id", "row_count",
-                                       F.col("accepted").alias("committed")), epoch_id)
+    arrivals = table_path(wh, "pageview_batch_arrivals")
+
+    def store(batch: DataFrame, epoch_id: int) -> None:
+        commit_segment(batch, arrivals, epoch_segment(epoch_id))
 
     source = stream_table(spark, root, "pageview_batch", max_files_per_trigger)
-    run_until_caught_up(source.writeStream.foreachBatch(ingest), f"{ck}/ingest")
-    # A batch is judged when it first arrives; replays later cannot change that.
-    return earliest_per_key(spark, verdict_out, _VERDICT, ["batch_id"])
+    run_until_caught_up(source.writeStream.foreachBatch(store), f"{ck}/ingest")
+    settle_batches(spark, wh, read_table(spark, root, "page_dim"))
+    return read_parquet(spark, table_path(wh, "batch_verdicts"), _VERDICT)
+
+
+def settle_batches(spark: SparkSession, wh: str, pages: DataFrame) -> None:
+    """Judge the stored batches that have no verdict yet and carry the verdicts out.
+
+    Verdicts are written first and the quarantine segment of the same name last, so
+    a run that stopped in between is finished from its own verdicts before newer
+    arrivals are judged.
+    """
+    arrivals, verdict_out, quarantine = (table_path(wh, name) for name in (
+        "pageview_batch_arrivals", "batch_verdicts", "pageview_batch_quarantine"))
+    arrived = segment_epochs(spark, arrivals)
+    judged = segment_epochs(spark, verdict_out)
+    finished = segment_epochs(spark, quarantine)
+    ends = [e for e in judged if e not in finished]
+    if arrived and (not judged or arrived[-1] > judged[-1]):
+        ends.append(arrived[-1])
+    for end in ends:
+        before = max((e for e in judged if e < end), default=-1)
+        rows = read_segments(spark, arrivals, [e for e in arrived if before < e <= end],
+                             PAGEVIEW_BATCH)
+        known = read_segments(spark, verdict_out, [e for e in judged if e < end], _VERDICT)
+        checked = loads.checked_rows(rows, pages).checkpoint(eager=True)
+        new = loads.batch_verdicts(checked).join(known, "batch_id", "left_anti")
+        commit_segment(new.select("batch_id", "row_count", F.col("accepted").alias("committed")),
+                       verdict_out, epoch_segment(end))
+        verdicts = read_segments(spark, verdict_out, [end], _VERDICT)
+        _append_committed(spark, checked, verdicts, table_path(wh, "pageview_fact"))
+        earlier = read_segments(spark, arrivals, [e for e in arrived if e <= before],
+                                PAGEVIEW_BATCH)
+        late = loads.late_rows(checked, known, earlier)
+        bad = loads.quarantine_rows(
+            checked, verdicts.select("batch_id", F.col("committed").alias("accepted")))
+        commit_segment(bad.unionByName(late), quarantine, epoch_segment(end))
+
+
+def _append_committed(spark: SparkSession, checked: DataFrame, verdicts: DataFrame,
+                      fact: str) -> None:
+    """Append the rows of committed batches that the fact table does not hold yet."""
+    done = read_ledgers(spark, fact, LEDGER_SCHEMA).select(
+        F.col("ledger_batch_id").alias("batch_id"))
+    todo = verdicts.where("committed").select("batch_id").join(done, "batch_id", "left_anti")
+    rows = loads.distinct_batch_rows(checked).join(todo, "batch_id", "left_semi")
+    start = (max_or_zero(read_parquet(spark, fact, PAGEVIEW_FACT), "id")
+             if files.exists(spark, fact) else 0)
+    numbered = loads.numbered_rows(rows, start)
+    if not numbered.isEmpty():
+        commit_per_key(numbered.select("batch_id", *FACT_COLUMNS), loads.batch_ledger(numbered),
+                       fact)
 
 
 _NORMALIZED = T.StructType([
@@ -268,13 +301,12 @@ def stream_normalize_raw_pageviews(spark: SparkSession, root: str, warehouse: st
     devices = read_table(spark, root, "device_lookup")
 
     def convert(batch: DataFrame, epoch_id: int) -> None:
-        segment = f"epoch-{epoch_id:012d}"
+        segment = epoch_segment(epoch_id)
+        # A replayed micro-batch finds its pages in the table and keeps their ids.
         pages = read_parquet(spark, pages_path, PAGE_DIM)
         rows, new_pages = normalize.normalize_pageviews(batch, pages, devices, as_of)
-        commit_segment(new_pages, pages_path, segment)
-        pages = read_parquet(spark, pages_path, PAGE_DIM)
-        rows, _ = normalize.normalize_pageviews(batch, pages, devices, as_of)
         rows = rows.checkpoint(eager=True)
+        commit_segment(new_pages, pages_path, segment)
         commit_segment(rows.where(F.size("reasons") == 0).select(*FACT_COLUMNS), fact, segment)
         commit_segment(rows.where(F.size("reasons") > 0), rejects, segment)
         commit_segment(rows.select("id", "page_id", "country", "device_id", "created_at",

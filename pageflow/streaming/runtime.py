@@ -11,10 +11,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pageflow.schemas import SCHEMAS
 from pageflow.sinks import files
-from pageflow.sinks.commit import commit_segment
+from pageflow.sinks.commit import commit_segment, committed_segments
 from pageflow.sources.tables import table_path
 
 EPOCH = "_epoch"
+SEGMENT = "epoch-"
+
+
+def epoch_segment(epoch_id: int) -> str:
+    """Name of the segment that holds a micro-batch's rows."""
+    return f"{SEGMENT}{epoch_id:012d}"
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -48,10 +54,26 @@ def epoch_writer(table: str) -> Callable[[DataFrame, int], None]:
     as segment ``epoch-<id>``, tagged with the epoch; replays change nothing."""
     def write(batch: DataFrame, epoch_id: int) -> None:
         commit_segment(batch.withColumn(EPOCH, F.lit(epoch_id).cast("long")), table,
-                       f"epoch-{epoch_id:012d}")
+                       epoch_segment(epoch_id))
     return write
 
 
+def segment_epochs(spark: SparkSession, table: str) -> list[int]:
+    """Epochs that have a segment in ``table``, ascending."""
+    prefix = f"seg-{SEGMENT}"
+    return sorted(int(n[len(prefix):]) for n in committed_segments(spark, table)
+                  if n.startswith(prefix))
+
+
+def read_segments(spark: SparkSession, table: str, epochs: list[int],
+                  schema: T.StructType) -> DataFrame:
+    """Rows of the given epochs' segments."""
+    if not epochs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(
+        *[f"{table}/seg-{epoch_segment(e)}" for e in epochs])
+
+
 def read_epochs(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     full = T.StructType(schema.fields + [T.StructField(EPOCH, T.LongType())])
     if not files.exists(spark, table):
@@ -70,17 +92,7 @@ def latest_per_key(spark: SparkSession, table: str, schema: T.StructType,
     return latest.select(*keys, *[F.col("_pf_latest")[v].alias(v) for v in values])
 
 
-def earliest_per_key(spark: SparkSession, table: str, schema: T.StructType,
-                     keys: list[str]) -> DataFrame:
-    """First value of every key: the row of the earliest epoch that emitted it."""
-    rows = read_epochs(spark, table, schema)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    first = rows.groupBy(*keys).agg(F.min_by(F.struct(*values), EPOCH).alias("_pf_first"))
-    return first.select(*keys, *[F.col("_pf_first")[v].alias(v) for v in values])
-
-
 def latest_epoch(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """Rows of the latest epoch only (for results rewritten whole each time)."""
-    rows = read_epochs(spark, table, schema)
-    last = rows.agg(F.max(EPOCH)).first()[0]
-    return rows.where(F.col(EPOCH) == F.lit(last)).drop(EPOCH)
+    """Rows of the latest epoch only (for results rewritten whole each time); none
+    when that epoch left the result empty."""
+    return read_segments(spark, table, segment_epochs(spark, table)[-1:], schema)

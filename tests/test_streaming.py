@@ -137,3 +137,59 @@ def test_top_pages_stream_over_several_micro_batches(spark, warehouse):
     got = jobs.stream_top_pages(spark, root, warehouse=f"{warehouse}/wh", max_files_per_trigger=1)
     want = pageviews.top_pages(fact, read_table(spark, src, "page_dim"))
     assert rows_of(got) == rows_of(want)
+
+
+def _batch_rows(spark, rows):
+    """Made-up batch rows (batch_id, row_no, page_id) with valid other values."""
+    import datetime as dt
+    from pageflow.schemas import PAGEVIEW_BATCH
+    at = dt.datetime(2025, 9, 1, 12)
+    return spark.createDataFrame(
+        [{"batch_id": b, "row_no": n, "user_id": 7, "page_id": page, "country": "UA",
+          "device_id": 1, "created_at": at, "duration_ms": 10} for b, n, page in rows],
+        PAGEVIEW_BATCH).coalesce(1)
+
+
+def test_ingest_judges_a_batch_on_all_its_files(spark, warehouse):
+    from pageflow.schemas import PAGE_DIM
+    root, wh = f"{warehouse}/in", f"{warehouse}/wh"
+    spark.createDataFrame([(1, "h", "/", None)], PAGE_DIM).write.parquet(
+        table_path(root, "page_dim"))
+    arriving = table_path(root, "pageview_batch")
+
+    def run():
+        return rows_of(jobs.stream_ingest_pageview_batches(spark, root, warehouse=wh,
+                                                           max_files_per_trigger=1))
+
+    def stored(name):
+        return spark.read.option("recursiveFileLookup", "true").parquet(table_path(wh, name))
+
+    # Both batches are split over two files; batch 6 has its bad row in the second.
+    _batch_rows(spark, [(5, 1, 1), (5, 2, 1), (6, 1, 1)]).write.mode("append").parquet(arriving)
+    _batch_rows(spark, [(5, 3, 1), (5, 4, 1), (6, 2, 99)]).write.mode("append").parquet(arriving)
+    assert run() == [(5, 4, True), (6, 2, False)]
+    assert sorted(r.id for r in stored("pageview_fact").collect()) == [1, 2, 3, 4]
+    # Later: a copy of a known row, a late row of each old batch, and a new batch.
+    _batch_rows(spark, [(5, 1, 1), (5, 9, 1), (6, 9, 99), (7, 1, 1)]).write.mode(
+        "append").parquet(arriving)
+    assert run() == run() == [(5, 4, True), (6, 2, False), (7, 1, True)]
+    assert sorted(r.id for r in stored("pageview_fact").collect()) == [1, 2, 3, 4, 5]
+    set_aside = {(r.batch_id, r.row_no): r.reasons[-1] for r in
+                 stored("pageview_batch_quarantine").collect()}
+    assert set_aside == {(6, 2): "page_missing", (5, 9): "late", (6, 9): "late"}
+
+
+def test_top_pages_stream_drops_an_unknown_leader(spark, warehouse):
+    import datetime as dt
+    from pageflow.schemas import PAGE_DIM
+    root = f"{warehouse}/in"
+    spark.createDataFrame([(1, "h", "/", None)], PAGE_DIM).write.parquet(
+        table_path(root, "page_dim"))
+    at = dt.datetime(2025, 9, 10)
+    for views in ([(1, 1, 1)], [(2, 1, 99), (3, 2, 99)]):  # page 99 takes the lead
+        spark.createDataFrame([(i, u, p, "UA", 1, at, 5) for i, u, p in views],
+                              PAGEVIEW_FACT).coalesce(1).write.mode("append").parquet(
+            table_path(root, "pageview_fact"))
+    got = jobs.stream_top_pages(spark, root, lo="2025-09-01 00:00:00", hi="2025-09-30 00:00:00",
+                                k=1, warehouse=f"{warehouse}/wh", max_files_per_trigger=1)
+    assert got.collect() == []
