@@ -3,11 +3,15 @@ so they stay inside whole-stage code generation."""
 
 from pageflow.functions.amounts import (
     NUMERIC_PATTERN,
+    amount_sums,
+    average_of,
+    digits_text,
     exact_amount,
     format_amount,
     is_numeric,
     numeric_amount,
     plain_decimal_text,
+    total_of,
 )
 from pageflow.functions.datetime import (
     format_datetime,
@@ -25,7 +29,8 @@ from pageflow.functions.text import (
 )
 
 __all__ = [
-    "NUMERIC_PATTERN", "exact_amount", "format_amount", "is_numeric", "numeric_amount",
+    "NUMERIC_PATTERN", "exact_amount", "amount_sums", "average_of", "digits_text", "total_of",
+    "format_amount", "is_numeric", "numeric_amount",
     "plain_decimal_text", "format_datetime", "parse_datetime", "shift_days", "shift_seconds",
     "timestamp_literal", "case_variants", "clean_country", "clean_device", "equals_ignore_case",
     "url_hash",

@@ -11,11 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pageflow.functions import (
+    amount_sums,
+    average_of,
+    digits_text,
     exact_amount,
     format_amount,
     is_numeric,
     numeric_amount,
     plain_decimal_text,
+    total_of,
 )
 from pageflow.operators.dedupe import distinct_by
 from pageflow.operators.integrity import duplicate_keys
@@ -61,29 +65,43 @@ def filter_valid_orders(payment: DataFrame) -> DataFrame:
 
 def total_paid_unvalidated(payment: DataFrame) -> DataFrame:
     """Old-style total: every paid order's numeric amount, negatives included."""
-    paid = distinct_orders(payment).where(is_paid())
-    total = F.coalesce(F.sum(exact_amount("amount")), F.lit(0)).cast(LEGACY_TOTAL_TYPE)
-    return paid.agg(total.alias("total_paid"))
+    paid = distinct_orders(payment).where(is_paid()).agg(*amount_sums("amount", F.lit(True)))
+    total = total_of(F.col("whole_sum"), F.col("part_sum"))
+    return paid.select(total.alias("total")).select(
+        digits_text(F.col("total")).cast(LEGACY_TOTAL_TYPE).alias("total_paid"))
 
 
-def exact_summary(payment: DataFrame) -> DataFrame:
-    """One row: orders_in, valid_orders, and the exact decimal total and average
-    (both 0 when nothing is valid). Partial sums are combined per task, so only
-    one row per task is shuffled."""
-    orders = distinct_orders(payment)
+def summary_aggregates() -> list[Column]:
+    """Counts and sums over distinct orders, for :func:`with_totals`."""
     valid = is_valid()
-    summary = orders.agg(
-        F.count(F.lit(1)).alias("orders_in"),
-        F.count_if(valid).alias("valid_orders"),
-        F.coalesce(F.sum(F.when(valid, exact_amount("amount"))), F.lit(0)).alias("total"))
-    return summary.withColumn(
-        "average", F.coalesce(F.try_divide(F.col("total"), F.col("valid_orders")), F.lit(0)))
+    return [F.count(F.lit(1)).alias("orders_in"), F.count_if(valid).alias("valid_orders"),
+            *amount_sums("amount", valid)]
+
+
+def with_totals(sums: DataFrame) -> DataFrame:
+    """orders_in, valid_orders, and the exact digits of the total and the average
+    (both 0 when nothing is valid)."""
+    whole, part = F.col("whole_sum"), F.col("part_sum")
+    return sums.select("orders_in", "valid_orders", total_of(whole, part).alias("total"),
+                       average_of(whole, part, F.col("valid_orders")).alias("average"))
+
+
+def exact_summary(payment: DataFrame) -> DataFrame:
+    """One row of counts, total and average. Partial sums are combined per task, so
+    only one row per task is shuffled."""
+    return with_totals(distinct_orders(payment).agg(*summary_aggregates()))
+
+
+def summary_numbers(summary: DataFrame) -> DataFrame:
+    """:func:`with_totals` with total and average as doubles."""
+    return summary.select(
+        "orders_in", "valid_orders",
+        digits_text(F.col("total")).cast("double").alias("total_paid"),
+        digits_text(F.col("average")).cast("double").alias("avg_amount"))
 
 
 def order_summary(payment: DataFrame) -> DataFrame:
-    return exact_summary(payment).select(
-        "orders_in", "valid_orders", F.col("total").cast("double").alias("total_paid"),
-        F.col("average").cast("double").alias("avg_amount"))
+    return summary_numbers(exact_summary(payment))
 
 
 def summary_lines(summary: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pageflow.operators.numbering import max_or_zero
 from pageflow.operators.ranking import top_k
 from pageflow.plans import loads, normalize, orders
 from pageflow.plans.pageviews import DEFAULT_COUNTRY, DEFAULT_RANGE, in_time_range
-from pageflow.functions import equals_ignore_case, exact_amount
+from pageflow.functions import equals_ignore_case
 from pageflow.schemas import FACT_COLUMNS, PAGE_DIM, PAGEVIEW_BATCH, PAGEVIEW_FACT
 from pageflow.sinks import files
 from pageflow.sinks.commit import commit_per_key, commit_segment, read_ledgers
@@ -174,21 +174,13 @@ def stream_paid_orders_summary(spark: SparkSession, root: str, warehouse: str |
     report is republished atomically after every micro-batch."""
     wh, ck = _paths(spark, "stream-paid-orders", warehouse)
     out, report = table_path(wh, "order_summary"), f"{wh}/report/report.txt"
-    valid = orders.is_valid()
     summary = (stream_table(spark, root, "payment", max_files_per_trigger)
-               .dropDuplicates(["id"])
-               .agg(F.count(F.lit(1)).alias("orders_in"),
-                    F.count_if(valid).alias("valid_orders"),
-                    F.coalesce(F.sum(F.when(valid, exact_amount("amount"))), F.lit(0))
-                    .alias("total")))
+               .dropDuplicates(["id"]).agg(*orders.summary_aggregates()))
     write = epoch_writer(out)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        exact = batch.withColumn("average", F.coalesce(
-            F.try_divide(F.col("total"), F.col("valid_orders")), F.lit(0))).checkpoint(eager=True)
-        write(exact.select("orders_in", "valid_orders",
-                           F.col("total").cast("double").alias("total_paid"),
-                           F.col("average").cast("double").alias("avg_amount")), epoch_id)
+        exact = orders.with_totals(batch).checkpoint(eager=True)
+        write(orders.summary_numbers(exact), epoch_id)
         publish_lines(orders.summary_lines(exact), report)
 
     run_until_caught_up(summary.writeStream.outputMode("complete").foreachBatch(publish),

@@ -94,3 +94,23 @@ def test_equals_ignore_case(spark):
 def test_equals_ignore_case_outside_ascii(spark):
     got = one_col(spark, ["STRASSE", "straße", "Straße"], lambda c: equals_ignore_case(c, "STRAßE"))
     assert got == [False, True, True]
+
+
+def test_amounts_of_any_size_are_exact(spark):
+    values = ["1e-13", "1.0000000000001", "1e27", "-0.004", "-0.005", "9.995", "199.999", "0.125",
+              "0e9", ".5", "1e3", "12.50e1", "-1e-999999999999", "1" * 45 + ".25"]
+    got = one_col(spark, values, lambda c: format_amount(exact_amount(c)))
+    assert got == ["0.00", "1.00", "1" + "0" * 27, "0.00", "-0.01", "10.00", "200.00", "0.13",
+                   "0", "0.50", "1000", "125", "0.00", "1" * 45 + ".25"]
+
+
+def test_sums_keep_large_and_small_amounts(spark):
+    from pageflow.plans import orders
+    def paid(*amounts):
+        return spark.createDataFrame([(i, "made up", a, "paid") for i, a in enumerate(amounts)],
+                                     "id long, user_name string, amount string, status string")
+    lines = [r.line for r in orders.render_report(paid("1e27", "0.25", "1e-13")).collect()]
+    assert lines[2:] == ["Total paid: 1" + "0" * 27 + ".25", "Avg amount: " + "3" * 27 + ".42"]
+    assert orders.order_summary(paid("1e27")).first()[2:] == (1e27, 1e27)
+    assert orders.order_summary(paid("abc")).first()[2:] == (0.0, 0.0)
+    assert str(orders.total_paid_unvalidated(paid("-5", "0.5", "-0.25")).first()[0]) == "-4.750000"
