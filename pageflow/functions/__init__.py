@@ -12,6 +12,7 @@ from pageflow.functions.amounts import (
     numeric_amount,
     plain_decimal_text,
     total_of,
+    whole_and_part,
 )
 from pageflow.functions.datetime import (
     format_datetime,
@@ -29,7 +30,7 @@ from pageflow.functions.text import (
 )
 
 __all__ = [
-    "NUMERIC_PATTERN", "exact_amount", "amount_sums", "average_of", "digits_text", "total_of",
+    "NUMERIC_PATTERN", "exact_amount", "amount_sums", "average_of", "digits_text", "total_of", "whole_and_part",
     "format_amount", "is_numeric", "numeric_amount",
     "plain_decimal_text", "format_datetime", "parse_datetime", "shift_days", "shift_seconds",
     "timestamp_literal", "case_variants", "clean_country", "clean_device", "equals_ignore_case",

@@ -102,10 +102,15 @@ def format_amount(value: Column | str) -> Column:
 
 
 def amount_sums(amount: Column | str, counted: Column) -> list[Column]:
-    """Aggregates for :func:`total_of`: the ``counted`` amounts' whole parts and their
-    fractions in units of 10^-24, so that neither limits the other. Sums from 1e38 on
-    fail the job."""
-    exact = exact_amount(amount)
+    """Aggregates over the ``counted`` amounts, for :func:`whole_and_part`.
+
+    A text of at most 12 characters without an exponent fits a decimal exactly and is
+    summed as one, which is fast. All others are summed digit by digit: their whole
+    parts and their fractions in units of 10^-24. Sums from 1e38 on fail the job.
+    """
+    text = F.trim(_col(amount))
+    short = (F.length(text) <= 12) & ~F.contains(F.lower(text), F.lit("e"))
+    numeric = counted & is_numeric(amount)
 
     def signed(v: Column, digits: Column) -> Column:
         number = F.concat(F.when(v["negative"], "-").otherwise(""), F.lit("0"), digits)
@@ -114,12 +119,25 @@ def amount_sums(amount: Column | str, counted: Column) -> list[Column]:
     def units(v: Column) -> Column:
         return F.rpad(F.left(v["fraction"], F.lit(PLACES)), PLACES, "0")
 
+    def total(value: Column, scale: int, name: str) -> Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast(f"decimal(38,{scale})").alias(name)
+
+    exact = exact_amount(amount)
     whole = _let(exact, lambda v: signed(v, v["whole"]))
     part = _let(exact, lambda v: signed(v, units(v)))
-    return [F.coalesce(F.sum(F.when(counted, whole)), F.lit(0)).cast("decimal(38,0)")
-            .alias("whole_sum"),
-            F.coalesce(F.sum(F.when(counted, part)), F.lit(0)).cast("decimal(38,0)")
-            .alias("part_sum")]
+    return [total(F.when(numeric & short, text.cast("decimal(28,12)")), 12, "short_sum"),
+            total(F.when(numeric & ~short, whole), 0, "whole_sum"),
+            total(F.when(numeric & ~short, part), 0, "part_sum")]
+
+
+def whole_and_part() -> tuple[Column, Column]:
+    """The sums of :func:`amount_sums` as one whole number and units of 10^-24."""
+    short = F.col("short_sum")
+    rest = (short % 1).cast("decimal(13,12)")
+    trillion = F.lit(10 ** 12).cast("decimal(13,0)")
+    units = (rest * trillion).cast("decimal(13,0)") * trillion
+    return ((F.col("whole_sum") + (short - rest).cast("decimal(38,0)")).cast("decimal(38,0)"),
+            (F.col("part_sum") + units).cast("decimal(38,0)"))
 
 
 def total_of(whole: Column, part: Column) -> Column:

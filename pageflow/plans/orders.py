@@ -20,6 +20,7 @@ from pageflow.functions import (
     numeric_amount,
     plain_decimal_text,
     total_of,
+    whole_and_part,
 )
 from pageflow.operators.dedupe import distinct_by
 from pageflow.operators.integrity import duplicate_keys
@@ -66,7 +67,7 @@ def filter_valid_orders(payment: DataFrame) -> DataFrame:
 def total_paid_unvalidated(payment: DataFrame) -> DataFrame:
     """Old-style total: every paid order's numeric amount, negatives included."""
     paid = distinct_orders(payment).where(is_paid()).agg(*amount_sums("amount", F.lit(True)))
-    total = total_of(F.col("whole_sum"), F.col("part_sum"))
+    total = total_of(*whole_and_part())
     return paid.select(total.alias("total")).select(
         digits_text(F.col("total")).cast(LEGACY_TOTAL_TYPE).alias("total_paid"))
 
@@ -81,7 +82,7 @@ def summary_aggregates() -> list[Column]:
 def with_totals(sums: DataFrame) -> DataFrame:
     """orders_in, valid_orders, and the exact digits of the total and the average
     (both 0 when nothing is valid)."""
-    whole, part = F.col("whole_sum"), F.col("part_sum")
+    whole, part = whole_and_part()
     return sums.select("orders_in", "valid_orders", total_of(whole, part).alias("total"),
                        average_of(whole, part, F.col("valid_orders")).alias("average"))
 
