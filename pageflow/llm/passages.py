@@ -14,19 +14,32 @@ from pageflow.llm.arrowtext import bytes_of, hash_strings, mix, owners, slices,
 #: A run has at least two sentences and this many words.
 RUN_WORDS = 20
 CLOSING = np.frombuffer(b".!?,;:", np.uint8)
-#: Where no mark closes a sentence, about one word in so many does, picked by its hash.
-LONGEST = 16
+#: Of so many words without such a mark, the one with the smallest hash closes a sentence.
+#: A passage of 50 words then holds a sufficient run that is cut alike in every document.
+LONGEST = 8
 BASE = 0x9E3779B97F4A7C15
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SPANS = "span bigint, doc_id bigint, row bigint, begin int, end int, later boolean"
 
 
-def sentence_runs(words: pa.Array, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First word and end (exclusive) of the shortest sufficient run from and up to each sentence."""
+def sentence_ends(words: pa.Array, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether each word closes a sentence; among any ``LONGEST`` words in a row one does."""
     raw, ends = bytes_of(words)
-    closes = np.isin(raw[ends[1:] - 1], CLOSING) | (hashes % np.uint64(LONGEST) == 0)
+    closes = np.isin(raw[ends[1:] - 1], CLOSING)
     closes[bounds[1:][np.diff(bounds) > 0] - 1] = True
-    end = np.flatnonzero(closes) + 1
+    # Windows that hold a closing word have the minimum 0, which no other word equals.
+    ranks = np.where(closes, np.uint64(0), np.maximum(hashes, np.uint64(1)))
+    count = len(ranks) - LONGEST + 1
+    if count > 0:
+        least = np.minimum.reduce([ranks[k:k + count] for k in range(LONGEST)])
+        for k in range(LONGEST):
+            closes[k:k + count] |= ranks[k:k + count] == least
+    return closes
+
+
+def sentence_runs(words: pa.Array, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First word and end (exclusive) of the shortest sufficient run from and up to each sentence."""
+    end = np.flatnonzero(sentence_ends(words, hashes, bounds)) + 1
     begin = np.concatenate([[0], end[:-1]])[:len(end)]
     document, n = owners(bounds)[begin], len(end)
     each = np.arange(n)
@@ -106,8 +119,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     The first occurrence, by ``doc_id``, row and place, stays whole. ``text`` becomes
     what is left and ``removed_words`` counts the words cut; all rows and other columns
-    stay. Sentences end at punctuation; only runs of two or more with at least 20 words
-    count, so short common phrases are left alone. A later copy of a whole document
+    stay. Sentences end at punctuation and, where it is sparse, at words picked by their
+    hashes; only runs of two or more with at least 20 words count, so short common phrases
+    are left alone, and passages of 50 words are always found. A later copy of a whole document
     becomes empty, and NULL and short texts stay as they are. ``docs`` must be a stored
     table, which gives each row the same number whenever it is read.
     """

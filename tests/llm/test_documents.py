@@ -177,6 +177,17 @@ def test_shared_passage_stays_once(docs, rows):
     assert left[60 * 3].row == "clash"
 
 
+def test_shared_passages_without_punctuation_are_found(spark, tmp_path):
+    rng = random.Random(11)
+    made_up = lambda n: " ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(n))
+    passages = [made_up(51) for _ in range(200)]
+    texts = [f"{made_up(30)} {p} {made_up(30)}" for p in passages] + [f"{made_up(9)} {p}" for p in passages]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents")
+    left = remove_repeated_passages(spark.read.parquet(f"{tmp_path}/documents")).collect()
+    removed = {r.doc_id: r.removed_words for r in left}
+    assert all(removed[i] == 0 and 20 <= removed[i + 200] <= 51 for i in range(200))
+
+
 def test_lattice_scores_and_base(docs, rows):
     found = score_documents(docs, F.col("doc_id") % 7 == 2,
                             load_tokenizer(docs.sparkSession, jobs.tokenizer_file("word_bpe_49k.json"))).collect()
