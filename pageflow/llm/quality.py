@@ -35,7 +35,8 @@ RULES = (
     ("word_chars", "n_words", 15.0),
 )
 #: One more rule votes good on plain prose, where every share stays below this part
-#: of its limit, and abstains otherwise.
+#: of its limit, and abstains otherwise. That abstention is no evidence: between the two
+#: limits a document is neither plain prose nor bad.
 PROSE = 0.6
 VOTES = len(RULES) + 1
 
@@ -135,10 +136,11 @@ def fit_rules(voted: DataFrame, column: str = "votes", rounds: int = 50) -> dict
     vote on good and on bad documents.
 
     Documents count by their combination of votes, of which there are at most three
-    to the power of the number of rules, however large the table. Every count gets
-    one made-up document for each class and vote, so rare votes stay possible.
+    to the power of the number of rules, however large the table. Those on which all
+    rules abstain teach nothing and are left out. Every count gets one made-up document
+    for each class and vote, so rare votes stay possible.
     """
-    table = voted.groupBy(column).count().collect()
+    table = [r for r in voted.groupBy(column).count().collect() if any(r[column])]
     cast = np.array([r[column] for r in table], int).reshape(len(table), VOTES)
     weight = np.array([r["count"] for r in table], float)
     good = np.where((cast < 0).any(axis=1), 0.1, 0.9)
@@ -161,6 +163,8 @@ def posterior(model: dict, column: str = "votes") -> Column:
     odds = F.lit(math.log(model["prior"] / (1 - model["prior"])))
     for j in range(VOTES):
         weights = [math.log(g / b) for b, g in zip(bad[j], good[j], strict=True)]
+        if j == VOTES - 1:
+            weights[1] = 0.0  # the prose rule abstains
         odds = odds + F.element_at(F.array(*map(F.lit, weights)), F.col(column)[j] + 2)
     return 1 / (1 + F.exp(-odds))
 

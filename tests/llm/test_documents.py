@@ -121,6 +121,20 @@ def test_quality_measures_and_clashing_columns(spark, docs, rows):
     assert judge_quality(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("tables", [10, 900])
+def test_documents_without_a_bad_vote_are_kept(spark, tables):
+    rng = random.Random(5)
+    made_up = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    numbers = lambda n: [str(rng.randrange(10**6)) for _ in range(n)]
+    texts = [made_up(80) for _ in range(600)] + [made_up(64) + numbers(16) for _ in range(tables)]
+    for _ in range(30):  # invented junk that one rule each finds
+        texts += [made_up(40) + numbers(40), made_up(40) + [w.upper() for w in made_up(40)],
+                  made_up(40) + [f"{w}#" for w in made_up(40)], ["".join(made_up(4)) for _ in range(80)]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    judged = judge_quality(docs).select("doc_id", "kept").collect()
+    assert {r.doc_id for r in judged if r.kept} == set(range(600 + tables))
+
+
 def reference_groups(rows, size, percent):
     sets = []
     for r in rows:
