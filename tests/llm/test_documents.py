@@ -255,6 +255,31 @@ def test_licences_and_inheritance(spark):
                      "z.py": ("CC-BY-NC-4.0", False), "q.py": (None, False), None: (None, False)}
 
 
+def test_licence_headers_texts_and_identifiers(spark):
+    header = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}"
+              "General Public License as published by\n# the Free Software Foundation, either version 3 of the License,"
+              " or\n# (at your option) any later version.\nx = 1")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that "
+           "the following conditions\nare met:\n1. Redistributions of source code must retain the above notice.\n")
+    third = ("3. Neither the name of the University nor the names of its contributors\n   may be used to endorse or promote "
+             "products derived from this software\n   without specific prior written permission.\n")
+    want = {
+        "gpl.py": (header.format(""), "GPL-3.0-or-later"), "lgpl.py": (header.format("Lesser "), "LGPL-3.0-or-later"),
+        "spdx.c": ("/* SPDX-License-Identifier: MIT OR Apache-2.0 */\nint x;", "MIT OR Apache-2.0"),
+        "title.txt": ("MIT License\n\nCopyright (c) 2020 Somebody", "MIT"),
+        "same_line.txt": ("Released under the MIT License. Copyright 2020 by Somebody Else, all of it.", "MIT"),
+        "notice.txt": ("This work is licensed under the GNU Lesser General Public License, version 3", "LGPL-3.0-only"),
+        "two.txt": (bsd, "BSD-2-Clause"), "three.txt": (bsd + third, "BSD-3-Clause"),
+        "copying.md": ("  GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\n Copyright (C) 1989, 1991", "GPL-2.0-only"),
+        "plain.txt": ("Nothing is said here about the terms of use of the MIT library.", None),
+        "top/LICENSE": ("Released under the MIT License", "MIT"), "top/a.py": ("x = 1", "MIT"),
+        "top/own/LICENSE": ("Ask the owner before any use.", None), "top/own/b.py": ("x = 1", None)}
+    files = spark.createDataFrame([(f"{i}/{p}" if "/" not in p else p, t) for i, (p, (t, _)) in enumerate(want.items())],
+                                  "path string, text string")
+    found = {r.path: r.license for r in scan_licenses(files).collect()}
+    assert found == {f"{i}/{p}" if "/" not in p else p: name for i, (p, (_, name)) in enumerate(want.items())}
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 def test_pipeline_runs_and_keeps_columns(spark, tables):
     import corpus_pipeline
