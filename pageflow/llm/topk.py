@@ -1,9 +1,9 @@
 """Exact top-k search by inner product without random access.
 
-Vectors are dealt into blocks. A block keeps one sorted list for each component;
-queries read all lists in step from their favourable ends, keep a lower and an
-upper bound of every candidate's score, and stop reading once the candidates
-that can still qualify are few. Their scores are then completed.
+Vectors are dealt into blocks. A block keeps one sorted list for each component, whose
+values at growing depths from the favourable ends are thresholds. At each depth a lower
+and an upper bound of every candidate's score are computed from the block's whole matrix,
+until the candidates that can still qualify are few. Their scores are then completed.
 """
 
 from __future__ import annotations
