@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pageflow.llm.arrowtext import hash_strings, owners, slices, split_words, texts_of
 
-#: Documents that training may use at most, and words that each category may weigh.
+#: Labels, and rows with them, that training may use at most, and words that each category may weigh.
 SAMPLE = 20_000
 WORDS = 400
 #: Standard deviations by which a word's share of a category must differ from chance.
@@ -62,14 +62,11 @@ def _predict(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ w[:-1] + w[-1], -30, 30)))
 
 
-def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str],
-              sample: int = SAMPLE) -> dict:
-    """Learn the chain from labelled documents.
+def labelled_rows(docs: DataFrame, labels: DataFrame, categories: list[str], sample: int = SAMPLE) -> DataFrame:
+    """``doc_id``, the categories and the distinct ``words`` of at most ``sample`` labelled rows.
 
-    ``labels`` has ``doc_id`` and a 0/1 column for each category. At most ``sample``
-    labels are used, picked by a hash of the id; NULL labels, labels without a
-    document and ids labelled in contradictory ways do not count. Without any
-    usable label every document is predicted clean.
+    Rows of one id with the same words count once. Labels, and then rows if an id has
+    many, are picked by hash.
     """
     agreed = (labels.groupBy("doc_id").agg(*(F.min(c).alias(c) for c in categories),
                                            *(F.max(c).alias(f"{c}_most") for c in categories)))
@@ -77,8 +74,23 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str],
         agreed = agreed.where(F.col(c) == F.col(f"{c}_most"))
     chosen = agreed.select("doc_id", *categories).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     words = F.arrow_udf(_distinct_words, "array<bigint>")
-    labelled = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                .select("doc_id", *categories, words("text").alias("words")).checkpoint())
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+            .select("doc_id", *categories, words("text").alias("words")).distinct()
+            .withColumn("pick", F.xxhash64("doc_id", "words")).checkpoint())
+    last = rows.select("pick").orderBy("pick").offset(sample).limit(1).collect()
+    return (rows.where(F.col("pick") < last[0]["pick"]) if last else rows).drop("pick")
+
+
+def fit_chain(docs: DataFrame, labels: DataFrame, categories: list[str],
+              sample: int = SAMPLE) -> dict:
+    """Learn the chain from labelled documents.
+
+    ``labels`` has ``doc_id`` and a 0/1 column for each category. At most ``sample``
+    labels and rows are used, picked by hash (``labelled_rows``); NULL labels, labels without a
+    document and ids labelled in contradictory ways do not count. Without any
+    usable label every document is predicted clean.
+    """
+    labelled = labelled_rows(docs, labels, categories, sample)
     found = labelled.select("doc_id", *categories, F.explode("words").alias("word"))
     counts = found.groupBy("word").agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in categories))
     totals = labelled.agg(F.count("*").alias("n"), *(F.sum(c).alias(c) for c in categories)).first()

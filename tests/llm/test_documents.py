@@ -22,7 +22,7 @@ from pageflow.llm.passages import remove_repeated_passages
 from pageflow.llm.quality import judge_quality
 from pageflow.llm.token_files import read_token_files, write_token_files
 from pageflow.llm.tokens import decode_documents, encode_documents, load_tokenizer
-from pageflow.llm.toxicity import judge_toxicity
+from pageflow.llm.toxicity import judge_toxicity, labelled_rows
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, row string, quality int, measures string"
@@ -227,6 +227,14 @@ def test_toxic_words_are_learnt(spark):
     assert judge_toxicity(docs, labels.limit(0), ["mild", "toxic"]).where("toxic").count() == 0
 
 
+def test_many_rows_of_one_labelled_id_are_bounded(spark):
+    texts = [(1, f"word{i}") for i in range(300)] + [(2, "same words")] * 300
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id bigint, toxic int")
+    assert labelled_rows(docs, labels, ["toxic"], sample=50).count() == 50
+    assert labelled_rows(docs, labels, ["toxic"]).where("doc_id = 2").count() == 1
+
+
 def test_top_k_equals_all_products(spark, monkeypatch):
     monkeypatch.setattr(topk, "CANDIDATES", 150)
     rng = np.random.default_rng(5)
