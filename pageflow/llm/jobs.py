@@ -8,14 +8,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pageflow.llm.clusters import cluster_vectors
 from pageflow.llm.lattice import score_documents
 from pageflow.llm.near_duplicates import near_duplicates
 from pageflow.llm.packing import pack_documents
 from pageflow.llm.passages import remove_repeated_passages
 from pageflow.llm.quality import judge_quality
+from pageflow.llm.secret_scan import KINDS, scan_secrets
 from pageflow.llm.shipping import ship_library
 from pageflow.llm.token_files import read_token_files, write_token_files
 from pageflow.llm.topk import nearest
@@ -106,3 +108,31 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Per document: the size of its set of 4-word sequences and its group of near copies."""
     found = near_duplicates(read_documents(spark, root).select("doc_id", "text"), words=4, percent=85)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def clustered_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Per embedding: its cluster of 16, its squared distance to the centroid, the sums of
+    these distances over the cluster and over all, and a digest of the centroid."""
+    members, clusters = cluster_vectors(read_documents(spark, root, "embeddings"), k=16, rounds=3, size=64, scale=64)
+    described = clusters.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"),
+        F.lit(clusters.agg(F.sum("inertia")).first()[0]).cast("bigint").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ",").cast("binary"), 256).alias("centroid_sha256"))
+    return members.join(F.broadcast(described), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the number of secrets of each known form, a digest of their places, and
+    the places of all, those found by novelty included."""
+    found = scan_secrets(read_documents(spark, root).select("doc_id", "text"))
+
+    def listed(kinds: list[str]) -> Column:
+        return F.filter("secrets", lambda s: s.kind.isin(kinds))
+
+    def places(kinds: list[str]) -> Column:
+        return F.array_join(F.transform(listed(kinds), lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    known = KINDS[:3]
+    return found.select("doc_id", *(F.size(listed([k])).cast("bigint").alias(f"n_{k}") for k in known),
+                        F.sha2(places(known).cast("binary"), 256).alias("base_sha256"), places(KINDS).alias("spans"))
