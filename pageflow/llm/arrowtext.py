@@ -14,11 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 8_000_000
+SLICE_ROWS = 50_000
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds at most ``max_bytes`` of text, or one text."""
+    """Cut batches so that each holds at most ``max_bytes`` of text, or one text, and
+    few enough rows for their numbers to fit in 16 bits."""
     for batch in batches:
         size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0)
                          .to_numpy(zero_copy_only=False).astype(np.int64))
@@ -26,6 +28,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         while begin < batch.num_rows:
             before = size[begin - 1] if begin else 0
             end = max(begin + 1, int(np.searchsorted(size, before + max_bytes, side="right")))
+            end = min(end, begin + SLICE_ROWS)
             yield batch.slice(begin, end - begin)
             begin = end
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pageflow.llm.arrowtext import (hash_strings, list_array, mix, offsets_of, owners, positions, slices,
                                     split_words, texts_of, window_hashes)
 from pageflow.llm.components import connected_components
+from pageflow.llm.rows import store_numbered
 from pageflow.session import new_run_dir
 
 #: Groups agree in ``ROWS`` minimum hashes. Sets with a similarity of 0.8 share none of the
@@ -138,11 +139,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     smallest ``doc_id`` reachable by links, and ``leads`` is true for exactly one row of
     each such group. A text without words has no n-grams and
     links with nothing. Repeated rows link like any equal texts; rows without an id
-    are members, and name a component only if no member has an id. ``docs`` must be a
-    stored table, which gives each row the same number whenever it is read.
+    are members, and name a component only if no member has an id.
     """
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "near-duplicates")
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    numbered, number = store_numbered(docs, f"{folder}/rows")
 
     def sign(batches):
         for batch in slices(batches):
@@ -156,7 +156,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                 [batch.column("row"), batch.column("doc_id"), pa.array(counts), pa.array(whole.view(np.int64)), bands],
                 ["row", "doc_id", "n_shingles", "whole", "bands"])
 
-    (numbered.select(F.col("_row").alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    (numbered.select(F.col(number).alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
      .mapInArrow(sign, "row bigint, doc_id bigint, n_shingles bigint, whole bigint, bands array<bigint>")
      .write.parquet(f"{folder}/signatures"))
     signatures = spark.read.parquet(f"{folder}/signatures")
@@ -173,7 +173,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), list_array(offsets, pa.array(sets.view(np.int64)))], ["row", "ngrams"])
 
-    (numbered.select(F.col("_row").alias("row"), "text").join(groups.select("row").distinct(), "row")
+    (numbered.select(F.col(number).alias("row"), "text").join(groups.select("row").distinct(), "row")
      .mapInArrow(collect_sets, "row bigint, ngrams array<bigint>").write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
     links = _links(groups.where(F.col("band") < FIRST), sets, percent).checkpoint()
@@ -190,7 +190,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     found = (signatures.select("row", "doc_id", "whole", "n_shingles")
              .join(named.join(smallest, "component").select("whole", "n_shingles", "component", "component_id"),
                    ["whole", "n_shingles"], "left")
-             .select(F.col("row").alias("_row"), "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+             .select(F.col("row").alias(number), "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
                     F.coalesce(F.col("row") == F.col("component"), F.lit(True)).alias("leads")))
     kept = [c for c in docs.columns if c not in ("n_shingles", "component_id", "leads")]
-    return numbered.select("_row", *kept).join(found, "_row").drop("_row")
+    return numbered.select(number, *kept).join(found, number).drop(number)

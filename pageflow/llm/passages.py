@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pageflow.llm.arrowtext import bytes_of, hash_strings, mix, owners, slices, split_words, texts_of
+from pageflow.llm.rows import store_numbered
+from pageflow.session import new_run_dir
 
 #: A run has at least two sentences and this many words.
 RUN_WORDS = 20
@@ -19,7 +21,9 @@ CLOSING = np.frombuffer(b".!?,;:", np.uint8)
 LONGEST = 8
 BASE = 0x9E3779B97F4A7C15
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-SPANS = "span bigint, doc_id bigint, row bigint, begin int, end int, later boolean"
+#: ``words`` holds a run's first word in its upper half, then its end and, in the last bit,
+#: whether the run came earlier in the same batch; one number costs less to shuffle than three.
+SPANS = "span bigint, doc_id bigint, row bigint, words bigint"
 
 
 def sentence_ends(words: pa.Array, hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -88,20 +92,19 @@ def _spans(batches):
         start = bounds[:-1][document]
         yield pa.RecordBatch.from_arrays(
             [pa.array(key.view(np.int64)), pa.array(ids[document]), pa.array(row),
-             pa.array((begin - start).astype(np.int32)), pa.array((end - start).astype(np.int32)),
-             pa.array(later)], ["span", "doc_id", "row", "begin", "end", "later"])
+             pa.array((begin - start << 32) + (end - start << 1) + later)], ["span", "doc_id", "row", "words"])
 
 
-def _without(texts: pa.Array, begins: pa.Array, ends: pa.Array) -> pa.Array:
+def _without(texts: pa.Array, repeated: pa.Array) -> pa.Array:
     out, removed = [], []
-    for text, begin, end in zip(texts.to_pylist(), begins.to_pylist(), ends.to_pylist(), strict=True):
-        if not begin:
+    for text, runs in zip(texts.to_pylist(), repeated.to_pylist(), strict=True):
+        if not runs:
             out.append(text)
             removed.append(0)
             continue
         words = [m.start() for m in WORD.finditer(text)] + [len(text)]
         kept, at, gone = [], 0, 0
-        for b, e in sorted(zip(begin, end, strict=True)):
+        for b, e in sorted((run >> 32, (run & 0xFFFFFFFF) >> 1) for run in runs):
             if e > at:
                 b = max(b, at)
                 kept.append(text[words[at] if at else 0:words[b]])
@@ -122,17 +125,17 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     stay. Sentences end at punctuation and, where it is sparse, at words picked by their
     hashes; only runs of two or more with at least 20 words count, so short common phrases
     are left alone, and passages of 50 words are always found. A later copy of a whole document
-    becomes empty, and NULL and short texts stay as they are. ``docs`` must be a stored
-    table, which gives each row the same number whenever it is read.
+    becomes empty, and NULL and short texts stay as they are.
     """
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    spans = (numbered.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("_row").alias("row"), "text")
+    numbered, number = store_numbered(docs, f"{new_run_dir(docs.sparkSession, 'passages')}/rows")
+    spans = (numbered.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col(number).alias("row"), "text")
              .mapInArrow(_spans, SPANS))
-    place = Window.partitionBy("span").orderBy("doc_id", "row", "begin")
+    place = Window.partitionBy("span").orderBy("doc_id", "row", "words")
     repeated = (spans.withColumn("place", F.row_number().over(place))
-                .where("later or place > 1").groupBy(F.col("row").alias("_row"))
-                .agg(F.collect_list("begin").alias("_begins"), F.collect_list("end").alias("_ends")))
-    left = F.arrow_udf(_without, "struct<text: string, removed: bigint>")("text", "_begins", "_ends")
-    return (numbered.join(repeated, "_row", "left").withColumn("_left", left)
-            .select(*(F.col("_left.text").alias("text") if c == "text" else F.col(c) for c in docs.columns
-                      if c != "removed_words"), F.col("_left.removed").alias("removed_words")))
+                .where("place > 1 or words % 2 = 1").groupBy(F.col("row").alias(number))
+                .agg(F.collect_list("words").alias("repeated")))
+    left = F.arrow_udf(_without, "struct<text: string, removed: bigint>")(numbered["text"], repeated["repeated"])
+    kept = [c for c in docs.columns if c != "removed_words"]
+    found = numbered.join(repeated, number, "left").select(*(numbered[c] for c in kept if c != "text"), left.alias(number))
+    return found.select(*(F.col(number)["text"].alias("text") if c == "text" else c for c in kept),
+                        F.col(number)["removed"].alias("removed_words"))

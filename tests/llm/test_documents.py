@@ -34,7 +34,7 @@ ODD = [None, "", " \n ", "one", "a  b   c\n\n d ", "x \n y", "don't DON'T", "aaa
 def rows():
     rng = random.Random(7)
     words = ["".join(rng.choices("abcdefgh", k=rng.randint(1, 9))) for _ in range(400)]
-    prose = lambda n: " ".join(rng.choice(words) + rng.choice(["", "", "", ".", ",\n"]) for _ in range(n))
+    prose = lambda n: " ".join(rng.choice(words) + rng.choice(["", "", "", ".", ",\n"]) for _ in range(n))
     texts = [prose(rng.randint(1, 200)) for _ in range(60)]
     base, passage = prose(150), prose(80)
     for k in range(12):  # near copies, and one passage in many documents
@@ -124,8 +124,8 @@ def test_quality_measures_and_clashing_columns(spark, docs, rows):
 @pytest.mark.parametrize("tables", [10, 900])
 def test_documents_without_a_bad_vote_are_kept(spark, tables):
     rng = random.Random(5)
-    made_up = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
-    numbers = lambda n: [str(rng.randrange(10**6)) for _ in range(n)]
+    made_up = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    numbers = lambda n: [str(rng.randrange(10**6)) for _ in range(n)]
     texts = [made_up(80) for _ in range(600)] + [made_up(64) + numbers(16) for _ in range(tables)]
     for _ in range(30):  # invented junk that one rule each finds
         texts += [made_up(40) + numbers(40), made_up(40) + [w.upper() for w in made_up(40)],
@@ -161,6 +161,25 @@ def test_near_duplicates_equal_comparing_all_pairs(docs, rows, size, percent):
     assert {r.n for r in named.where("component_id is not null").collect()} == {1}
 
 
+def test_results_do_not_depend_on_the_number_of_cores(spark, rows, tmp_path):
+    """Spark splits files by the cores it has, which may change during a run."""
+    spark.createDataFrame(rows, SCHEMA).repartition(9).write.parquet(f"{tmp_path}/documents")
+    docs = spark.read.parquet(f"{tmp_path}/documents")
+    with_number = docs.withColumnRenamed("row", "_row")
+    setting = "spark.sql.leafNodeDefaultParallelism"
+    try:
+        spark.conf.set(setting, 2)
+        groups, left = near_duplicates(with_number, words=4, percent=85), remove_repeated_passages(with_number)
+        before = ordered(left.collect())
+        spark.conf.set(setting, 20)
+        assert ordered((r.doc_id, r.n_shingles, r.component_id) for r in groups.collect()) == ordered(
+            reference_groups(rows, 4, 85))
+        assert ordered(left.where("true").collect()) == before
+        assert {r._row for r in groups.collect()} == {"clash", None}
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_trie_finds_all_links():
     rng = np.random.default_rng(3)
     base = rng.choice(1000, 60, replace=False)
@@ -193,7 +212,7 @@ def test_shared_passage_stays_once(docs, rows):
 
 def test_shared_passages_without_punctuation_are_found(spark, tmp_path):
     rng = random.Random(11)
-    made_up = lambda n: " ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(n))
+    made_up = lambda n: " ".join("".join(rng.choices("abcdefgh", k=7)) for _ in range(n))
     passages = [made_up(51) for _ in range(200)]
     texts = [f"{made_up(30)} {p} {made_up(30)}" for p in passages] + [f"{made_up(9)} {p}" for p in passages]
     spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents")
@@ -205,8 +224,8 @@ def test_shared_passages_without_punctuation_are_found(spark, tmp_path):
 def test_lattice_scores_and_base(docs, rows):
     found = score_documents(docs, F.col("doc_id") % 7 == 2,
                             load_tokenizer(docs.sparkSession, jobs.tokenizer_file("word_bpe_49k.json"))).collect()
-    tokens = lambda t: WORD.findall((t or "").translate({c: c + 32 for c in range(65, 91)})) + [None]
-    held = lambda i: i is not None and i % 7 == 2
+    tokens = lambda t: WORD.findall((t or "").translate({c: c + 32 for c in range(65, 91)})) + [None]
+    held = lambda i: i is not None and i % 7 == 2
     seen = Counter(w for r in rows if not held(r[0]) for w in tokens(r[1]))
     total, kinds = sum(seen.values()), len(seen)
     want = [(r[0], held(r[0]), len(tokens(r[1])), sum(seen[w] > 0 for w in tokens(r[1])), total,
