@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pageflow.llm.arrowtext import slices, split_words, texts_of
+from pageflow.session import ensure_checkpoint_dir
 
 #: The kinds of spans in the order in which those with equal starts are listed.
 KINDS = ["assign", "access", "hex", "novel"]
@@ -37,15 +38,15 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=~-]{16,}")
 AROUND = 200
 #: A secret adds at least this many compressed bytes for each of its characters.
 NOVEL = 0.75
-#: How many of the corpus's most frequent words prime the compressor.
-IDENTIFIERS = 4_000
+#: Words that make up at least this share of all words prime the compressor: 10,000 at most.
+FREQUENT = 1 / 10_000
 
 SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 SPANS_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
 def identifiers(docs: DataFrame) -> bytes:
-    """The most frequent words of 4 to 40 bytes in all ``docs``, the most frequent one last,
+    """The frequent words of 4 to 40 bytes in all ``docs``, the most frequent one last,
     where a compressor refers to it most cheaply. Words with digits are left out, so that
     no secret passes for a name because it was copied often."""
 
@@ -58,9 +59,12 @@ def identifiers(docs: DataFrame) -> bytes:
             found = pc.value_counts(words.filter(named))
             yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
 
-    counts = docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(IDENTIFIERS).collect()
-    return " ".join(r.word for r in reversed(top)).encode()
+    ensure_checkpoint_dir(docs.sparkSession)
+    counts = (docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word")
+              .agg(F.sum("n").alias("n")).checkpoint())
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    frequent = counts.where(F.col("n") >= FREQUENT * total).collect()
+    return " ".join(r.word for r in sorted(frequent, key=lambda r: (r.n, r.word))).encode()
 
 
 @lru_cache(maxsize=2)
