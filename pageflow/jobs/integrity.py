@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from pageflow.jobs.sqltext import FACT_RULES_SQL
-from pageflow.jobs.workspace import warehouse_for, working_copy
+from pageflow.jobs.workspace import warehouse_for, working_table
 from pageflow.plans import integrity
 from pageflow.schemas import DEVICE_LOOKUP, PAGE_DIM, PAGEVIEW_FACT
 from pageflow.sinks.commit import replace_table
@@ -92,7 +92,7 @@ def delete_restrict_pages(spark: SparkSession, root: str,
     the delete goes ahead and left untouched when it is blocked.
     """
     wh = warehouse_for(spark, "delete-restrict-pages", warehouse)
-    pages_path = working_copy(spark, root, "page_dim", wh)
+    pages_path = working_table(spark, root, "page_dim", wh)
     pages = read_parquet(spark, pages_path, PAGE_DIM)
     fact = read_table(spark, root, "pageview_fact")
     decision = integrity.delete_restrict_plan(spark, pages, fact, page_ids)
@@ -126,7 +126,7 @@ def insert_ignore_devices(spark: SparkSession, root: str,
     with the same candidates leaves the table as it is.
     """
     wh = warehouse_for(spark, "insert-ignore-devices", warehouse)
-    path = working_copy(spark, root, "device_lookup", wh)
+    path = working_table(spark, root, "device_lookup", wh)
     devices = read_parquet(spark, path, DEVICE_LOOKUP)
     rows = spark.createDataFrame([(int(i), str(n), seq) for seq, (i, n) in enumerate(candidates)],
                                  "id smallint, name string, seq int")
@@ -149,7 +149,7 @@ WHERE NOT EXISTS (SELECT 1 FROM device_lookup d WHERE d.id = c.id OR d.name = c.
 def dedupe_pageview_fact(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Replace the fact table by one row per view id; a second run changes nothing."""
     wh = warehouse_for(spark, "dedupe-pageview-fact", warehouse)
-    path = working_copy(spark, root, "pageview_fact", wh)
+    path = working_table(spark, root, "pageview_fact", wh)
     deduped = integrity.dedupe_fact(read_parquet(spark, path, PAGEVIEW_FACT))
     replace_table(deduped, path)
     return read_parquet(spark, path, PAGEVIEW_FACT)

@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pageflow.jobs.sqltext import FACT_RULES_SQL
-from pageflow.jobs.workspace import warehouse_for, working_copy
+from pageflow.jobs.workspace import warehouse_for, working_table
 from pageflow.operators.dedupe import distinct_by
 from pageflow.operators.integrity import insert_ignore
 from pageflow.operators.numbering import max_or_zero, number_rows
-from pageflow.plans import generate, loads
+from pageflow.plans import generate, lines, loads
 from pageflow.schemas import (
     DEVICE_LOOKUP,
     DEVICE_NAMES,
     FACT_COLUMNS,
     PAGE_DIM,
     PAGEVIEW_FACT,
+    PAGEVIEW_LINE,
     RAW_COLUMNS,
     RAW_PAGEVIEW,
 )
@@ -32,8 +33,11 @@ from pageflow.sinks import files
 from pageflow.sinks.commit import (
     commit_per_key,
     commit_segment,
+    commit_together,
     read_ledgers,
+    recover,
     replace_table,
+    replace_tables,
 )
 from pageflow.sinks.jdbc import jdbc_append, jdbc_read
 from pageflow.sinks.layout import clustered_write
@@ -105,7 +109,7 @@ def batch_append(spark: SparkSession, root: str, warehouse: str | None = None) -
     """Append every batch row as given (copies and bad rows included) with new
     ids, in files of at most 200 rows; returns the appended rows."""
     wh = warehouse_for(spark, "batch-append", warehouse)
-    path = working_copy(spark, root, "pageview_fact", wh)
+    path = working_table(spark, root, "pageview_fact", wh)
     start = max_or_zero(read_parquet(spark, path, PAGEVIEW_FACT), "id")
     numbered = loads.numbered_rows(_batches(spark, root), start).select(*FACT_COLUMNS)
     segment = f"append-{uuid.uuid4().hex[:12]}"
@@ -144,7 +148,7 @@ def atomic_append(spark: SparkSession, root: str, warehouse: str | None = None)
     """Append each valid batch all or nothing; bad batches leave no row behind
     and replayed batches change nothing."""
     wh = warehouse_for(spark, "atomic-append", warehouse)
-    path = working_copy(spark, root, "pageview_fact", wh)
+    path = working_table(spark, root, "pageview_fact", wh)
     verdicts, _ = _append_accepted(spark, root, path)
     ledger = read_ledgers(spark, path, LEDGER_SCHEMA).select(
         F.col("ledger_batch_id").alias("batch_id"), "first_id", "last_id")
@@ -179,7 +183,7 @@ def replay_batches_in_order(spark: SparkSession, root: str,
     with ids continuing from the previous state; a restart continues with the
     first batch not yet applied."""
     wh = warehouse_for(spark, "replay-batches", warehouse)
-    path = working_copy(spark, root, "pageview_fact", wh)
+    path = working_table(spark, root, "pageview_fact", wh)
     _append_accepted(spark, root, path)
     ledger = read_ledgers(spark, path, LEDGER_SCHEMA).select(
         F.col("ledger_batch_id").alias("batch_id"), "first_id")
@@ -198,12 +202,18 @@ def replay_batches_in_order(spark: SparkSession, root: str,
 REPLAY_BATCHES_IN_ORDER_SQL = _ACCEPTED_ROWS_SQL
 
 
-def reset_raw_pageview_table(spark: SparkSession, root: str,
-                             warehouse: str | None = None) -> DataFrame:
+def _namespace(spark: SparkSession, warehouse: str, name: str) -> str:
+    path = f"{warehouse}/{name}"
+    files.mkdirs(spark, path)
+    recover(spark, path)
+    return path
+
+
+def reset_raw_pageview_table(spark: SparkSession, root: str, warehouse: str | None = None,
+                             namespace: str = "flat") -> DataFrame:
     """Recreate the flat page-view table from the given rows (one per id)."""
     wh = warehouse_for(spark, "reset-raw-pageview", warehouse)
-    namespace = f"{wh}/analytics_legacy"
-    files.mkdirs(spark, namespace)
+    namespace = _namespace(spark, wh, namespace)
     rows = distinct_by(read_table(spark, root, "raw_pageview").select(*RAW_COLUMNS), ["id"])
     path = replace_table(rows, table_path(namespace, "raw_pageview"))
     return read_parquet(spark, path, RAW_PAGEVIEW)
@@ -214,12 +224,12 @@ SELECT DISTINCT id, user_id, url, country, device, created_at, duration_ms FROM
 """
 
 
-def reset_star_tables(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Recreate page, device and fact tables; the device table starts from the
-    four fixed names and gains given rows whose id and name are both new."""
+def reset_star_tables(spark: SparkSession, root: str, warehouse: str | None = None,
+                      namespace: str = "star") -> DataFrame:
+    """Recreate page, device and fact tables, all three or none; the device table starts
+    from the four fixed names and gains given rows whose id and name are both new."""
     wh = warehouse_for(spark, "reset-star-tables", warehouse)
-    namespace = f"{wh}/analytics_opt"
-    files.mkdirs(spark, namespace)
+    namespace = _namespace(spark, wh, namespace)
     fixed = spark.createDataFrame(DEVICE_NAMES, DEVICE_LOOKUP)
     given = read_table(spark, root, "device_lookup").withColumn("seq", F.col("id"))
     devices = fixed.unionByName(insert_ignore(fixed, given, ["id", "name"], "seq")
@@ -230,11 +240,9 @@ def reset_star_tables(spark: SparkSession, root: str, warehouse: str | None = No
         "fact": (distinct_by(read_table(spark, root, "pageview_fact").select(*FACT_COLUMNS),
                              ["id"]), PAGEVIEW_FACT),
     }
-    staged = {name: df.checkpoint(eager=True) for name, (df, _) in tables.items()}
-    counts = []
-    for name, df in staged.items():
-        path = replace_table(df, table_path(namespace, name))
-        counts.append((name, read_parquet(spark, path, tables[name][1]).count()))
+    replace_tables({table_path(namespace, name): df for name, (df, _) in tables.items()})
+    counts = [(name, read_parquet(spark, table_path(namespace, name), schema).count())
+              for name, (_, schema) in tables.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
@@ -257,7 +265,7 @@ def load_raw_pageviews(spark: SparkSession, root: str, n: int = 500, seed: int =
     """Generate ``n`` flat-log rows and append them in files of at most 100 rows,
     all visible together or not at all; returns the appended rows."""
     wh = warehouse_for(spark, "load-raw-pageviews", warehouse)
-    path = working_copy(spark, root, "raw_pageview", wh)
+    path = working_table(spark, root, "raw_pageview", wh)
     start = max_or_zero(read_parquet(spark, path, RAW_PAGEVIEW), "id")
     rows = generate.generate_raw_pageviews(spark, n, seed, start)
     segment = f"load-{uuid.uuid4().hex[:12]}"
@@ -271,7 +279,7 @@ def load_fact_pageviews(spark: SparkSession, root: str, n: int = 1000, seed: int
     """Generate ``n`` fact rows and append them in files of at most 200 rows,
     all visible together or not at all; returns the appended rows."""
     wh = warehouse_for(spark, "load-fact-pageviews", warehouse)
-    path = working_copy(spark, root, "pageview_fact", wh)
+    path = working_table(spark, root, "pageview_fact", wh)
     start = max_or_zero(read_parquet(spark, path, PAGEVIEW_FACT), "id")
     rows = generate.generate_pageview_events(spark, n, seed, as_of, start)
     segment = f"load-{uuid.uuid4().hex[:12]}"
@@ -280,6 +288,56 @@ def load_fact_pageviews(spark: SparkSession, root: str, n: int = 1000, seed: int
     return read_parquet(spark, f"{path}/seg-{segment}", PAGEVIEW_FACT)
 
 
+# The flat table's rows as files loaded them: readers that declare only its own columns
+# do not see where a row came from.
+_LOADED = T.StructType([*RAW_PAGEVIEW.fields, *PAGEVIEW_LINE.fields[:2]])
+_REJECTED = T.StructType([*PAGEVIEW_LINE.fields, T.StructField("reason", T.StringType())])
+_FILES = T.StructType([T.StructField("load_id", T.LongType()), T.StructField("lines", T.LongType())])
+
+
+def load_pageview_files(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Append the fitting lines of delivered log files to the flat table, with ids after
+    its largest, and the others, with reasons, to a rejects table.
+
+    All lines of all new files become visible together, in both tables, or none does. A
+    ledger remembers the files, so that one delivered again adds nothing. Returns every
+    line loaded so far."""
+    wh = warehouse_for(spark, "load-pageview-files", warehouse)
+    path, rejects = working_table(spark, root, "raw_pageview", wh), table_path(wh, "pageview_line_rejects")
+    done = read_ledgers(spark, path, _FILES)
+    delivered = read_table(spark, root, "pageview_line").join(done, "load_id", "left_anti")
+    parsed = lines.parse_lines(delivered).checkpoint()
+    if not parsed.isEmpty():
+        start = max_or_zero(read_parquet(spark, path, RAW_PAGEVIEW), "id")
+        fitting = number_rows(parsed.where("reason is null").drop("line", "reason"), lines.LINE_KEY, start, "id")
+        commit_together(wh, f"files-{uuid.uuid4().hex[:12]}", {
+            path: fitting.select(*_LOADED.names),
+            rejects: parsed.where("reason is not null").select(*_REJECTED.names)},
+            {path: parsed.groupBy("load_id").agg(F.count("*").alias("lines"))})
+    loaded = read_parquet(spark, path, _LOADED).where("load_id is not null")
+    return loaded.unionByName(read_parquet(spark, rejects, _REJECTED), allowMissingColumns=True).select(
+        *lines.LINE_KEY, "reason", "id", *lines.FIELDS)
+
+
+LOAD_PAGEVIEW_FILES_SQL = r"""
+WITH f AS (SELECT DISTINCT load_id, line_no, string_split(line, chr(9)) AS x FROM pageview_line),
+v AS (SELECT load_id, line_no, len(x) AS n, list_transform(x, lambda t: nullif(t, '\N')) AS x FROM f),
+r AS (SELECT *, CASE WHEN n <> 6 THEN 'fields'
+        WHEN x[1] IS NOT NULL AND (NOT regexp_full_match(x[1], '-?[0-9]+') OR TRY_CAST(x[1] AS BIGINT) IS NULL)
+          THEN 'user_id'
+        WHEN length(x[2]) > 1024 THEN 'url' WHEN length(x[3]) > 3 THEN 'country'
+        WHEN length(x[4]) > 16 THEN 'device' WHEN length(x[5]) > 32 THEN 'created_at'
+        WHEN x[6] IS NOT NULL AND (NOT regexp_full_match(x[6], '-?[0-9]+') OR TRY_CAST(x[6] AS BIGINT) IS NULL)
+          THEN 'duration_ms' END AS reason FROM v)
+SELECT load_id, line_no, reason,
+       (SELECT coalesce(max(id), 0) FROM raw_pageview) + row_number() OVER (ORDER BY load_id, line_no) AS id,
+       TRY_CAST(x[1] AS BIGINT) AS user_id, x[2] AS url, x[3] AS country, x[4] AS device, x[5] AS created_at,
+       TRY_CAST(x[6] AS BIGINT) AS duration_ms
+FROM r WHERE reason IS NULL
+UNION ALL SELECT load_id, line_no, reason, NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM r WHERE reason IS NOT NULL
+"""
+
+
 def clustered_write_fact(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Rewrite the fact table partitioned by country and sorted by time then page."""
     wh = warehouse_for(spark, "clustered-write-fact", warehouse)

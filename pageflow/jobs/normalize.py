@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pageflow.jobs.sqltext import text_time
-from pageflow.jobs.workspace import warehouse_for, working_copy
+from pageflow.jobs.workspace import warehouse_for, working_table
 from pageflow.operators.integrity import duplicate_keys
 from pageflow.plans import normalize, pageviews
 from pageflow.schemas import FACT_COLUMNS, PAGE_DIM, PAGEVIEW_FACT, RAW_PAGEVIEW
@@ -17,6 +17,7 @@ from pageflow.sinks import files
 from pageflow.sinks.commit import (
     commit_per_key,
     commit_segment,
+    commit_together,
     committed_segments,
     replace_table,
 )
@@ -52,7 +53,7 @@ def build_page_dim(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                    warehouse: str | None = None) -> DataFrame:
     """Merge the log's URLs into the page table, then swap the new table in."""
     wh = warehouse_for(spark, "build-page-dim", warehouse)
-    path = working_copy(spark, root, "page_dim", wh)
+    path = working_table(spark, root, "page_dim", wh)
     pages = read_parquet(spark, path, PAGE_DIM)
     merged = normalize.build_page_dim(read_table(spark, root, "raw_pageview"), pages, as_of)
     merged = merged.checkpoint(eager=True)
@@ -129,10 +130,10 @@ def normalize_pageviews(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
     to a rejects table. Returns every distinct raw id with its outcome.
 
     Several loads may go into one ``warehouse``: raw ids that it already holds are
-    skipped, so replaying a load, or repeating one that stopped halfway, adds only
-    what is missing. The result covers all loads."""
+    skipped, so replaying a load adds only what is missing. A load changes all three
+    tables or none. The result covers all loads."""
     wh = warehouse_for(spark, "normalize-pageviews", warehouse)
-    pages_path = working_copy(spark, root, "page_dim", wh)
+    pages_path = working_table(spark, root, "page_dim", wh)
     fact_path, rejects_path = table_path(wh, "pageview_fact"), table_path(wh, "pageview_rejects")
     raw = read_table(spark, root, "raw_pageview")
     for path in (fact_path, rejects_path):
@@ -142,9 +143,9 @@ def normalize_pageviews(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
         raw, read_parquet(spark, pages_path, PAGE_DIM), read_table(spark, root, "device_lookup"),
         as_of)
     load = f"load-{uuid.uuid4().hex}"
-    commit_segment(new_pages, pages_path, load)
-    commit_segment(rows.where(F.size("reasons") == 0).select(*FACT_COLUMNS), fact_path, load)
-    commit_segment(rows.where(F.size("reasons") > 0), rejects_path, load)
+    commit_together(wh, load, {
+        pages_path: new_pages, fact_path: rows.where(F.size("reasons") == 0).select(*FACT_COLUMNS),
+        rejects_path: rows.where(F.size("reasons") > 0)})
     accepted = read_parquet(spark, fact_path, PAGEVIEW_FACT).withColumn(
         "reasons", F.array().cast("array<string>"))
     return accepted.unionByName(read_parquet(spark, rejects_path, rows.schema))

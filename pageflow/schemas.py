@@ -58,6 +58,20 @@ PAYMENT = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+PAGEVIEW_LINE = T.StructType([
+    T.StructField("load_id", T.LongType(), False),
+    T.StructField("line_no", T.IntegerType(), False),
+    T.StructField("line", T.StringType(), False),
+])
+
+PAGE_STATS_SEGMENT = T.StructType([
+    T.StructField("segment_no", T.LongType(), False),
+    T.StructField("page_id", T.LongType(), False),
+    T.StructField("views", T.LongType()),
+    T.StructField("unique_users", T.LongType()),
+    T.StructField("mean_duration_ms", T.LongType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "raw_pageview": RAW_PAGEVIEW,
     "pageview_fact": PAGEVIEW_FACT,
@@ -65,6 +79,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "device_lookup": DEVICE_LOOKUP,
     "pageview_batch": PAGEVIEW_BATCH,
     "payment": PAYMENT,
+    "pageview_line": PAGEVIEW_LINE,
+    "page_stats_segment": PAGE_STATS_SEGMENT,
 }
 
 FACT_COLUMNS = [f.name for f in PAGEVIEW_FACT.fields]

@@ -4,6 +4,7 @@ same code works on local disks, HDFS and other Hadoop file systems."""
 from __future__ import annotations
 
 import os
+import uuid
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,11 @@ def _fs(spark: SparkSession, path: str):
     return _path(spark, path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system, as every machine understands it."""
+    return str(_fs(spark, path).makeQualified(_path(spark, path)).toString())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     return bool(_fs(spark, path).exists(_path(spark, path)))
 
@@ -60,6 +66,30 @@ def replace_file(spark: SparkSession, src: str, dst: str) -> None:
     fc.rename(_path(spark, src), _path(spark, dst), options)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file; readers see the old file, if any, or all of the new one."""
+    stage = f"{path}.new-{uuid.uuid4().hex[:12]}"
+    local = _local(stage)
+    if local is not None:
+        with open(local, "x", encoding="utf-8") as out:
+            out.write(text)
+    else:
+        out = _fs(spark, stage).create(_path(spark, stage), False)
+        try:
+            out.write(bytearray(text.encode()))
+        finally:
+            out.close()
+    replace_file(spark, stage, path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    stream = _fs(spark, path).open(_path(spark, path))
+    try:
+        return str(_jvm(spark).org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
     if not exists(spark, path):

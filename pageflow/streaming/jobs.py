@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pageflow.jobs.workspace import warehouse_for, working_copy
+from pageflow.jobs.workspace import warehouse_for, working_table
 from pageflow.operators.integrity import broken_rules, fact_rules
 from pageflow.operators.lookups import page_urls
 from pageflow.operators.numbering import max_or_zero
@@ -287,7 +287,7 @@ def stream_normalize_raw_pageviews(spark: SparkSession, root: str, warehouse: st
     page ids, once given, stay.
     """
     wh, ck = _paths(spark, "stream-normalize", warehouse)
-    pages_path = working_copy(spark, root, "page_dim", wh)
+    pages_path = working_table(spark, root, "page_dim", wh)
     fact, rejects, outcome = (table_path(wh, "pageview_fact"), table_path(wh, "pageview_rejects"),
                               table_path(wh, "normalized"))
     devices = read_table(spark, root, "device_lookup")

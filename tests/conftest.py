@@ -15,7 +15,8 @@ import pytest
 
 from pageflow.session import build_session
 
-TABLES = ["raw_pageview", "pageview_fact", "page_dim", "device_lookup", "pageview_batch", "payment"]
+TABLES = ["raw_pageview", "pageview_fact", "page_dim", "device_lookup", "pageview_batch", "payment",
+          "pageview_line", "page_stats_segment"]
 
 
 def data_dir(name: str) -> str:
