@@ -1,9 +1,9 @@
 """Exact top-k search by inner product without random access.
 
-Vectors are dealt into blocks. A block keeps one sorted list for each component, whose
-values at growing depths from the favourable ends are thresholds. At each depth a lower
-and an upper bound of every candidate's score are computed from the block's whole matrix,
-until the candidates that can still qualify are few. Their scores are then completed.
+Vectors are dealt into blocks, and a block keeps one sorted list for each component. A
+query reads the lists from their favourable ends, a stretch at a time. What it has read
+of a candidate, and the last values read for the rest, bound the candidate's score from
+below and above; once few candidates can still qualify, their scores are completed.
 """
 
 from __future__ import annotations
@@ -19,56 +19,60 @@ CANDIDATES = 16_000
 QUERIES = 1_000
 #: Lists are read in this many steps; candidates down to the same part of a block are completed.
 STEPS = 8
-BATCH = 128
 FOUND = "query_row bigint, query_id bigint, vec_id bigint, score bigint"
 
 
 def scaled(vector: str, factor: int = 1024) -> Column:
-    """Components as whole numbers, floor(factor * x); NULL for a vector that is NULL,
-    empty, or holds a NULL or non-finite component."""
-    usable = (F.size(vector) > 0) & F.forall(vector, lambda x: F.coalesce(
+    """Components as whole numbers, floor(factor * x); NULL for a vector that is NULL or
+    holds a NULL or non-finite component."""
+    usable = F.forall(vector, lambda x: F.coalesce(
         ~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * factor)))
 
 
-def search_block(queries: np.ndarray, own: np.ndarray, rows: np.ndarray, ids: np.ndarray,
-                 vectors: np.ndarray, k: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query: its number and the ids and scores of the block's best ``k``
-    vectors other than the row ``own``; ties go to the smaller id."""
-    n = len(vectors)
-    ranked = np.sort(vectors, axis=0)
-    least, most = ranked[0], ranked[-1]
-    found = []
-    for begin in range(0, len(queries), BATCH):
-        waiting = np.arange(begin, min(begin + BATCH, len(queries)))
-        for depth in [n * s // STEPS for s in range(1, STEPS)] + [n]:
-            if len(waiting) == 0:
-                break
-            up, down = np.maximum(queries[waiting], 0).T, np.minimum(queries[waiting], 0).T
-            # What each list has shown so far: its largest values to positive
-            # components, its smallest to negative ones. The rest lies between the
-            # last value read and the list's other end.
-            high, low = ranked[n - depth], ranked[depth - 1]
-            upper = np.maximum(vectors, high) @ up + np.minimum(vectors, low) @ down
-            lower = np.where(vectors >= high, vectors, least) @ up + np.where(vectors <= low, vectors, most) @ down
-            mine = rows[:, None] == own[waiting]
-            lower[mine] = upper[mine] = -np.inf
-            enough = np.partition(lower, n - k, axis=0)[n - k] if n > k else np.full(len(waiting), -np.inf)
-            alive = (upper >= enough) & ~mine
-            ready = (alive.sum(axis=0) <= max(k, n // STEPS)) | (depth == n)
-            for column in np.flatnonzero(ready).tolist():
-                left = np.flatnonzero(alive[:, column])
-                final = vectors[left] @ queries[waiting[column]]
-                best = np.lexsort((ids[left], -final))[:k]
-                found.append((int(waiting[column]), ids[left][best], final[best].astype(np.int64)))
-            waiting = waiting[~ready]
-    return found
+def sorted_lists(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each component the row numbers in ascending order of value, and the values."""
+    components = np.ascontiguousarray(vectors.T)
+    ranked = np.argsort(components, axis=1)
+    return ranked, np.take_along_axis(components, ranked, axis=1).astype(np.float64)
+
+
+def best_of_block(query: np.ndarray, vectors: np.ndarray, lists: tuple[np.ndarray, np.ndarray], ids: np.ndarray,
+                  others: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the best ``k`` vectors among ``others`` (a mask); ties go to the
+    smaller id. Bounds are rounded, so candidates within the rounding error stay; final
+    scores are whole numbers."""
+    n, (rows, values) = len(vectors), lists
+    rising = query[:, None] > 0
+    weight = query.astype(np.float64)
+    far = weight * np.where(query > 0, values[:, 0], values[:, -1])
+    error = 1e-12 * (np.abs(weight) * np.maximum(np.abs(values[:, 0]), np.abs(values[:, -1]))).sum()
+    known, unread = np.zeros(n), np.ones(rows.shape)
+    done = 0
+    for depth in sorted({-(-n * step // STEPS) for step in range(1, STEPS + 1)}):
+        read = np.where(rising, rows[:, n - depth:n - done], rows[:, done:depth])
+        gained = np.where(rising, values[:, n - depth:n - done], values[:, done:depth]) * weight[:, None]
+        known += np.bincount(read.ravel(), gained.ravel(), n)
+        np.put_along_axis(unread, read, 0, axis=1)
+        near = weight * np.where(query > 0, values[:, n - depth], values[:, depth - 1])
+        upper, lower = known + np.stack([near, far]) @ unread
+        candidates = lower[others]
+        alive = others.copy()
+        if len(candidates) > k:
+            alive &= upper >= np.partition(candidates, -k)[-k] - error
+        if alive.sum() <= max(k, n // STEPS):
+            break
+        done = depth
+    left = np.flatnonzero(alive)
+    score = vectors[left] @ query
+    best = np.lexsort((ids[left], -score))[:k]
+    return ids[left][best], score[best]
 
 
 def _matrix(lists: pa.Array, width: int) -> np.ndarray:
     """Whole-number vectors as rows; shorter ones end in zeros."""
     sizes = lists.value_lengths().to_numpy()
-    out = np.zeros((len(lists), width))
+    out = np.zeros((len(lists), width), np.int64)
     out[np.arange(width) < sizes[:, None]] = lists.flatten().to_numpy()
     return out
 
@@ -91,8 +95,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_i
     blocks = max(1, math.ceil(size["n"] / CANDIDATES))
     query_blocks = max(1, math.ceil((size["q"] or 0) / QUERIES))
     width = size["width"] or 0
-    deal = lambda n: F.pmod(F.xxhash64("row"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    deal = lambda n: F.pmod(F.xxhash64("row"), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     candidates = rows.select("vec_id", "v", "row", F.lit(False).alias("query"),
                              deal(blocks).alias("block"), every(query_blocks).alias("query_block"))
     queries = rows.where("query").select("vec_id", "v", "row", "query", every(blocks).alias("block"),
@@ -101,15 +105,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_i
     def search(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         asks = table.column("query").to_numpy()
-        row, ids = table.column("row").to_numpy(), table.column("vec_id").to_numpy()
+        row, ids_all = table.column("row").to_numpy(), table.column("vec_id").to_numpy()
         v = _matrix(table.column("v").combine_chunks(), width)
         q = np.flatnonzero(asks)
         out: list[list] = [[], [], [], []]
-        if len(q) < len(asks):
-            for number, near, score in search_block(v[q], row[q], row[~asks], ids[~asks], v[~asks], k):
-                for column, values in zip(out, ([row[q[number]]] * len(near), [ids[q[number]]] * len(near),
-                                                near, score), strict=True):
-                    column.extend(values)
+        vectors, rows, ids = v[~asks], row[~asks], ids_all[~asks]
+        lists = sorted_lists(vectors)
+        for asked in q.tolist() if len(vectors) else []:
+            near, score = best_of_block(v[asked], vectors, lists, ids, rows != row[asked], k)
+            for column, values in zip(out, ([row[asked]] * len(near), [ids_all[asked]] * len(near), near, score), strict=True):
+                column.extend(values)
         return pa.table([pa.array(c, pa.int64()) for c in out], ["query_row", "query_id", "vec_id", "score"])
 
     found = (candidates.unionByName(queries).groupBy("block", "query_block").applyInArrow(search, FOUND))

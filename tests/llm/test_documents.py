@@ -271,6 +271,19 @@ def test_top_k_equals_all_products(spark, monkeypatch):
     assert sorted(map(tuple, found)) == want
 
 
+@pytest.mark.parametrize("n", [1, 2, 5, 8])
+def test_top_k_of_few_large_vectors_is_exact(spark, n):
+    rng = np.random.default_rng(n)
+    rows = [(i, [float(x) for x in rng.integers(-100_000, 100_000, 5)]) for i in range(n)] + [(100, [])]
+    found = topk.nearest(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), F.col("vec_id") >= 0, k=3)
+    whole = {i: [int(x) * 1024 for x in v] or [0] * 5 for i, v in rows}
+    want = []
+    for q, v in whole.items():
+        scores = sorted((-sum(a * b for a, b in zip(v, w, strict=True)), i) for i, w in whole.items() if i != q)
+        want += [(q, rank, i, -score) for rank, (score, i) in enumerate(scores[:3], 1)]
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+
+
 def test_licences_and_inheritance(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "MIT\n\nReleased under the MIT License."), ("a/b/x.py", "print(1)"), ("a/b/c/COPYING.txt", None),
