@@ -19,6 +19,7 @@ from pageflow.functions.datetime import (
     parse_datetime,
     shift_days,
     shift_seconds,
+    start_of,
     timestamp_literal,
 )
 from pageflow.functions.text import (
@@ -32,7 +33,7 @@ from pageflow.functions.text import (
 __all__ = [
     "NUMERIC_PATTERN", "exact_amount", "amount_sums", "average_of", "digits_text", "total_of", "whole_and_part",
     "format_amount", "is_numeric", "numeric_amount",
-    "plain_decimal_text", "format_datetime", "parse_datetime", "shift_days", "shift_seconds",
+    "plain_decimal_text", "format_datetime", "parse_datetime", "shift_days", "shift_seconds", "start_of",
     "timestamp_literal", "case_variants", "clean_country", "clean_device", "equals_ignore_case",
     "url_hash",
 ]

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 # than the year may be unpadded (2025-9-5 1:2:3).
 TEXT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?\z"
 
-TEXT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -49,8 +47,17 @@ def parse_datetime(text: Column | str) -> Column:
 
 
 def format_datetime(ts: Column | str) -> Column:
-    """Render a time as zero-padded 24-hour ``yyyy-MM-dd HH:mm:ss`` text."""
-    return F.date_format(_col(ts), TEXT_TIME_FORMAT)
+    """Render a zoneless time as zero-padded 24-hour ``yyyy-MM-dd HH:mm:ss`` text, cutting
+    off fractions. ``date_format`` would take the time for one of the session's zone and
+    move hours that this zone skips."""
+    return F.substring(_col(ts).cast("string"), 1, 19)
+
+
+def start_of(unit: str, ts: Column | str) -> Column:
+    """A zoneless time cut to its whole ``second`` or ``hour``, whatever the session's zone."""
+    text = _col(ts).cast("string")
+    cut = {"second": F.substring(text, 1, 19), "hour": F.concat(F.substring(text, 1, 13), F.lit(":00:00"))}
+    return cut[unit].cast("timestamp_ntz")
 
 
 def shift_seconds(ts: Column | str, seconds: Column | int) -> Column:

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import itertools
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+PUSHED_LETTERS = 4
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -30,23 +35,18 @@ def clean_device(device: Column | str) -> Column:
     return F.when(cleaned != "", cleaned)
 
 
-def case_variants(value: str, limit: int = 64) -> list[str] | None:
-    """Every upper/lower spelling of ``value`` (``ua`` -> ua, uA, Ua, UA), or None
-    when there would be more than ``limit``."""
-    options = [sorted({ch.lower(), ch.upper()}) for ch in value]
-    count = 1
-    for o in options:
-        count *= len(o)
-    if count > limit:
-        return None
+def case_variants(value: str) -> list[str]:
+    """Every spelling whose lower-case form is that of an ASCII ``value``: ``ua`` -> ua,
+    uA, Ua, UA. For ``k`` that includes the Kelvin sign."""
+    options = [sorted({ch.lower(), ch.upper()} | ({"\u212a"} if ch in "kK" else set())) for ch in value]
     return ["".join(p) for p in itertools.product(*options)]
 
 
 def equals_ignore_case(col: Column | str, value: str) -> Column:
     """``col`` equals ``value`` ignoring case; NULL never matches.
 
-    For short codes the test is also spelled as an ``IN`` list of the case
-    variants, which Spark pushes into the Parquet scan, so row groups of other
+    The test is also spelled as a list of the case variants, of the first letters where
+    ``value`` is long. Spark pushes that into the Parquet scan, so row groups of other
     countries are skipped.
     """
     c = _col(col)
@@ -54,7 +54,7 @@ def equals_ignore_case(col: Column | str, value: str) -> Column:
     if not value.isascii():
         # Outside ASCII one letter's case forms need not map one to one.
         return exact
-    variants = case_variants(value)
-    if variants is None:
-        return exact
-    return c.isin(variants) & exact
+    variants = case_variants(value[:PUSHED_LETTERS])
+    if len(value) <= PUSHED_LETTERS:
+        return c.isin(variants) & exact
+    return reduce(or_, (c.startswith(v) for v in variants)) & exact

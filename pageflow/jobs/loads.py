@@ -343,12 +343,24 @@ def clustered_write_fact(spark: SparkSession, root: str, warehouse: str | None =
     wh = warehouse_for(spark, "clustered-write-fact", warehouse)
     target = clustered_write(read_table(spark, root, "pageview_fact"),
                              table_path(wh, "pageview_fact_clustered"))
-    return spark.read.schema(PAGEVIEW_FACT).parquet(target).select(*FACT_COLUMNS)
+    return read_parquet(spark, target, PAGEVIEW_FACT)
 
 
 CLUSTERED_WRITE_FACT_SQL = SCAN_TABLE_SQL
 
 
+def clustered_write_pages(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Rewrite the page table in the order of its URLs, over all files, so that the pages
+    below one URL prefix lie together."""
+    wh = warehouse_for(spark, "clustered-write-pages", warehouse)
+    target = clustered_write(read_table(spark, root, "page_dim").select(*PAGE_DIM.names),
+                             table_path(wh, "page_dim"), layout="url")
+    return read_parquet(spark, target, PAGE_DIM)
+
+
+CLUSTERED_WRITE_PAGES_SQL = "SELECT id, url_hash, url_text, created_at FROM page_dim"
+
+
 def jdbc_batch_append(spark: SparkSession, root: str, url: str | None = None,
                       table: str = "PV_EVENTS", properties: dict[str, str] | None = None
                       ) -> DataFrame:
@@ -363,7 +375,7 @@ def jdbc_batch_append(spark: SparkSession, root: str, url: str | None = None,
     properties = properties or {}
     rows = distinct_by(read_table(spark, root, "pageview_fact").select(*FACT_COLUMNS), ["id"])
     jdbc_append(rows, url, table, properties, batch_size=FACT_CHUNK_ROWS)
-    back = jdbc_read(spark, url, table, properties)
+    back = jdbc_read(spark, url, table, properties, key="id")
     upper = {c.upper(): c for c in back.columns}
     return back.select(*[F.col(upper[f.name.upper()]).cast(f.dataType).alias(f.name)
                          for f in PAGEVIEW_FACT.fields])

@@ -5,16 +5,26 @@ Where several tables change together, a failure leaves all of them as they were.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pageflow.jobs.workspace import warehouse_for, working_table
-from pageflow.plans import maintenance
+from pageflow.plans import daily, maintenance
 from pageflow.schemas import PAGE_DIM, PAGE_STATS_SEGMENT, PAGEVIEW_FACT, SCHEMAS
-from pageflow.sinks.commit import compact_table, recover, replace_tables
-from pageflow.sources.tables import read_parquet, table_path
+from pageflow.sinks import files
+from pageflow.sinks.commit import (
+    commit_together,
+    compact_table,
+    recover,
+    replace_table,
+    replace_tables,
+    stage_folders,
+)
+from pageflow.sources.tables import read_parquet, read_table, table_path
 
 
 def merge_duplicate_pages(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -98,3 +108,54 @@ def recover_tables(spark: SparkSession, warehouse: str, names: Iterable[str]) ->
     rows = [(name, table_path("", name).lstrip("/") in restored,
              read_parquet(spark, table_path(warehouse, name), SCHEMAS[name]).count()) for name in names]
     return spark.createDataFrame(rows, "table_name string, restored boolean, row_count bigint")
+
+
+_APPLIED = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("row_no", T.IntegerType()),
+                         T.StructField("day", T.DateType()), T.StructField("page_id", T.LongType()),
+                         T.StructField("user_id", T.LongType())])
+_DAILY = T.StructType([T.StructField("day", T.DateType()), T.StructField("page_id", T.LongType()),
+                       T.StructField("views", T.LongType()), T.StructField("known_users", T.LongType())])
+
+
+def refresh_daily_page_stats(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Add incoming batches to the stored daily page figures, rewriting only their days.
+
+    The figures begin as those of the fact table. The views of each run are kept, in the
+    same commit as the figures, so that a replay adds nothing and visitors seen before
+    count once. Returns the pages and days that got new views."""
+    wh = warehouse_for(spark, "refresh-daily-page-stats", warehouse)
+    stats, applied = table_path(wh, "daily_page_stats"), table_path(wh, "applied_views")
+    fact = read_table(spark, root, "pageview_fact")
+    if not files.exists(spark, stats):
+        replace_table(daily.daily_page_stats(daily.dated_views(fact, "id")).repartition("day"), stats, partition_by=["day"])
+    new = daily.dated_views(read_table(spark, root, "pageview_batch"), "batch_id", "row_no")
+    seen = spark.createDataFrame([], _APPLIED)
+    if files.exists(spark, applied):
+        seen = read_parquet(spark, applied, _APPLIED)
+        new = new.join(seen, ["batch_id", "row_no"], "left_anti")
+    new = new.checkpoint()
+    days = [r.day for r in new.select("day").distinct().collect()]
+    if not days:
+        return spark.createDataFrame([], "day date, page_id bigint, new_views bigint, views bigint, known_users bigint")
+    # The range reaches the scan of the fact table, the list then picks the days.
+    within = ((F.col("created_at") >= F.lit(min(days)).cast("timestamp_ntz"))
+              & (F.col("created_at") < F.date_add(F.lit(max(days)), 1).cast("timestamp_ntz")))
+    columns = ["day", "page_id", "user_id"]
+    old = daily.dated_views(fact.where(within), "id").select(*columns).unionAll(seen.select(*columns))
+    fresh = daily.daily_page_stats(old.where(F.col("day").isin(days)).unionAll(new.select(*columns))).checkpoint()
+    moves = stage_folders(fresh.repartition("day"), stats, "day", wh)
+    commit_together(wh, f"refresh-{uuid.uuid4().hex[:12]}", {applied: new.select(*_APPLIED.names)}, moves=moves)
+    added = new.groupBy("day", "page_id").agg(F.count(F.lit(1)).alias("new_views"))
+    return added.join(fresh, ["day", "page_id"]).select("day", "page_id", "new_views", "views", "known_users")
+
+
+REFRESH_DAILY_PAGE_STATS_SQL = """
+WITH b AS (SELECT DISTINCT batch_id, row_no, CAST(created_at AS DATE) AS day, page_id, user_id FROM pageview_batch
+           WHERE page_id IS NOT NULL AND created_at IS NOT NULL),
+n AS (SELECT day, page_id, count(*) AS new_views FROM b GROUP BY ALL),
+u AS (SELECT day, page_id, user_id FROM b
+      UNION ALL SELECT CAST(created_at AS DATE), page_id, user_id
+                FROM (SELECT DISTINCT id, created_at, page_id, user_id FROM pageview_fact))
+SELECT n.day, n.page_id, n.new_views, count(*) AS views, count(DISTINCT u.user_id) AS known_users
+FROM n JOIN u USING (day, page_id) GROUP BY ALL
+"""

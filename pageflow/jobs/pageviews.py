@@ -263,3 +263,15 @@ FROM (SELECT id, created_at,
       FROM (SELECT DISTINCT id, created_at FROM pageview_fact))
 WHERE date_diff('second', created_at, latest_before) > 3600
 """
+
+
+def shift_format_datetime(spark: SparkSession, root: str) -> DataFrame:
+    """View times three days later and ten days earlier, as text."""
+    return pv.shifted_times(read_table(spark, root, "pageview_fact"))
+
+
+SHIFT_FORMAT_DATETIME_SQL = """
+SELECT DISTINCT id, created_at, strftime(created_at + INTERVAL 259200 SECOND, '%Y-%m-%d %H:%M:%S') AS seconds_text,
+       strftime(created_at - INTERVAL 10 DAY, '%Y-%m-%d %H:%M:%S') AS days_text
+FROM pageview_fact
+"""

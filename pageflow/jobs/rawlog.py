@@ -104,3 +104,16 @@ SELECT url, unique_users, CAST(rank AS INTEGER) AS rank FROM (
   SELECT *, row_number() OVER (ORDER BY unique_users DESC, url_key ASC NULLS LAST) AS rank FROM c)
 WHERE rank <= 5
 """
+
+
+def page_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """When and in which log row each page's URL was first seen."""
+    return rawlog.page_first_seen(read_table(spark, root, "raw_pageview"), read_table(spark, root, "page_dim"))
+
+
+PAGE_FIRST_SEEN_SQL = f"""
+WITH r AS (SELECT url, id, {text_time('created_at')} AS t FROM raw_pageview)
+SELECT p.id AS page_id, p.url_text, f.x.id AS first_raw_id, f.x.t AS first_seen
+FROM page_dim p LEFT JOIN (SELECT url, min({{'t': t, 'id': id}}) AS x FROM r WHERE t IS NOT NULL GROUP BY url) f
+  ON f.url = p.url_text
+"""

@@ -11,15 +11,17 @@ partition) give each partition its starting offset.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pageflow.session import ensure_checkpoint_dir
 
-_PART = "_pf_partition"
-_SEQ = "_pf_sequence"
+PARTITION = "_pf_partition"
+SEQUENCE = "_pf_sequence"
 _SALT = "_pf_salt"
-_SEED = 17
 _BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -35,23 +37,36 @@ def range_tagged(df: DataFrame, order_by: list[str | Column],
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    # A random last key lets range partitioning split a value shared by many
-    # rows (a hot key) over several partitions; tied rows are numbered in an
-    # arbitrary order anyway, and the checkpoint below fixes the assignment.
-    salted = df.withColumn(_SALT, F.rand(_SEED))
+    # A hash of the row as last key lets range partitioning split a value shared by
+    # many rows (a hot key) over several partitions. Unlike a random number it is the
+    # same when a lost task runs again, so no row changes its partition then.
+    salted = df.withColumn(_SALT, F.xxhash64(*df.columns))
     keys = [*order_by, _SALT]
     ranged = (salted.repartitionByRange(partitions, *keys) if partitions
               else salted.repartitionByRange(*keys))
     tagged = (ranged.sortWithinPartitions(*keys)
               .drop(_SALT)
-              .withColumn(_PART, F.spark_partition_id())
-              .withColumn(_SEQ, F.monotonically_increasing_id()))
+              .withColumn(PARTITION, F.spark_partition_id())
+              .withColumn(SEQUENCE, F.monotonically_increasing_id()))
     return tagged.checkpoint(eager=True)
 
 
 def local_index() -> Column:
     """0-based position of a row inside its partition of :func:`range_tagged`."""
-    return F.col(_SEQ) - F.shiftleft(F.col(_PART).cast("long"), _BITS)
+    return F.col(SEQUENCE) - F.shiftleft(F.col(PARTITION).cast("long"), _BITS)
+
+
+def carry_forward(tagged: DataFrame, summary: Column, add: Callable = lambda _, new: new) -> DataFrame:
+    """What earlier partitions of :func:`range_tagged` pass on to each: ``carried`` holds
+    the ``summary`` of the partition before, or all earlier ones combined by ``add``.
+    One small row for each partition passes through the driver."""
+    rows = tagged.groupBy(PARTITION).agg(summary.alias("summary")).orderBy(PARTITION)
+    carried, value = [], None
+    for row in rows.collect():
+        carried.append((row[PARTITION], value))
+        value = add(value, row["summary"])
+    schema = T.StructType([T.StructField(PARTITION, T.IntegerType()), T.StructField("carried", rows.schema["summary"].dataType)])
+    return tagged.sparkSession.createDataFrame(carried, schema)
 
 
 def number_rows(df: DataFrame, order_by: list[str | Column], start: int = 0,
@@ -64,15 +79,15 @@ def number_rows(df: DataFrame, order_by: list[str | Column], start: int = 0,
     """
     spark = df.sparkSession
     tagged = range_tagged(df, order_by, partitions)
-    counts = tagged.groupBy(_PART).count().orderBy(_PART).collect()
+    counts = tagged.groupBy(PARTITION).count().orderBy(PARTITION).collect()
     offsets, running = [], start
     for row in counts:
-        offsets.append((int(row[_PART]), running))
+        offsets.append((int(row[PARTITION]), running))
         running += int(row["count"])
-    offsets_df = spark.createDataFrame(offsets or [(0, start)], f"{_PART} int, _pf_offset long")
-    return (tagged.join(F.broadcast(offsets_df), _PART)
+    offsets_df = spark.createDataFrame(offsets or [(0, start)], f"{PARTITION} int, _pf_offset long")
+    return (tagged.join(F.broadcast(offsets_df), PARTITION)
             .withColumn(name, F.col("_pf_offset") + local_index() + 1)
-            .drop(_PART, _SEQ, "_pf_offset"))
+            .drop(PARTITION, SEQUENCE, "_pf_offset"))
 
 
 def max_before(df: DataFrame, order_col: str, value_col: str, name: str,
@@ -85,20 +100,20 @@ def max_before(df: DataFrame, order_col: str, value_col: str, name: str,
     """
     spark = df.sparkSession
     tagged = range_tagged(df, [order_col], partitions)
-    maxima = tagged.groupBy(_PART).agg(F.max(value_col).alias("m")).orderBy(_PART).collect()
+    maxima = tagged.groupBy(PARTITION).agg(F.max(value_col).alias("m")).orderBy(PARTITION).collect()
     carried, best = [], None
     for row in maxima:
-        carried.append((int(row[_PART]), best))
+        carried.append((int(row[PARTITION]), best))
         if row["m"] is not None and (best is None or row["m"] > best):
             best = row["m"]
     value_type = df.schema[value_col].dataType.simpleString()
-    carry = spark.createDataFrame(carried or [(0, None)], f"{_PART} int, _pf_carry {value_type}")
-    w = (Window.partitionBy(_PART).orderBy(order_col)
+    carry = spark.createDataFrame(carried or [(0, None)], f"{PARTITION} int, _pf_carry {value_type}")
+    w = (Window.partitionBy(PARTITION).orderBy(order_col)
          .rowsBetween(Window.unboundedPreceding, -1))
     local = F.max(value_col).over(w)
-    return (tagged.join(F.broadcast(carry), _PART)
+    return (tagged.join(F.broadcast(carry), PARTITION)
             .withColumn(name, F.greatest(local, F.col("_pf_carry")))
-            .drop(_PART, _SEQ, "_pf_carry"))
+            .drop(PARTITION, SEQUENCE, "_pf_carry"))
 
 
 def max_or_zero(df: DataFrame, col: str) -> int:

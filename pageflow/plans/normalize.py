@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pageflow.functions import clean_country, clean_device, parse_datetime, url_hash
+from pageflow.functions import clean_country, clean_device, parse_datetime, start_of, url_hash
 from pageflow.operators.dedupe import distinct_by
 from pageflow.operators.integrity import outside
 from pageflow.operators.lookups import DEVICE_BROADCAST_LIMIT, bounded_broadcast
@@ -24,10 +24,10 @@ def usable_url(col: str = "url") -> Column:
 def as_of_literal(as_of: str | _dt.datetime | None) -> Column:
     """A whole-second load time; the current time when none is given."""
     if as_of is None:
-        return F.date_trunc("second", F.localtimestamp()).cast("timestamp_ntz")
+        return start_of("second", F.localtimestamp())
     if isinstance(as_of, _dt.datetime):
         as_of = as_of.strftime("%Y-%m-%d %H:%M:%S")
-    return F.date_trunc("second", F.lit(as_of).cast("timestamp_ntz")).cast("timestamp_ntz")
+    return start_of("second", F.lit(as_of).cast("timestamp_ntz"))
 
 
 def encode_device_ids(df: DataFrame, devices: DataFrame, device_col: str = "device") -> DataFrame:

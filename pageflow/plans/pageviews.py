@@ -11,7 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pageflow.functions import equals_ignore_case, timestamp_literal
+from pageflow.functions import equals_ignore_case, format_datetime, shift_days, shift_seconds, timestamp_literal
 from pageflow.operators.counting import count_distinct_values, distinct_pairs
 from pageflow.operators.dedupe import distinct_by
 from pageflow.operators.lookups import page_urls, with_device_name
@@ -162,7 +162,15 @@ def export_flat_pageviews(fact: DataFrame, pages: DataFrame, devices: DataFrame)
     enriched = with_device_name(views.join(page_urls(pages), "page_id"), devices)
     return enriched.select(
         "id", "user_id", "url", "country", F.col("device_name").alias("device"),
-        F.date_format("created_at", "yyyy-MM-dd HH:mm:ss").alias("created_at"), "duration_ms")
+        format_datetime("created_at").alias("created_at"), "duration_ms")
+
+
+def shifted_times(fact: DataFrame, seconds: int = 259_200, days: int = -10) -> DataFrame:
+    """Each view's time as stored, and as text in the flat log's format after adding
+    ``seconds`` or calendar ``days``."""
+    return fact.select("id", "created_at").distinct().select(
+        "id", "created_at", format_datetime(shift_seconds("created_at", seconds)).alias("seconds_text"),
+        format_datetime(shift_days("created_at", days)).alias("days_text"))
 
 
 def filter_country(fact: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:

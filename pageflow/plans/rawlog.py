@@ -100,3 +100,17 @@ def compare_top_pages_models(raw: DataFrame, country: str = DEFAULT_COUNTRY,
             .select("url", "legacy_users",
                     (F.col("legacy_users") + F.col("has_anonymous").cast("bigint")).alias("star_users"),
                     "has_anonymous"))
+
+
+def page_first_seen(raw: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per page the log row and time at which its exact URL was first seen, NULL if never.
+
+    Rows whose time text is no time are ignored; of equally early rows the smallest id
+    counts. The earliest row of each URL is a minimum, combined before the shuffle, so a
+    URL with a tenth of all rows costs one row per task."""
+    seen = raw.select("url", F.struct(parse_datetime("created_at").alias("time"), "id").alias("at"))
+    first = (seen.where("url is not null and at.time is not null").groupBy(F.col("url").alias("url_text"))
+             .agg(F.min("at").alias("at")))
+    return pages.join(first, "url_text", "left").select(
+        F.col("id").alias("page_id"), "url_text", F.col("at.id").alias("first_raw_id"),
+        F.col("at.time").alias("first_seen"))

@@ -183,11 +183,25 @@ def commit_segment(df: DataFrame, table: str, segment: str,
     return True
 
 
-def commit_together(folder: str, segment: str, tables: dict[str, DataFrame],
-                    ledgers: dict[str, DataFrame] | None = None) -> None:
-    """Append to several tables of ``folder`` (``{table: rows}``), all or none."""
-    spark = next(iter(tables.values())).sparkSession
+def stage_folders(df: DataFrame, table: str, column: str, folder: str) -> list[list[str]]:
+    """Write ``df`` as ``column=value`` folders, hidden inside ``table``, and return the moves
+    inside ``folder`` that put each in place of the one with its name."""
+    spark, stage = df.sparkSession, f"{table}/_staging-{column}-{_stage_id()}"
+    df.write.mode("errorifexists").partitionBy(column).parquet(stage)
     moves = []
+    for name in files.list_names(spark, stage):
+        if name.startswith(f"{column}="):
+            if files.exists(spark, f"{table}/{name}"):
+                moves.append([f"{table}/{name}", f"{stage}/_replaced-{name}"])
+            moves.append([f"{stage}/{name}", f"{table}/{name}"])
+    return [[posixpath.relpath(path, folder) for path in move] for move in moves]
+
+
+def commit_together(folder: str, segment: str, tables: dict[str, DataFrame],
+                    ledgers: dict[str, DataFrame] | None = None, moves: list[list[str]] = ()) -> None:
+    """Append to several tables of ``folder`` (``{table: rows}``), all or none, and make
+    other prepared ``moves`` along with it."""
+    spark, moves = next(iter(tables.values())).sparkSession, list(moves)
     for table, rows in tables.items():
         stage = _stage_segment(rows, table, segment, ledger=(ledgers or {}).get(table))
         moves.append([posixpath.relpath(path, folder) for path in (stage, f"{table}/seg-{segment}")])

@@ -9,15 +9,18 @@ statistics that the scan uses to skip row groups.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pageflow.sinks.commit import replace_table
+from pageflow.sinks.commit import replace_table, stage_table, swap_in
+from pageflow.sources.tables import NO_VALUE
 
-# Folder partition columns and in-file sort order for each supported layout.
-LAYOUTS: dict[str, tuple[list[str], list[str]]] = {
-    "country_time": (["country"], ["created_at", "page_id"]),
-    "page_time": ([], ["page_id", "created_at"]),
-    "user_time": ([], ["user_id", "created_at"]),
-    "time": ([], ["created_at"]),
+# Folder partition column and in-file sort order for each supported layout.
+LAYOUTS: dict[str, tuple[str | None, list[str]]] = {
+    "country_time": ("country", ["created_at", "page_id"]),
+    "page_time": (None, ["page_id", "created_at"]),
+    "user_time": (None, ["user_id", "created_at"]),
+    "time": (None, ["created_at"]),
+    "url": (None, ["url_text"]),
 }
 
 
@@ -28,13 +31,28 @@ def clustered_write(df: DataFrame, target: str, layout: str = "country_time",
 
     Rows are range-partitioned on the folder and sort columns together, so a
     country holding a third of all rows is still split over many tasks and
-    files, each covering a narrow time span.
+    files, each covering a narrow time span; files in order of a text column each
+    hold one stretch of the alphabet.
+
+    A folder's name cannot tell an empty value from NULL. Such rows get a folder of their
+    own, whose files hold the column, as :func:`pageflow.sources.tables.read_parquet` expects.
     """
-    folders, order = LAYOUTS[layout]
-    spark = df.sparkSession
+    folder, order = LAYOUTS[layout]
+    spark, target = df.sparkSession, target.rstrip("/")
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    clustered = df.repartitionByRange(n, *folders, *order).sortWithinPartitions(*folders, *order)
-    return replace_table(clustered, target, partition_by=folders or None)
+
+    def sort(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+
+    if folder is None:
+        return replace_table(sort(df, order), target)
+    unnamed = F.coalesce(F.col(folder), F.lit("")) == ""
+    stage = stage_table(sort(df.where(~unnamed), [folder, *order]), target, partition_by=[folder])
+    rest = df.where(unnamed)
+    if not rest.isEmpty():
+        sort(rest, order).write.parquet(f"{stage}/{folder}={NO_VALUE}")
+    swap_in(spark, {target: stage})
+    return target
 
 
 def bucketed_write(df: DataFrame, table: str, key: str, buckets: int,

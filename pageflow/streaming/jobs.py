@@ -21,7 +21,7 @@ from pageflow.operators.numbering import max_or_zero
 from pageflow.operators.ranking import top_k
 from pageflow.plans import loads, normalize, orders
 from pageflow.plans.pageviews import DEFAULT_COUNTRY, DEFAULT_RANGE, in_time_range
-from pageflow.functions import equals_ignore_case
+from pageflow.functions import equals_ignore_case, start_of
 from pageflow.schemas import FACT_COLUMNS, PAGE_DIM, PAGEVIEW_BATCH, PAGEVIEW_FACT
 from pageflow.sinks import files
 from pageflow.sinks.commit import commit_per_key, commit_segment, read_ledgers
@@ -114,7 +114,7 @@ def stream_hourly_page_views(spark: SparkSession, root: str, warehouse: str | No
     """
     wh, ck = _paths(spark, "stream-hourly", warehouse)
     views_out, users_out = table_path(wh, "hourly_views"), table_path(wh, "hourly_users")
-    hour = F.date_trunc("hour", "created_at").cast("timestamp_ntz").alias("hour_start")
+    hour = start_of("hour", "created_at").alias("hour_start")
     source = stream_table(spark, root, "pageview_fact", max_files_per_trigger)
     views = (source.select("id", hour, "page_id").dropDuplicates(["id"])
              .groupBy("hour_start", "page_id").agg(F.count(F.lit(1)).alias("views")))

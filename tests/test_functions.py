@@ -91,6 +91,13 @@ def test_equals_ignore_case(spark):
     assert got == [True, True, True, False, None, False]
 
 
+def test_equals_ignore_case_of_long_and_rare_letters(spark):
+    got = one_col(spark, ["\u212aZ", "kz", "KZ", "K"], lambda c: equals_ignore_case(c, "kz"))
+    assert got == [True, True, True, False]
+    got = one_col(spark, ["UKRAINE", "Ukraine", "Ukrainia"], lambda c: equals_ignore_case(c, "ukraine"))
+    assert got == [True, True, False]
+
+
 def test_equals_ignore_case_outside_ascii(spark):
     got = one_col(spark, ["STRASSE", "straße", "Straße"], lambda c: equals_ignore_case(c, "STRAßE"))
     assert got == [False, True, True]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pageflow.jobs import loads, normalize
 from pageflow.plans.pageviews import filter_country_time_range
 from pageflow.schemas import FACT_COLUMNS, PAGEVIEW_FACT
-from pageflow.sinks.jdbc import jdbc_append, jdbc_read
+from pageflow.sinks.jdbc import jdbc_append, jdbc_read, quoted
 from pageflow.sinks.layout import clustered_write
 from pageflow.sources.tables import read_table
 from pageflow.streaming import jobs as streaming
@@ -49,6 +49,11 @@ def test_jdbc_append_leaves_target_unchanged_on_failure(spark):
     assert jdbc_read(spark, url, "PV", props).count() == 300
 
 
+def test_columns_are_quoted_for_the_database(spark):
+    assert quoted(spark, "jdbc:mysql://shop/db", "id") == "`id`"
+    assert quoted(spark, "jdbc:derby:memory:x", "id") == '"id"'
+
+
 def test_day_by_day_dimension_resumes_without_repeats(spark, warehouse):
     root = data_dir("sf0.001")
     first = rows_of(normalize.incremental_page_dim_by_day(spark, root, warehouse=warehouse))
@@ -105,3 +110,24 @@ def test_bucketed_tables_join_without_a_shuffle(spark):
         assert joined.count() == fact.join(pages, "page_id").count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_empty_country_survives_the_clustered_layout(spark, warehouse):
+    from pageflow.sources.tables import scan_table, table_path
+    fact = read_table(spark, data_dir("sf0.001"), "pageview_fact")
+    some = fact.withColumn("country", F.when(F.col("id") % 3 == 0, "").otherwise(F.col("country")))
+    clustered_write(some, table_path(warehouse, "pageview_fact"), partitions=4)
+    assert rows_of(scan_table(spark, warehouse, "pageview_fact")) == rows_of(some.select(*FACT_COLUMNS))
+
+
+def test_pages_below_a_prefix_lie_in_few_files(spark, warehouse):
+    import pyarrow.parquet as pq
+    pages = spark.range(5000).select(
+        "id", F.md5(F.col("id").cast("string")).alias("url_hash"),
+        F.format_string("/%s/%d", F.substring(F.md5(F.col("id").cast("string")), 1, 1), "id").alias("url_text"),
+        F.lit(None).cast("timestamp_ntz").alias("created_at"))
+    target = clustered_write(pages, f"{warehouse}/pages", layout="url", partitions=16)
+    files = [os.path.join(d, f) for d, _, names in os.walk(target) for f in names if f.endswith(".parquet")]
+    held = [pq.ParquetFile(f).metadata.row_group(0).column(2).statistics for f in files]
+    hit = [s for s in held if s.min < "/b0" and s.max >= "/b/"]
+    assert len(files) >= 12 and len(hit) <= 3

@@ -161,3 +161,25 @@ def test_forgotten_visitors_stay_forgotten(spark, warehouse):
         assert before.count() == after.count()
         changed = sum(r.rows_changed for r in first if r.table_name == name)
         assert before.exceptAll(after).count() == changed
+
+
+def test_daily_figures_equal_those_computed_afresh(spark, warehouse, monkeypatch):
+    root, late = data_dir("sf0.001"), f"{warehouse}/late"
+    stats = lambda: {r[:2]: r[2:] for r in map(tuple, read_parquet(
+        spark, f"{warehouse}/wh/daily_page_stats.parquet", maintenance._DAILY).collect())}
+    with monkeypatch.context() as patch:
+        stop_at(patch, 9, OSError)
+        with pytest.raises(OSError):
+            maintenance.refresh_daily_page_stats(spark, root, warehouse=f"{warehouse}/wh")
+    old = stats()
+    assert maintenance.refresh_daily_page_stats(spark, root, warehouse=f"{warehouse}/wh").count() > 0
+    after = stats()
+    assert maintenance.refresh_daily_page_stats(spark, root, warehouse=f"{warehouse}/wh").count() == 0
+    assert stats() == after != old
+    # A later batch with one made-up view by a new visitor on a day of its own.
+    day = __import__("datetime").datetime(2025, 11, 2, 5)
+    spark.createDataFrame([(10**9, 1, 10**8, 1, "UA", 1, day, 5)], SCHEMAS["pageview_batch"]).write.parquet(
+        table_path(late, "pageview_batch"))
+    read_parquet(spark, table_path(root, "pageview_fact"), PAGEVIEW_FACT).write.parquet(table_path(late, "pageview_fact"))
+    assert rows_of(maintenance.refresh_daily_page_stats(spark, late, warehouse=f"{warehouse}/wh")) == [(day.date(), 1, 1, 1, 1)]
+    assert stats() == after | {(day.date(), 1): (1, 1)}

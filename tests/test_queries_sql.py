@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from pageflow.jobs import integrity, loads, normalize, orders, pageviews, rawlog
+from pageflow.jobs import integrity, loads, maintenance, normalize, orders, pageviews, rawlog, visitors
 from pageflow.streaming import jobs as streaming
 from tests.conftest import assert_same_as_sql, data_dir, duck
 
@@ -70,6 +70,19 @@ CASES = [
     (loads.reset_raw_pageview_table, loads.RESET_RAW_PAGEVIEW_TABLE_SQL),
     (loads.reset_star_tables, loads.RESET_STAR_TABLES_SQL),
     (loads.clustered_write_fact, loads.CLUSTERED_WRITE_FACT_SQL),
+    (loads.clustered_write_pages, loads.CLUSTERED_WRITE_PAGES_SQL),
+    (loads.load_pageview_files, loads.LOAD_PAGEVIEW_FILES_SQL),
+    (maintenance.merge_duplicate_pages, maintenance.MERGE_DUPLICATE_PAGES_SQL),
+    (maintenance.compact_result_segments, maintenance.COMPACT_RESULT_SEGMENTS_SQL),
+    (maintenance.forget_visitors, maintenance.FORGET_VISITORS_SQL),
+    (maintenance.refresh_daily_page_stats, maintenance.REFRESH_DAILY_PAGE_STATS_SQL),
+    (pageviews.shift_format_datetime, pageviews.SHIFT_FORMAT_DATETIME_SQL),
+    (rawlog.page_first_seen, rawlog.PAGE_FIRST_SEEN_SQL),
+    (visitors.visitor_sessions, visitors.VISITOR_SESSIONS_SQL),
+    (visitors.checkout_funnel, visitors.CHECKOUT_FUNNEL_SQL),
+    (visitors.visitor_retention, visitors.VISITOR_RETENTION_SQL),
+    (visitors.active_visitors, visitors.ACTIVE_VISITORS_SQL),
+    (visitors.site_section_traffic, visitors.SITE_SECTION_TRAFFIC_SQL),
     (streaming.stream_dedupe_pageviews, streaming.STREAM_DEDUPE_PAGEVIEWS_SQL),
     (streaming.stream_domain_violations, integrity.CHECK_DOMAINS_SQL),
     (streaming.stream_unique_users_by_page, pageviews.UNIQUE_USERS_BY_PAGE_SQL),
