@@ -15,5 +15,5 @@ def store_numbered(docs: DataFrame, folder: str) -> tuple[DataFrame, str]:
     taken, name = {c.lower() for c in docs.columns}, "_row"
     while name in taken:
         name += "_"
-    docs.withColumn(name, F.monotonically_increasing_id()).write.parquet(folder)
+    docs.withColumn(name, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(folder)
     return docs.sparkSession.read.parquet(folder), name
