@@ -1,5 +1,4 @@
-"""Small worked examples with known answers: a handful of seed rows for each
-table and the report figures they must produce."""
+"""Small worked examples: a handful of rows for each table and the results they must give."""
 
 from __future__ import annotations
 
@@ -10,27 +9,22 @@ from pyspark.sql import functions as F
 from pageflow.plans import integrity, normalize, orders, pageviews, rawlog
 from pageflow.schemas import DEVICE_LOOKUP, DEVICE_NAMES, PAGE_DIM, PAGEVIEW_FACT, PAYMENT, RAW_PAGEVIEW
 
-# Made-up order records with known report figures: (id, amount, status).
-ORDERS = [(1, "100", "paid"), (2, "-50", "paid"), (3, "200", "pending"), (4, "300", "paid"),
-          (5, "150", "paid"), (6, "0", "paid"), (7, "250", "paid"), (8, "120", "pending"),
-          (9, "180", "paid"), (10, "-20", "paid"), (11, "90", "paid"), (12, "400", "paid"),
-          (13, "50", "pending"), (14, "300", "paid")]
+# Rows made up for these tests; their answers were worked out by hand.
+# Orders: (id, amount, status).
+ORDERS = [(1, "75", "paid"), (2, "12.5", "paid"), (3, "-8", "paid"), (4, "60", "refunded"), (5, "0", "paid"),
+          (6, "31.25", "paid"), (7, "500", "pending"), (8, "-2", "paid"), (9, "44", "paid")]
 
-PAGES = ["/home", "/about", "/contact", "/product/42", "/product/7", "/category/electronics",
-         "/category/books", "/search?q=shoes", "/cart", "/checkout"]
+PAGES = ["/", "/tea", "/coffee", "/cups/3", "/faq"]
 
-# Made-up seed views of the star schema: (id, user, page, country, device, time, duration).
-FACT = [(1, 1, 1, "UA", 1, "2025-09-15 10:11:12", 350), (2, 2, 4, "UA", 2, "2025-09-15 11:01:02", 900),
-        (3, 7, 4, "UA", 2, "2025-09-15 11:01:02", 900), (4, 1, 2, "PL", 2, "2025-09-16 08:21:00", 120),
-        (5, 3, 5, "UA", 1, "2025-09-16 09:01:00", 220), (6, 4, 4, "DE", 3, "2025-09-17 12:00:00", 460),
-        (7, 5, 6, "UA", 1, "2025-09-17 14:30:00", 300), (8, 6, 7, "FR", 2, "2025-09-18 09:45:00", 180),
-        (9, 7, 8, "UA", 2, "2025-09-18 11:10:00", 600), (10, 8, 9, "PL", 3, "2025-09-19 13:50:00", 240),
-        (11, 9, 10, "UA", 1, "2025-09-20 15:20:00", 500)]
+# Views of the star schema: (id, user, page, country, device, time, duration).
+FACT = [(21, 3, 2, "UA", 1, "2025-09-15 08:00:00", 40), (22, 4, 2, "UA", 2, "2025-09-15 08:00:00", 41),
+        (23, 3, 4, "UA", 1, "2025-09-16 23:10:00", 42), (24, 5, 4, "UA", 3, "2025-09-17 07:00:00", 43),
+        (25, 6, 4, "ua", 2, "2025-09-18 07:30:00", 44), (26, 6, 1, "UA", 2, "2025-09-18 09:00:00", 45),
+        (27, 7, 1, "PL", 2, "2025-09-16 09:00:00", 46), (28, 8, 3, "UA", 1, "2025-09-21 09:00:00", 47)]
 
-RAW = [(1, 1, "/product/42", "UA", "desktop", "2025-09-15 10:11:12", 350),
-       (2, 2, "/product/42", "UA", "mobile", "2025-09-15 11:01:02", 900),
-       (3, 1, "/home", "PL", "mobile", "2025-09-16 08:21:00", 120),
-       (4, 3, "/product/7", "UA", "desktop", "2025-09-16 09:01:00", 220)]
+# Rows of the flat log: (id, user, url, country, device, time, duration).
+RAW = [(1, 3, "/tea", "UA", "desktop", "2025-09-14 10:00:00", 10), (2, 4, "/tea", "UA", "mobile", "2025-09-16 11:00:00", 20),
+       (3, 3, "/", "PL", "mobile", "2025-09-15 08:00:00", 30), (4, 5, "/faq", "UA", "desktop", "2025-09-15 09:00:00", 40)]
 
 
 def payments(spark, ids):
@@ -48,23 +42,23 @@ def star(spark):
     return fact, pages, devices
 
 
-def test_recorded_reports(spark):
-    full = orders.order_summary(payments(spark, range(1, 15))).first()
-    assert tuple(full) == (14, 8, 1770.0, 221.25)
-    lines = [r["line"] for r in orders.render_report(payments(spark, range(1, 15))).orderBy("line_no")
+def test_reports(spark):
+    full = orders.order_summary(payments(spark, range(1, 10))).first()
+    assert tuple(full) == (9, 4, 162.75, 40.6875)
+    lines = [r["line"] for r in orders.render_report(payments(spark, range(1, 10))).orderBy("line_no")
              .collect()]
-    assert lines == ["Start report", "Valid orders: 8", "Total paid: 1770", "Avg amount: 221.25"]
-    first_four = orders.order_summary(payments(spark, range(1, 5))).first()
-    assert tuple(first_four) == (4, 2, 400.0, 200.0)
+    assert lines == ["Start report", "Valid orders: 4", "Total paid: 162.75", "Avg amount: 40.69"]
+    first_three = orders.order_summary(payments(spark, range(1, 4))).first()
+    assert tuple(first_three) == (3, 2, 87.5, 43.75)
 
 
 def test_old_report_adds_negative_amounts(spark):
-    assert orders.legacy_report(payments(spark, range(1, 5))).first()["line"] == "Total paid = 350"
-    assert float(orders.total_paid_unvalidated(payments(spark, range(1, 15))).first()[0]) == 1700.0
+    assert orders.legacy_report(payments(spark, range(1, 4))).first()["line"] == "Total paid = 79.5"
+    assert float(orders.total_paid_unvalidated(payments(spark, range(1, 10))).first()[0]) == 152.75
 
 
 def test_report_without_valid_orders(spark):
-    pending = payments(spark, [3, 8, 13])
+    pending = payments(spark, [4, 7])
     lines = [r["line"] for r in orders.render_report(pending).orderBy("line_no").collect()]
     assert lines == ["Start report", "Valid orders: 0", "Total paid: 0", "Avg amount: N/A"]
     assert tuple(orders.order_summary(pending.limit(0)).first()) == (0, 0, 0.0, 0.0)
@@ -73,29 +67,28 @@ def test_report_without_valid_orders(spark):
 def test_flat_top_pages(spark):
     raw = spark.createDataFrame(RAW, RAW_PAGEVIEW)
     got = [(r["url"], r["unique_users"]) for r in rawlog.top_pages_raw(raw).orderBy("rank").collect()]
-    assert got == [("/product/42", 2), ("/product/7", 1)]
+    assert got == [("/tea", 2), ("/faq", 1)]
 
 
 def test_star_top_pages_event_order_and_restricted_delete(spark):
     fact, pages, devices = star(spark)
     got = [(r["url"], r["unique_users"]) for r in
            pageviews.top_pages(fact, pages).orderBy("rank").collect()]
-    assert got == [("/product/42", 2), ("/home", 1), ("/product/7", 1),
-                   ("/category/electronics", 1), ("/search?q=shoes", 1)]
+    assert got == [("/cups/3", 3), ("/tea", 2), ("/", 1)]
     order = [r["event_id"] for r in
              pageviews.event_details(fact, pages, devices).orderBy("position").collect()]
-    assert order == [11, 10, 9, 8, 7, 6, 5, 4, 2, 3, 1]
-    assert [r["id"] for r in integrity.unused_pages(pages, fact).collect()] == [3]
-    blocked = integrity.delete_restrict_plan(spark, pages, fact, [2, 3]).collect()
+    assert order == [28, 26, 25, 24, 23, 27, 21, 22]
+    assert [r["id"] for r in integrity.unused_pages(pages, fact).collect()] == [5]
+    blocked = integrity.delete_restrict_plan(spark, pages, fact, [2, 5]).collect()
     assert not any(r["deleted"] for r in blocked)
-    allowed = integrity.delete_restrict_plan(spark, pages, fact, [3, 99]).orderBy("page_id").collect()
+    allowed = integrity.delete_restrict_plan(spark, pages, fact, [5, 99]).orderBy("page_id").collect()
     assert [(r["page_id"], r["found"], r["views"], r["deleted"]) for r in allowed] == [
-        (3, True, 0, True), (99, False, 0, False)]
+        (5, True, 0, True), (99, False, 0, False)]
 
 
 def test_device_names_survive_unknown_ids(spark):
     fact, pages, devices = star(spark)
-    odd = fact.limit(2).withColumn("device_id", F.when(F.col("id") == 1, None).otherwise(99)
+    odd = fact.limit(2).withColumn("device_id", F.when(F.col("id") == 21, None).otherwise(99)
                                    .cast("smallint"))
     got = pageviews.event_details(odd, pages, devices).collect()
     assert len(got) == 2 and all(r["device_name"] is None for r in got)
@@ -103,17 +96,17 @@ def test_device_names_survive_unknown_ids(spark):
 
 def test_flat_top_pages_options(spark):
     # Made-up flat rows: the same page in two spellings and an anonymous view.
-    rows = RAW + [(5, None, "/product/42", "UA", "mobile", "2025-09-15 12:00:00", 10),
-                  (6, 4, "/Product/42", "ua", "mobile", "2025-09-16 12:00:00", 10)]
+    rows = RAW + [(5, None, "/tea", "UA", "mobile", "2025-09-15 12:00:00", 10),
+                  (6, 6, "/Tea", "ua", "mobile", "2025-09-16 12:00:00", 10)]
     raw = spark.createDataFrame(rows, RAW_PAGEVIEW)
     plain = {r["url"]: r["unique_users"] for r in rawlog.top_pages_raw(raw).collect()}
-    assert plain == {"/product/42": 2, "/product/7": 1, "/Product/42": 1}
+    assert plain == {"/tea": 2, "/faq": 1, "/Tea": 1}
     anon = {r["url"]: r["unique_users"] for r in rawlog.top_pages_raw(raw, count_anonymous=True)
             .collect()}
-    assert anon["/product/42"] == 3
+    assert anon["/tea"] == 3
     folded = {r["url"]: r["unique_users"] for r in
               rawlog.top_pages_raw(raw, case_insensitive=True).collect()}
-    assert folded == {"/Product/42": 3, "/product/7": 1}
+    assert folded == {"/Tea": 3, "/faq": 1}
 
 
 def test_normalisation_rejects_rows_the_star_schema_forbids(spark):
@@ -122,8 +115,8 @@ def test_normalisation_rejects_rows_the_star_schema_forbids(spark):
     rows = [(1, 5, None, "UA", "desktop", "2025-09-15 10:00:00", 100),
             (2, 5, "/a", "UKR", "mobile", "2025-09-15 10:00:00", 100),
             (3, 5, "/b", "PL", "tablet", "2025-09-15 10:00:00", -1),
-            (4, 5, "/home", " ua", "smart-tv", "2025-9-15 1:2:3", 100),
-            (4, 5, "/home", " ua", "smart-tv", "2025-9-15 1:2:3", 100)]
+            (4, 5, "/", " ua", "smart-tv", "2025-9-15 1:2:3", 100),
+            (4, 5, "/", " ua", "smart-tv", "2025-9-15 1:2:3", 100)]
     raw = spark.createDataFrame(rows, RAW_PAGEVIEW)
     _, pages, devices = star(spark)
     out, new_pages = normalize.normalize_pageviews(raw, pages, devices, "2025-10-01 00:00:00")
