@@ -9,6 +9,7 @@ from pageflow.functions.amounts import (
     exact_amount,
     format_amount,
     is_numeric,
+    is_positive,
     numeric_amount,
     plain_decimal_text,
     total_of,
@@ -32,7 +33,7 @@ from pageflow.functions.text import (
 
 __all__ = [
     "NUMERIC_PATTERN", "exact_amount", "amount_sums", "average_of", "digits_text", "total_of", "whole_and_part",
-    "format_amount", "is_numeric", "numeric_amount",
+    "format_amount", "is_numeric", "is_positive", "numeric_amount",
     "plain_decimal_text", "format_datetime", "parse_datetime", "shift_days", "shift_seconds", "start_of",
     "timestamp_literal", "case_variants", "clean_country", "clean_device", "equals_ignore_case",
     "url_hash",

@@ -25,6 +25,12 @@ def is_numeric(amount: Column | str) -> Column:
     return _col(amount).rlike(NUMERIC_PATTERN)
 
 
+def is_positive(amount: Column | str) -> Column:
+    """True when the text is a number above zero, by its sign and digits, so that numbers
+    too small for a double count too."""
+    return is_numeric(amount) & _col(amount).rlike(r"^ *\+?[0-9.]*[1-9]")
+
+
 def numeric_amount(amount: Column | str) -> Column:
     """The amount as a double, or NULL when the text is not numeric."""
     c = _col(amount)

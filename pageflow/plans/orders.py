@@ -17,6 +17,7 @@ from pageflow.functions import (
     exact_amount,
     format_amount,
     is_numeric,
+    is_positive,
     numeric_amount,
     plain_decimal_text,
     total_of,
@@ -40,8 +41,7 @@ def is_paid() -> Column:
 
 def is_valid() -> Column:
     """Status exactly paid and a numeric amount above zero."""
-    value = numeric_amount("amount")
-    return is_paid() & F.coalesce(is_numeric("amount") & (value > 0), F.lit(False))
+    return is_paid() & F.coalesce(is_positive("amount"), F.lit(False))
 
 
 def filter_paid(payment: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def payment_rejects(payment: DataFrame) -> DataFrame:
     reason = (F.when(F.col("status").isNull() | F.col("amount").isNull(), "missing")
               .when(F.col("status") != F.lit(PAID), "not_paid")
               .when(~is_numeric("amount"), "not_numeric")
-              .when(~(numeric_amount("amount") > 0), "not_positive"))
+              .when(~is_positive("amount"), "not_positive"))
     return (orders.select("id", "amount", "status", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 

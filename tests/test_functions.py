@@ -12,6 +12,7 @@ from pageflow.functions import (
     clean_country,
     clean_device,
     equals_ignore_case,
+    is_positive,
     exact_amount,
     format_amount,
     is_numeric,
@@ -85,6 +86,11 @@ def test_clean_country_and_device(spark):
         "mobile", "desktop", None, None, "smart-tv"]
 
 
+def test_amounts_above_zero_of_any_size(spark):
+    got = one_col(spark, ["1e-400", " +0.01 ", "0e5", "-3", "0.00", "1e400", "x", None], is_positive)
+    assert got == [True, True, False, False, False, True, False, None]
+
+
 def test_equals_ignore_case(spark):
     assert sorted(case_variants("ua")) == ["UA", "Ua", "uA", "ua"]
     got = one_col(spark, ["UA", "ua", "Ua", " UA", None, "UKR"], lambda c: equals_ignore_case(c, "UA"))
