@@ -20,6 +20,15 @@ def bounded_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if has_at_most(df, rows) else df
 
 
+# A winner is a few dozen bytes, so this many are safe to send to every task.
+TOP_BROADCAST_LIMIT = 100_000
+
+
+def broadcast_top(winners: DataFrame, k: int) -> DataFrame:
+    """Broadcast hint for the ``k`` rows of a top-k; a large k is left to Catalyst."""
+    return F.broadcast(winners) if k <= TOP_BROADCAST_LIMIT else winners
+
+
 def device_names(devices: DataFrame) -> DataFrame:
     """(device_id, device_name) ready for a left join, broadcast when bounded."""
     lookup = devices.select(F.col("id").alias("device_id"), F.col("name").alias("device_name"))

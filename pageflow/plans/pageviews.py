@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pageflow.functions import equals_ignore_case, format_datetime, shift_days, shift_seconds, timestamp_literal
 from pageflow.operators.counting import count_distinct_values, distinct_pairs
 from pageflow.operators.dedupe import distinct_by
-from pageflow.operators.lookups import page_urls, with_device_name
+from pageflow.operators.lookups import broadcast_top, page_urls, with_device_name
 from pageflow.operators.numbering import max_before
 from pageflow.operators.ranking import top_k, top_k_per_group, with_position
 from pageflow.schemas import FACT_COLUMNS, UINT32_MAX
@@ -66,7 +66,7 @@ def top_pages(fact: DataFrame, pages: DataFrame, country: str = DEFAULT_COUNTRY,
     counts = count_distinct_values(views, ["page_id"], "user_id", "unique_users",
                                    nulls_as_one=count_anonymous)
     ranked = top_k(counts, k, [F.desc("unique_users"), F.asc("page_id")])
-    return (F.broadcast(ranked).join(page_urls(pages), "page_id")
+    return (broadcast_top(ranked, k).join(page_urls(pages), "page_id")
             .select("page_id", "url", "unique_users", "rank").orderBy("rank"))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from pageflow.jobs.workspace import warehouse_for, working_table
 from pageflow.operators.integrity import broken_rules, fact_rules
-from pageflow.operators.lookups import page_urls
+from pageflow.operators.lookups import broadcast_top, page_urls
 from pageflow.operators.numbering import max_or_zero
 from pageflow.operators.ranking import top_k
 from pageflow.plans import loads, normalize, orders
@@ -154,7 +154,7 @@ def stream_top_pages(spark: SparkSession, root: str, country: str = DEFAULT_COUN
 
     def rank(batch: DataFrame, epoch_id: int) -> None:
         ranked = top_k(batch, k, [F.desc("unique_users"), F.asc("page_id")])
-        write(F.broadcast(ranked).join(page_urls(pages), "page_id")
+        write(broadcast_top(ranked, k).join(page_urls(pages), "page_id")
               .select("page_id", "url", "unique_users", "rank"), epoch_id)
 
     run_until_caught_up(counts.writeStream.outputMode("complete").foreachBatch(rank),
