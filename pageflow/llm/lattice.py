@@ -244,7 +244,7 @@ def score_documents(docs: DataFrame, held_out, tokenizer) -> DataFrame:
             .groupBy("row").agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
                                 F.sum(F.col("times") * F.col("base")).alias("more_base"),
                                 F.sum(F.col("times") * F.col("scores")[F.col("language").cast("int")]).alias("more_score")))
-    add = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
+    add = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
     return (scored.drop("words", "counts", "language").join(rare, "row", "left")
             .select("doc_id", "held_out", "n_tokens", add("known", "more_known").alias("n_known"),
                     F.lit(tokens).cast("bigint").alias("train_tokens"),

@@ -183,7 +183,7 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                                           ["license", "similarity"])
 
-    parents = lambda path: F.regexp_replace(path, r"/?[^/]*$", "")
+    parents = lambda path: F.regexp_replace(path, r"/?[^/]*$", "")
     kept = [c for c in files.columns if c not in ("license", "similarity", "inherited", "directory", "own")]
     own = (files.select(*kept, F.arrow_udf(match, "struct<license: string, similarity: double>")("text").alias("own"))
            .withColumn("directory", parents("path")))

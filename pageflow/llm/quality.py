@@ -50,7 +50,7 @@ def _measure_slice(texts: pa.Array) -> list[np.ndarray]:
     words, bounds = split_words(texts)
     coded = words.dictionary_encode()
     distinct, code = coded.dictionary, coded.indices.to_numpy(zero_copy_only=False)
-    of_word = lambda values: values.to_numpy(zero_copy_only=False)[code].astype(np.int64)
+    of_word = lambda values: values.to_numpy(zero_copy_only=False)[code].astype(np.int64)
     hashes = hash_strings(distinct)[code]
     document = owners(bounds)
 
@@ -127,7 +127,7 @@ def votes(measures: str = "measures") -> Column:
 
 def base_failed(measures: str = "measures") -> Column:
     """Too short, or more than three tenths of the words lie in repeated windows."""
-    m = lambda name: F.col(f"{measures}.{name}")
+    m = lambda name: F.col(f"{measures}.{name}")
     return (m("n_words") < 20) | (100 * m("n_repeat_words") > 30 * m("n_words"))
 
 
