@@ -1,11 +1,10 @@
 """Language-model scores of documents from a subword lattice.
 
-A word's probability is the sum over all ways to spell it with the pieces of an
-existing vocabulary, found by a forward recursion in log space. Words seen in
-training also have their own discounted frequency; what the discount frees goes to
-the lattice, so every text, with new words or not, has a probability. Frequencies are
-learnt for each language and discounted towards those of all languages together; a
-text is scored in the language that explains its frequent words best.
+A word can be spelt with the pieces of an existing vocabulary in many ways. Its probability
+is the sum over all of them, found by a forward recursion in log space. How likely each
+piece is depends on the language and is learnt from the training documents, as is one more
+arc for each word seen there, which spans the whole word. A document's probability is the
+sum over the languages.
 """
 
 from __future__ import annotations
@@ -26,72 +25,69 @@ from pageflow.session import new_run_dir
 
 #: A word is frequent from one in so many tokens, so there are never more of them.
 FREQUENT = 50_000
+#: What a word's own arc gives up for each language, so that pieces can spell new words.
 DISCOUNT = 0.75
-#: Languages with frequencies of their own; all others share one more set.
+#: Part of that which goes to words known from other languages, such as names.
+SHARED = 0.1
+#: Languages with scores of their own, the most common ones; all others are scored as one more.
 LANGUAGES = 5
-SETS = LANGUAGES + 1
-#: Longer words are followed letter by letter instead of side by side.
-SHORT = 48
 #: Text handled at once; a slice's words are held several times over.
 TEXT_BYTES = 8_000_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
-DOCUMENT = ("row bigint, doc_id bigint, held_out boolean, n_tokens bigint, language bigint, known bigint, "
-            "base double, score double, words array<bigint>, counts array<int>")
+DOCUMENT = ("row bigint, doc_id bigint, held_out boolean, n_tokens bigint, known bigint, base double, "
+            "scores array<double>, words array<bigint>, counts array<int>")
 
 
 class Pieces:
-    """Log probabilities of the pieces by length; a word's last piece ends in a space."""
+    """Log probabilities of the pieces in each language (a column of ``counts``, which has a
+    row for each piece); a word's last piece ends in a space."""
 
     def __init__(self, v: bpe.Vocabulary, counts: np.ndarray):
-        logs = np.log((counts + 0.1) / (counts + 0.1).sum())
-        by_length: dict[int, dict[int, float]] = {}
+        self.logs = np.log((counts + 0.1) / (counts + 0.1).sum(axis=0))
+        by_length: dict[int, dict[int, int]] = {}
         for i, piece in enumerate(v.token_bytes):
             if piece and piece.decode("latin-1") not in v.special:
                 key = 0
                 for b in piece:
                     key = (key * int(STEP) + b + 1) & 0xFFFFFFFFFFFFFFFF
-                by_length.setdefault(len(piece), {})[key] = logs[i]
+                by_length.setdefault(len(piece), {})[key] = i
         self.tables = {n: (np.array(sorted(t), np.uint64), np.array([t[k] for k in sorted(t)]))
                        for n, t in by_length.items()}
-        self.longest = max(self.tables)
 
-    def log_probabilities(self, words: pa.Array) -> np.ndarray:
-        """Natural log of each word's probability over all its segmentations."""
-        raw, ends = bytes_of(pc.binary_join_element_wise(words, "", " "))
-        total, last = len(raw), np.repeat(ends[1:], np.diff(ends))
-        arcs = np.full((self.longest + 1, total), -np.inf)  # by length and first byte
-        key = np.zeros(total, np.uint64)
-        for n in range(1, self.longest + 1):
-            inside = np.flatnonzero(np.arange(total) + n <= last)
+    def arcs(self, raw: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First byte, end and piece of every piece in ``raw``, whose words have ``left`` bytes to go."""
+        key, inside, found = np.zeros(len(raw), np.uint64), np.arange(len(raw)), []
+        for n in range(1, max(self.tables) + 1):
+            inside = inside[left[inside] >= n]
             key[inside] = key[inside] * STEP + raw[inside + n - 1] + np.uint64(1)
             if n in self.tables:
-                keys, logs = self.tables[n]
+                keys, pieces = self.tables[n]
                 at = np.minimum(np.searchsorted(keys, key[inside]), len(keys) - 1)
-                arcs[n, inside] = np.where(keys[at] == key[inside], logs[at], -np.inf)
-        lengths = np.diff(ends)
-        forward = np.full(total + len(words), -np.inf)  # one more place for each word's end
-        starts = ends[:-1] + np.arange(len(words))
-        forward[starts] = 0
-        for place in range(1, SHORT + 1):
-            which = np.flatnonzero((lengths >= place) & (lengths <= SHORT))
-            if len(which) == 0:
-                break
-            reached = np.full(len(which), -np.inf)
-            for n in range(1, min(place, self.longest) + 1):
-                gain = arcs[n, ends[:-1][which] + place - n]
-                real = np.flatnonzero(gain > -np.inf)
-                reached[real] = np.logaddexp(reached[real], gain[real] + forward[starts[which[real]] + place - n])
-            forward[starts[which] + place] = reached
-        for w in np.flatnonzero(lengths > SHORT).tolist():
-            own = arcs[:, ends[w]:ends[w + 1]]
-            alpha = [0.0]
-            for place in range(1, int(lengths[w]) + 1):
-                ways = [alpha[place - n] + own[n, place - n] for n in range(1, min(place, self.longest) + 1)
-                        if own[n, place - n] > -np.inf]
-                top = max(ways)
-                alpha.append(top + math.log(sum(math.exp(x - top) for x in ways)))
-            forward[starts[w] + lengths[w]] = alpha[-1]
-        return forward[starts + lengths]
+                real = keys[at] == key[inside]
+                found.append((inside[real], inside[real] + n, pieces[at[real]]))
+        begin, end, piece = (np.concatenate(c) for c in zip(*found, strict=True))
+        return begin, end, piece
+
+    def log_probabilities(self, words: pa.Array) -> np.ndarray:
+        """Natural log of each word's probability in each language, over all its segmentations."""
+        raw, ends = bytes_of(pc.binary_join_element_wise(words, "", " "))
+        ends = ends.astype(np.int64)
+        word = np.repeat(np.arange(len(words)), np.diff(ends))
+        begin, end, piece = self.arcs(raw, ends[1:][word] - np.arange(len(raw)))
+        # A word has one more place than it has bytes. Arcs are followed for all words side by
+        # side, in the order of the places at which they end.
+        owner = word[begin]
+        place, source, target = end - ends[owner], begin + owner, end + owner
+        order = np.argsort(place * (len(raw) + len(words)) + target)
+        place, source, target, piece = place[order], source[order], target[order], piece[order]
+        forward = np.full((len(raw) + len(words), self.logs.shape[1]), -np.inf)
+        forward[ends[:-1] + np.arange(len(words))] = 0
+        first = np.flatnonzero(np.diff(target, prepend=-1))  # of the arcs to each place
+        steps = np.append(np.flatnonzero(np.diff(place, prepend=-1)), len(place))
+        for a, b, i, j in zip(steps, steps[1:], np.searchsorted(first, steps), np.searchsorted(first, steps[1:]), strict=False):
+            ways = forward[source[a:b]] + self.logs[piece[a:b]]
+            forward[target[first[i:j]]] = np.logaddexp.reduceat(ways, first[i:j] - a, axis=0)
+        return forward[ends[1:] + np.arange(len(words))]
 
 
 def _lower_words(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
@@ -102,10 +98,10 @@ def _by_language(language: int) -> str:
     return f"l{language}"
 
 
-def count_words(docs: DataFrame) -> DataFrame:
+def count_words(docs: DataFrame, sets: int) -> DataFrame:
     """``word``, its hash ``key``, its count ``n`` in documents that aren't held out (0 for
     words that only held-out ones have), and that count by language (``l0``, ``l1``, ...)."""
-    columns = [_by_language(z) for z in range(SETS)]
+    columns = [_by_language(z) for z in range(sets)]
 
     def count(batches):
         for batch in slices(batches, max_bytes=TEXT_BYTES):
@@ -113,9 +109,9 @@ def count_words(docs: DataFrame) -> DataFrame:
             coded = words.dictionary_encode()
             size, owner = len(coded.dictionary), owners(bounds)
             learned = ~batch.column("held_out").to_numpy(zero_copy_only=False)[owner]
-            code = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64) * SETS
+            code = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64) * sets
             code += batch.column("language").to_numpy()[owner]
-            n = np.bincount(code, learned, size * SETS).astype(np.int64).reshape(size, SETS)
+            n = np.bincount(code, learned, size * sets).astype(np.int64).reshape(size, sets)
             yield pa.RecordBatch.from_arrays(
                 [coded.dictionary, pa.array(hash_strings(coded.dictionary).view(np.int64)), *map(pa.array, n.T.copy())],
                 ["word", "key", *columns])
@@ -133,53 +129,58 @@ def score_documents(docs: DataFrame, held_out, tokenizer) -> DataFrame:
     Tokens are words between ASCII white space, A-Z lower-cased, and one end for each
     document. Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (seen in
     training), ``train_tokens``, ``base_score`` (word frequencies with one added to each)
-    and ``score``. A NULL or empty text is an end alone; repeated rows are scored, and
+    and ``score``. Languages are told apart by the column ``lang``; without it, or where it
+    is NULL, documents count as one more language. A NULL or empty text is an end alone; repeated rows are scored, and
     learnt from, as often as they occur; a NULL id belongs to training.
     """
     spark = docs.sparkSession
     named = docs if "lang" in docs.columns else docs.withColumn("lang", F.lit(None).cast("string"))
-    common = named.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    language = F.lit(LANGUAGES)
-    for z, r in enumerate(common):
+    common = named.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES + 1).collect()
+    sets = max(1, len(common))
+    language = F.lit(sets - 1)
+    for z, r in enumerate(common[:LANGUAGES]):
         language = F.when(F.col("lang").eqNullSafe(r["lang"]), z).otherwise(language)
     marked = named.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", language.alias("language"),
                           F.coalesce(held_out, F.lit(False)).alias("held_out"))
     folder = new_run_dir(spark, "lattice")
-    count_words(marked).write.parquet(f"{folder}/words")
+    count_words(marked, sets).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
-    columns = ["n", *map(_by_language, range(SETS))]
+    columns = ["n", *map(_by_language, range(sets))]
     seen = words.agg(*(F.sum(c).alias(c) for c in columns),
                      *(F.count_if(F.col(c) > 0).alias(f"{c}_distinct") for c in columns)).first()
     texts = {r["language"]: r["count"] for r in marked.where(~F.col("held_out")).groupBy("language").count().collect()}
     endings = sum(texts.values())
     tokens, distinct = (seen["n"] or 0) + endings, seen["n_distinct"] + (endings > 0)
-    own_texts = np.array([texts.get(z, 0) for z in range(SETS)])
+    own_texts = np.array([texts.get(z, 0) for z in range(sets)])
     own_tokens = np.array([seen[c] or 0 for c in columns[1:]]) + own_texts
     own_distinct = np.array([seen[f"{c}_distinct"] for c in columns[1:]]) + (own_texts > 0)
-    prior = np.log10((own_texts + 1) / (endings + SETS))
+    prior = np.log10((own_texts + 1) / (endings + sets))
 
     def spell(batches):
         v = bpe.vocabulary(tokenizer.value)
-        total = np.zeros(v.size)
+        total = np.zeros((sets, v.size))
         for batch in batches:
             ids, ends = bpe.merge_words(v, batch.column("word"))
-            total += np.bincount(ids, minlength=v.size)  # each word once: new words resemble rare ones
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["piece", "n"])
+            for z, name in enumerate(columns[1:]):  # each word once: new words resemble rare ones
+                used = batch.column(name).to_numpy() > 0
+                total[z] += np.bincount(ids, np.repeat(used, np.diff(ends)), v.size)
+        z, used = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(z), pa.array(used), pa.array(total[z, used])], ["language", "piece", "n"])
 
-    spelled = (words.where("n > 0").select("word").mapInArrow(spell, "piece bigint, n double")
-               .groupBy("piece").agg(F.sum("n").alias("n")).collect())  # a row for each piece at most
+    spelled = (words.where("n > 0").select("word", *columns[1:]).mapInArrow(spell, "language bigint, piece bigint, n double")
+               .groupBy("language", "piece").agg(F.sum("n").alias("n")).collect())  # a row for each piece and language at most
     v = bpe.vocabulary(tokenizer.value)
-    counts = np.zeros(v.size)
-    counts[[r["piece"] for r in spelled]] = [r["n"] for r in spelled]
+    counts = np.zeros((v.size, sets))
+    for r in spelled:
+        counts[r["piece"], r["language"]] = r["n"]
     pieces = spark.sparkContext.broadcast(Pieces(v, counts))
     floor = math.log10(tokens + distinct + 1)
 
     def by_language(n, own, spelt):
-        """Log10 probability in each language of a word counted ``n`` times, ``own`` times there."""
-        freed = np.log10((DISCOUNT * distinct + 1) / (tokens + 1)) + spelt / math.log(10)
-        anywhere = np.logaddexp(np.log(np.maximum(n - DISCOUNT, 1e-300) / (tokens + 1)), freed * math.log(10))
-        backed = anywhere[:, None] + np.log((DISCOUNT * own_distinct + 1) / (own_tokens + 1))
+        """Log10 probability in each language of words counted ``n`` times, ``own`` times there,
+        that pieces spell with the log probability ``spelt``."""
+        backed = np.logaddexp(math.log(1 - SHARED) + spelt, np.log(SHARED * np.maximum(n, 1e-300) / (tokens + 1))[:, None])
+        backed += np.log((DISCOUNT * own_distinct + 1) / (own_tokens + 1))
         return np.logaddexp(np.log(np.maximum(own - DISCOUNT, 1e-300) / (own_tokens + 1)), backed) / math.log(10)
 
     def weigh(batches):
@@ -189,7 +190,7 @@ def score_documents(docs: DataFrame, held_out, tokenizer) -> DataFrame:
             score = by_language(n, own, pieces.value.log_probabilities(batch.column("word")))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("key"), batch.column("n"), pa.array(np.log10(n + 1) - floor),
-                 list_array(np.arange(len(n) + 1) * SETS, pa.array(score.ravel().astype(np.float32)))],
+                 list_array(np.arange(len(n) + 1) * sets, pa.array(score.ravel().astype(np.float32)))],
                 ["key", "n", "base", "scores"])
 
     (words.select("word", "key", *columns).mapInArrow(weigh, "key bigint, n bigint, base double, scores array<float>")
@@ -198,9 +199,9 @@ def score_documents(docs: DataFrame, held_out, tokenizer) -> DataFrame:
     common = scores.where(F.col("n") * FREQUENT >= max(tokens, 1)).orderBy("key").collect()
     table = spark.sparkContext.broadcast((
         np.array([r["key"] for r in common], np.int64), np.array([r["base"] for r in common], float),
-        np.array([r["scores"] for r in common], float).reshape(-1, SETS)))
+        np.array([r["scores"] for r in common], float).reshape(-1, sets)))
     end_base = math.log10(endings + 1) - floor
-    end_score = by_language(np.array([endings]), own_texts[None], np.zeros(1))[0]
+    end_score = by_language(np.array([endings]), own_texts[None], np.full((1, sets), -math.log(distinct + 1)))[0]
 
     def look_up(batches):
         keys, base, scores = table.value
@@ -219,8 +220,7 @@ def score_documents(docs: DataFrame, held_out, tokenizer) -> DataFrame:
                 each[known] = values[at[known]]
                 return np.bincount(owner, each[code], batch.num_rows)
 
-            frequent = np.stack([total(scores[:, z]) for z in range(SETS)], axis=1) + end_score + prior
-            language = frequent.argmax(axis=1)
+            frequent = np.stack([total(scores[:, z]) for z in range(sets)], axis=1) + end_score + prior
             rare = ~known[code]
             pairs = np.sort(owner[rare] * max(1, len(own)) + code[rare])
             first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]])) if len(pairs) else pairs
@@ -229,23 +229,29 @@ def score_documents(docs: DataFrame, held_out, tokenizer) -> DataFrame:
             lists = offsets_of(np.bincount(doc, minlength=batch.num_rows))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row + np.arange(batch.num_rows)), batch.column("doc_id"), batch.column("held_out"),
-                 pa.array(np.diff(bounds) + 1), pa.array(language),
+                 pa.array(np.diff(bounds) + 1),
                  pa.array(total(np.ones(len(keys))).astype(np.int64) + int(endings > 0)),
-                 pa.array(total(base) + end_base), pa.array(frequent.max(axis=1)), list_array(lists, pa.array(own[word])),
+                 pa.array(total(base) + end_base),
+                 list_array(np.arange(batch.num_rows + 1) * sets, pa.array(frequent.ravel())), list_array(lists, pa.array(own[word])),
                  list_array(lists, pa.array(times.astype(np.int32)))],
-                ["row", "doc_id", "held_out", "n_tokens", "language", "known", "base", "score", "words", "counts"])
+                ["row", "doc_id", "held_out", "n_tokens", "known", "base", "scores", "words", "counts"])
             row += batch.num_rows
 
     marked.mapInArrow(look_up, DOCUMENT).write.option("compression", "zstd").parquet(f"{folder}/documents")
     scored = spark.read.parquet(f"{folder}/documents")
-    rare = (scored.select("row", "language", F.explode(F.arrays_zip("words", "counts")).alias("w"))
-            .select("row", "language", F.col("w.words").alias("key"), F.col("w.counts").alias("times"))
+    more = [f"more_{z}" for z in range(sets)]
+    rare = (scored.select("row", F.explode(F.arrays_zip("words", "counts")).alias("w"))
+            .select("row", F.col("w.words").alias("key"), F.col("w.counts").alias("times"))
             .join(scores.where(F.col("n") * FREQUENT < max(tokens, 1)), "key")
             .groupBy("row").agg(F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("more_known"),
                                 F.sum(F.col("times") * F.col("base")).alias("more_base"),
-                                F.sum(F.col("times") * F.col("scores")[F.col("language").cast("int")]).alias("more_score")))
-    add = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return (scored.drop("words", "counts", "language").join(rare, "row", "left")
-            .select("doc_id", "held_out", "n_tokens", add("known", "more_known").alias("n_known"),
-                    F.lit(tokens).cast("bigint").alias("train_tokens"),
-                    add("base", "more_base").alias("base_score"), add("score", "more_score").alias("score")))
+                                *(F.sum(F.col("times") * F.col("scores")[z]).alias(m) for z, m in enumerate(more))))
+    add = lambda a, b: a + F.coalesce(b, F.lit(0))
+    total = scored.drop("words", "counts").join(rare, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", add(F.col("known"), "more_known").alias("n_known"),
+        F.lit(tokens).cast("bigint").alias("train_tokens"), add(F.col("base"), "more_base").alias("base_score"),
+        F.array(*(add(F.col("scores")[z], m) for z, m in enumerate(more))).alias("scores"))
+    best = F.array_max("scores")
+    shares = F.aggregate("scores", F.lit(0.0), lambda so_far, x: so_far + F.pow(F.lit(10.0), x - best))
+    return total.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score",
+                        (best + F.log10(shares)).alias("score"))

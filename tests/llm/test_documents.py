@@ -8,13 +8,14 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pageflow.llm import jobs, topk
+from pageflow.llm import bpe, jobs, topk
 from pageflow.llm.components import connected_components
-from pageflow.llm.lattice import score_documents
+from pageflow.llm.lattice import Pieces, score_documents
 from pageflow.llm.licenses import scan_licenses
 from pageflow.llm.near_duplicates import near_duplicates, trie_components
 from pageflow.llm.packing import assemble_sequences, hilbert_key, pack_documents
@@ -234,6 +235,41 @@ def test_lattice_scores_and_base(docs, rows):
     assert all(-np.inf < r.score < 0 for r in found)
 
 
+def test_lattice_sums_over_all_segmentations():
+    with open(jobs.tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        v = bpe.vocabulary(f.read())
+    counts = np.random.default_rng(3).integers(0, 50, (v.size, 2)).astype(float)
+    pieces = Pieces(v, counts)
+    known = {p: i for i, p in enumerate(v.token_bytes) if p and p.decode("latin-1") not in v.special}
+    words = ["a", "the", "nothing", "İş", "日本", "x" * 11, "don't", "the", "9" * 700]
+
+    def ways(rest, z):
+        if not rest:
+            return [1.0]
+        return [np.exp(pieces.logs[known[rest[:n]], z]) * w
+                for n in range(1, len(rest) + 1) if rest[:n] in known for w in ways(rest[n:], z)]
+
+    found = pieces.log_probabilities(pa.array(words))
+    assert found.shape == (9, 2) and np.isfinite(found).all()
+    for word, scores in zip(words[:-1], found, strict=False):
+        assert scores == pytest.approx([np.log(sum(ways(f"{word} ".encode(), z))) for z in (0, 1)])
+    assert pieces.log_probabilities(pa.array([], pa.string())).shape == (0, 2)
+
+
+def test_lattice_predicts_new_documents_better_than_word_counts(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet"))
+    found = score_documents(docs, F.col("doc_id") % 7 == 2, load_tokenizer(spark, jobs.tokenizer_file("word_bpe_49k.json")))
+    new = found.where("held_out").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    assert new[0] > new[1] and new[0] / new[2] > -4.1
+
+
+def test_lattice_of_empty_and_untrained_tables(spark):
+    tokenizer = load_tokenizer(spark, jobs.tokenizer_file("word_bpe_49k.json"))
+    docs = spark.createDataFrame([(1, "one two", "en"), (2, None, None)], "doc_id bigint, text string, lang string")
+    assert score_documents(docs.limit(0), F.lit(False), tokenizer).collect() == []
+    assert all(-np.inf < r.score < 0 and r.n_known == 0 for r in score_documents(docs, F.lit(True), tokenizer).collect())
+
+
 def test_toxic_words_are_learnt(spark):
     rng = random.Random(1)
     words = [f"w{i}" for i in range(300)]
