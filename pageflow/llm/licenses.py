@@ -104,7 +104,8 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     going to the earlier template. Other files inherit from the nearest directory above them
     (their own first) with a licence file, the first recognised one by path if it has several.
     A licence file whose text is not recognised gives none, and ends the search. NULL texts
-    match nothing, and a NULL path neither gives nor inherits a licence.
+    match nothing, and a NULL path neither gives nor inherits a licence. All rows and columns
+    stay, but columns named like those added are replaced.
     """
     keys, owner = _words(pa.array([t for _, t in templates]))
     known = np.unique(keys)
@@ -184,11 +185,13 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
                                           ["license", "similarity"])
 
     parents = lambda path: F.regexp_replace(path, r"/?[^/]*$", "")
-    kept = [c for c in files.columns if c not in ("license", "similarity", "inherited", "directory", "own")]
-    own = (files.select(*kept, F.arrow_udf(match, "struct<license: string, similarity: double>")("text").alias("own"))
+    # Input columns travel in a struct of their own, so none clashes with those added here.
+    kept = [F.col(f"`{c}`") for c in files.columns if c.lower() not in ("license", "similarity", "inherited")]
+    own = (files.select(F.struct(*kept).alias("file"), "path", F.col("text").rlike(r"\S").alias("worded"),
+                        F.arrow_udf(match, "struct<license: string, similarity: double>")("text").alias("own"))
            .withColumn("directory", parents("path")))
     recognised = F.when(F.col("own.license").isNotNull(), F.struct("path", "own.license"))
-    given = (own.where(F.col("text").rlike(r"\S") & F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENSE_FILE))
+    given = (own.where(F.col("worded") & F.regexp_extract("path", r"([^/]*)$", 1).rlike(LICENSE_FILE))
              .groupBy(F.col("directory").alias("above")).agg(F.min(recognised)["license"].alias("given")))
     steps = F.split("directory", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
@@ -196,5 +199,5 @@ def scan_licenses(files: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
                .select("directory", F.explode(F.array_distinct(above)).alias("above")).join(given, "above")
                .groupBy("directory").agg(F.max_by("given", F.length("above")).alias("given")))
     return (own.join(nearest, "directory", "left")
-            .select(*kept, F.coalesce("own.license", "given").alias("license"), F.col("own.similarity").alias("similarity"),
+            .select("file.*", F.coalesce("own.license", "given").alias("license"), F.col("own.similarity").alias("similarity"),
                     (F.col("own.license").isNull() & F.col("given").isNotNull()).alias("inherited")))
