@@ -23,6 +23,8 @@ from pageflow.llm.arrowtext import bytes_of, offsets_of, positions
 #: Split patterns of the two supported kinds of tokenizer files.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LEADING_SPACE = " "
+#: Text between ASCII white space. Python's own split also cuts at U+001C to U+001F.
+SOLID = regex.compile(r"[^\t-\r ]+")
 
 
 def byte_letters() -> list[str]:
@@ -225,7 +227,7 @@ def _stretches(v: Vocabulary, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np
             if part in v.special:
                 exact.append(part)
             elif part:
-                exact.extend(v.find(part) if v.keeps_space else part.split())
+                exact.extend(v.find(part) if v.keeps_space else SOLID.findall(part))
         sizes.append(len(exact) - had)
     starts, lengths = bounds[:-1].copy(), np.diff(bounds)
     starts[slow] = len(flat) + offsets_of(np.array(sizes))[:-1]

@@ -28,7 +28,8 @@ from pageflow.llm.toxicity import judge_toxicity, labelled_rows
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, row string, quality int, measures string"
 ODD = [None, "", " \n ", "one", "a  b   c\n\n d ", "x \n y", "don't DON'T", "aaaaaaa aaaa", "İstanbul! ΑΣ e\u0301x",
-       "<|endoftext|> a <|endoftext|>", "日本語 😀😃 12345", "\t\tif x:\r\n", "ab" * 3000, "\u00a0 a\u3000b"]
+       "<|endoftext|> a <|endoftext|>", "日本語 😀😃 12345", "\t\tif x:\r\n", "ab" * 3000, "\u00a0 a\u3000b",
+       "a\x1cb <| c\x1f", "<|endoftext|>\x1d d\x0be"]
 
 
 @pytest.fixture(scope="module")
@@ -331,6 +332,15 @@ def test_licences_and_inheritance(spark):
                      "z.py": ("CC-BY-NC-4.0", False), "q.py": (None, False), None: (None, False)}
 
 
+def test_licence_scan_keeps_columns_of_any_name(spark):
+    rows = [("a/LICENSE", "MIT License", 1, 2, 3, 4, "x"), ("a/b.py", None, 5, 6, 7, 8, "y")]
+    names = ["path", "text", "directory", "own", "given", "above", "License"]
+    found = scan_licenses(spark.createDataFrame(rows, names))
+    assert found.columns == [*names[:-1], "license", "similarity", "inherited"]
+    assert ordered(tuple(r)[:7] for r in found.collect()) == [(*r[:6], "MIT") for r in rows]
+    assert scan_licenses(spark.createDataFrame(rows, names).limit(0)).collect() == []
+
+
 def test_licence_headers_texts_and_identifiers(spark):
     header = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}"
               "General Public License as published by\n# the Free Software Foundation, either version 3 of the License,"
