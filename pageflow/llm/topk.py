@@ -1,14 +1,16 @@
 """Exact top-k search by inner product without random access.
 
-Vectors are dealt into blocks, and a block keeps one sorted list for each component. A
-query reads the lists from their favourable ends, a stretch at a time. What it has read
-of a candidate, and the last values read for the rest, bound the candidate's score from
-below and above; once few candidates can still qualify, their scores are completed.
+Vectors are dealt into blocks, and a block keeps one sorted list for each component. The
+lists are read from both ends, a stretch at a time, once for all queries; each query uses
+the ends that favour it. What has been read of a candidate, and the last values read for
+the rest, bound the candidate's score from below and above; once few candidates can still
+qualify for a query, their scores are completed.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,8 @@ CANDIDATES = 16_000
 QUERIES = 1_000
 #: Lists are read in this many steps; candidates down to the same part of a block are completed.
 STEPS = 8
+#: So many queries have their bounds computed together.
+BATCH = 128
 FOUND = "query_row bigint, query_id bigint, vec_id bigint, score bigint"
 
 
@@ -37,36 +41,56 @@ def sorted_lists(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ranked, np.take_along_axis(components, ranked, axis=1).astype(np.float64)
 
 
-def best_of_block(query: np.ndarray, vectors: np.ndarray, lists: tuple[np.ndarray, np.ndarray], ids: np.ndarray,
-                  others: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and scores of the best ``k`` vectors among ``others`` (a mask); ties go to the
-    smaller id. Bounds are rounded, so candidates within the rounding error stay; final
-    scores are whole numbers."""
-    n, (rows, values) = len(vectors), lists
-    rising = query[:, None] > 0
-    weight = query.astype(np.float64)
-    far = weight * np.where(query > 0, values[:, 0], values[:, -1])
-    error = 1e-12 * (np.abs(weight) * np.maximum(np.abs(values[:, 0]), np.abs(values[:, -1]))).sum()
-    known, unread = np.zeros(n), np.ones(rows.shape)
+def stretches(lists: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Reads every list from both ends, a stretch at a time, and gives after each stretch the
+    depth and two tables of what is known: a row for each list read from its largest value,
+    then for each read from its smallest, with a column for each vector. Values not read yet
+    are the last one read in the first table, and the list's other end in the second. Both
+    tables are filled in place."""
+    rows, values = lists
+    n = rows.shape[1]
+    far = np.repeat(values[:, [0, -1]].T[:, :, None], n, axis=2)
+    near = np.empty_like(far)
     done = 0
     for depth in sorted({-(-n * step // STEPS) for step in range(1, STEPS + 1)}):
-        read = np.where(rising, rows[:, n - depth:n - done], rows[:, done:depth])
-        gained = np.where(rising, values[:, n - depth:n - done], values[:, done:depth]) * weight[:, None]
-        known += np.bincount(read.ravel(), gained.ravel(), n)
-        np.put_along_axis(unread, read, 0, axis=1)
-        near = weight * np.where(query > 0, values[:, n - depth], values[:, depth - 1])
-        upper, lower = known + np.stack([near, far]) @ unread
-        candidates = lower[others]
-        alive = others.copy()
-        if len(candidates) > k:
-            alive &= upper >= np.partition(candidates, -k)[-k] - error
-        if alive.sum() <= max(k, n // STEPS):
-            break
+        for end, (row, value) in enumerate([(rows[:, ::-1], values[:, ::-1]), (rows, values)]):
+            for table in (near[end], far[end]):
+                np.put_along_axis(table, row[:, done:depth], value[:, done:depth], axis=1)
+            np.put_along_axis(near[end], row[:, depth:], value[:, depth - 1:depth], axis=1)
+        yield depth, near.reshape(-1, n), far.reshape(-1, n)
         done = depth
-    left = np.flatnonzero(alive)
-    score = vectors[left] @ query
-    best = np.lexsort((ids[left], -score))[:k]
-    return ids[left][best], score[best]
+
+
+def best_of_block(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, rows: np.ndarray, ids: np.ndarray,
+                  k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each query: its number and the ids and scores of the best ``k`` vectors other than
+    the row ``own``; ties go to the smaller id. Bounds are rounded, so candidates within the
+    rounding error stay; final scores are whole numbers."""
+    n, lists = len(vectors), sorted_lists(vectors)
+    # Positive components ask for large values, negative ones for small values.
+    weights = np.concatenate([np.maximum(queries, 0), np.minimum(queries, 0)], axis=1).astype(np.float64)
+    errors = 1e-12 * np.abs(queries) @ np.abs(lists[1][:, [0, -1]]).max(axis=1)
+    waiting = np.arange(len(queries))
+    for depth, near, far in stretches(lists):
+        still = []
+        for batch in np.split(waiting, range(BATCH, len(waiting), BATCH)):
+            others = rows != own[batch, None]
+            upper = weights[batch] @ near
+            alive = others
+            if n > k:
+                lower = np.where(others, weights[batch] @ far, -np.inf)
+                enough = np.partition(lower, -k, axis=1)[:, -k] - errors[batch]
+                alive = others & (upper >= enough[:, None])
+            ready = (alive.sum(axis=1) <= max(k, n // STEPS)) | (depth == n)
+            for query, candidates in zip(batch[ready].tolist(), alive[ready], strict=True):
+                left = np.flatnonzero(candidates)
+                score = vectors[left] @ queries[query]
+                best = np.lexsort((ids[left], -score))[:k]
+                yield query, ids[left][best], score[best]
+            still.append(batch[~ready])
+        waiting = np.concatenate(still)
+        if len(waiting) == 0:
+            break
 
 
 def _matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -109,10 +133,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, key: str = "vec_i
         v = _matrix(table.column("v").combine_chunks(), width)
         q = np.flatnonzero(asks)
         out: list[list] = [[], [], [], []]
-        vectors, rows, ids = v[~asks], row[~asks], ids_all[~asks]
-        lists = sorted_lists(vectors)
-        for asked in q.tolist() if len(vectors) else []:
-            near, score = best_of_block(v[asked], vectors, lists, ids, rows != row[asked], k)
+        found = best_of_block(v[q], row[q], v[~asks], row[~asks], ids_all[~asks], k) if len(q) < len(asks) else []
+        for number, near, score in found:
+            asked = q[number]
             for column, values in zip(out, ([row[asked]] * len(near), [ids_all[asked]] * len(near), near, score), strict=True):
                 column.extend(values)
         return pa.table([pa.array(c, pa.int64()) for c in out], ["query_row", "query_id", "vec_id", "score"])

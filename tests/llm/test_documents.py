@@ -321,6 +321,29 @@ def test_top_k_of_few_large_vectors_is_exact(spark, n):
     assert sorted(map(tuple, found.collect())) == sorted(want)
 
 
+def test_queries_of_a_block_share_one_reading_of_its_lists(monkeypatch):
+    rng = np.random.default_rng(9)
+    vectors = rng.integers(-50, 50, (900, 5))
+    vectors[100:400] = vectors[100]  # ties
+    ids, rows = rng.permutation(900), np.arange(900) + 7
+    depths, stretches = [], topk.stretches
+
+    def counted(lists):
+        for read in stretches(lists):
+            depths.append(read[0])
+            yield read
+
+    monkeypatch.setattr(topk, "stretches", counted)
+    asked = np.arange(0, 900, 3)
+    found = {q: (near.tolist(), score.tolist())
+             for q, near, score in topk.best_of_block(vectors[asked], rows[asked], vectors, rows, ids, 4)}
+    assert 0 < len(depths) <= topk.STEPS and depths == sorted(set(depths))
+    for q, row in enumerate(asked):
+        score = vectors @ vectors[row]
+        best = [i for i in np.lexsort((ids, -score)) if i != row][:4]
+        assert found[q] == (ids[best].tolist(), score[best].tolist())
+
+
 def test_licences_and_inheritance(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "MIT\n\nReleased under the MIT License."), ("a/b/x.py", "print(1)"), ("a/b/c/COPYING.txt", None),
